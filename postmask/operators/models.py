@@ -1,0 +1,43 @@
+"""A detection model that runs in Python, set up once per task.
+
+:func:`postmask.operators.detect.detect_with_model` accepts any factory that
+returns a text -> spans function.  This module provides one such factory: a
+lexicon model for places and worded dates, standing in for a named-entity
+model.  Building it (compiling one large pattern) is the expensive part, so
+it happens once per task, not once per row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+import regex
+
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+
+
+def lexicon_model_factory(place_names: Iterable[str], place_score: float = 0.85, date_score: float = 0.6) -> Callable:
+    """A factory for a detector of place names (case-insensitive, whole
+    words, longest first) and worded dates such as ``April 7, 2020``."""
+    names = sorted({n for n in place_names if n}, key=lambda n: (-len(n), n))
+
+    def factory():
+        alternatives = "|".join(regex.escape(n) for n in names) or r"(?!x)x"
+        places = regex.compile(r"(?<![\p{L}\p{Nd}_])(?:" + alternatives + r")(?![\p{L}\p{Nd}_])", regex.IGNORECASE)
+        months = "|".join(MONTHS)
+        dates = regex.compile(
+            r"(?<![\p{L}\p{Nd}_])(?:(?:" + months + r") \d{1,2}(?:, \d{4})?|\d{1,2} (?:" + months + r"))(?![\p{L}\p{Nd}_])",
+            regex.IGNORECASE,
+        )
+
+        def detect(text: str):
+            for m in places.finditer(text):
+                yield ("LOCATION", m.start(), m.end(), place_score)
+            for m in dates.finditer(text):
+                yield ("DATE_TIME", m.start(), m.end(), date_score)
+
+        return detect
+
+    return factory

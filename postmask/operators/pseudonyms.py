@@ -221,7 +221,11 @@ def pseudonymized_identities(
 
 
 def build_pseudonym_map(
-    df: DataFrame, secret: str, dictionary: DataFrame | None = None, order_key: str = "id"
+    df: DataFrame,
+    secret: str,
+    dictionary: DataFrame | None = None,
+    order_key: str = "id",
+    order_cols: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """This run's entries: one row per (pseudonym, name), the last handle winning.
 
@@ -231,10 +235,11 @@ def build_pseudonym_map(
     computed partially on each task before the shuffle, so a name that
     appears in a third of all rows costs one partial row per task.
     """
-    ids = pseudonymized_identities(df, secret, dictionary, order_key)
+    cols = tuple(order_cols) if order_cols else (order_key,)
+    ordering = F.struct(*[F.struct(F.col(c).isNotNull(), F.col(c)) for c in cols])
+    ids = pseudonymized_identities(df.withColumn("__postmask_order", ordering), secret, dictionary, "__postmask_order")
     order = F.struct(
-        F.col(order_key).isNotNull(),
-        F.coalesce(F.col(order_key), F.lit(0)),
+        F.col("__postmask_order"),
         F.col("level_rank"),
         F.col("role_rank"),
         F.col("position"),

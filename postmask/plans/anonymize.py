@@ -81,13 +81,17 @@ def summary_columns(anonymized: DataFrame) -> list[Column]:
 
 
 def update_dictionary(
-    posts: DataFrame, secret: str, stored: DataFrame | None, order_key: str = "id"
+    posts: DataFrame,
+    secret: str,
+    stored: DataFrame | None,
+    order_key: str = "id",
+    order_cols: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """This run's entries merged into the stored dictionary, stored rows winning.
 
     Columns pseudonym, name, screen_name, source ('stored' or 'new').
     """
-    new = build_pseudonym_map(posts, secret, stored, order_key)
+    new = build_pseudonym_map(posts, secret, stored, order_key, order_cols)
     if stored is None:
         return new.select("pseudonym", "name", "screen_name", F.lit("new").alias("source"))
     return merge_pseudonym_map(stored, new)

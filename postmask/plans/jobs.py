@@ -547,3 +547,16 @@ def residual_name_audit_job(spark: SparkSession, tables_dir: str, secret: str |
     texts = texts.filter(F.col("text").isNotNull())
     hits = texts.select("id", "level", F.explode(F.filter("__names", lambda n: F.instr(F.col("text"), n) > 0)).alias("name"))
     return hits
+
+
+def detect_with_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places and worded dates found by a Python lexicon model built once per task."""
+    from postmask.operators.models import lexicon_model_factory
+    from postmask.operators.places import MAX_PLACE_NAMES, clean_place_names
+
+    names = clean_place_names(table(spark, tables_dir, "gazetteer")).limit(MAX_PLACE_NAMES + 1).collect()
+    if len(names) > MAX_PLACE_NAMES:
+        raise ValueError(f"gazetteer has more than {MAX_PLACE_NAMES} names")
+    factory = lexicon_model_factory([r["name"] for r in names])
+    tweets = table(spark, tables_dir, "tweets").select("id", "text")
+    return detect.detect_with_model(tweets, factory)

@@ -120,11 +120,12 @@ def write_single_object(entries: DataFrame, path: str) -> str:
 
 def read_single_object(spark: SparkSession, path: str, shape: str) -> DataFrame:
     """Rows of a legacy file; ``shape`` is 'written' or 'lookup'."""
-    text = spark.read.option("wholetext", "true").text(path)
+    text = spark.read.text(path, wholetext=True)
     if shape == "written":
         m = F.from_json(F.col("value"), "map<string,array<string>>")
         return text.select(F.explode(m).alias("k", "v")).select(
             F.lit("written").alias("shape"),
+            F.col("k").alias("key"),
             F.col("k").cast("bigint").alias("pseudonym"),
             F.get(F.col("v"), 0).alias("name"),
             F.get(F.col("v"), 1).alias("screen_name"),
@@ -132,6 +133,7 @@ def read_single_object(spark: SparkSession, path: str, shape: str) -> DataFrame:
     m = F.from_json(F.col("value"), "map<string,bigint>")
     return text.select(F.explode(m).alias("k", "v")).select(
         F.lit("lookup").alias("shape"),
+        F.col("k").alias("key"),
         F.col("v").alias("pseudonym"),
         F.col("k").alias("name"),
         F.lit(None).cast("string").alias("screen_name"),

@@ -23,24 +23,36 @@ def replace_all(text: Column, pattern: str, replacement: str) -> Column:
     return F.regexp_replace(text, F.lit(pattern), F.lit(replacement))
 
 
+def _pieces(text: Column, pattern: str) -> Column:
+    """``array<struct<gap string, match string>>``: each gap before a match and
+    that match; the last element holds the tail with a null match.
+
+    Gaps come from ``split`` and matches from ``regexp_extract_all``; both
+    arrays are built once and zipped, so lambdas over the result refer only
+    to their own element.  (Spark does not share subexpressions inside
+    lambda functions: an outer array named inside a lambda is recomputed for
+    every element.)
+    """
+    gaps = F.split(text, pattern, -1)
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.zip_with(gaps, found, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
+
+
 def replace_matches(text: Column, pattern: str, fn: ColumnFn) -> Column:
     """Replace every match of ``pattern`` by ``fn(match)``.
 
     ``regexp_replace`` has no callback, so the text is cut into the gaps
-    between matches (``split``) and the matches themselves
-    (``regexp_extract_all``), and put back together with each match
-    transformed.  ``fn`` may return the match unchanged to keep it.  The
-    pattern must not match the empty string.
+    between matches and the matches themselves, and put back together with
+    each match transformed.  ``fn`` may return the match unchanged to keep
+    it.  The pattern must not match the empty string.
     """
-    gaps = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    n = F.size(found)
+    pieces = _pieces(text, pattern)
     rebuilt = F.array_join(
         F.transform(
-            gaps,
-            lambda gap, i: F.concat(
-                gap,
-                F.when(i < n, F.coalesce(fn(F.get(found, i)), F.lit(""))).otherwise(F.lit("")),
+            pieces,
+            lambda p: F.concat(
+                p["gap"],
+                F.when(p["match"].isNull(), F.lit("")).otherwise(F.coalesce(fn(p["match"]), F.lit(""))),
             ),
         ),
         "",
@@ -48,44 +60,43 @@ def replace_matches(text: Column, pattern: str, fn: ColumnFn) -> Column:
     return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(rebuilt)
 
 
+SPAN_TYPE = "array<struct<start:int,end:int,value:string>>"
+
+
 def find_spans(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` as ``array<struct<start int, end int, value string>>``.
 
     Offsets are 0-based code points with an exclusive end.  They are the
     running lengths of the gaps and matches, because ``length`` counts code
     points while ``regexp_instr`` would count UTF-16 units and only find the
-    first match.
+    first match.  A null text gives an empty array.
     """
-    gaps = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    span_type = "array<struct<start:int,end:int,value:string>>"
-    init = F.struct(F.lit(0).alias("pos"), F.array().cast(span_type).alias("spans"))
+    init = F.struct(F.lit(0).alias("pos"), F.array().cast(SPAN_TYPE).alias("spans"))
 
-    def step(acc: Column, i: Column) -> Column:
-        start = acc["pos"] + F.length(F.get(gaps, i))
-        end = start + F.length(F.get(found, i))
-        span = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("value"))
-        return F.struct(end.alias("pos"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+    def step(acc: Column, p: Column) -> Column:
+        start = acc["pos"] + F.length(p["gap"])
+        end = start + F.coalesce(F.length(p["match"]), F.lit(0))
+        span = F.struct(start.alias("start"), end.alias("end"), p["match"].alias("value"))
+        spans = F.when(p["match"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(span)))
+        return F.struct(end.alias("pos"), spans.alias("spans"))
 
-    indexes = F.sequence(F.lit(0), F.size(found) - 1)
-    spans = F.aggregate(indexes, init, step)["spans"]
-    return F.when(
-        text.isNull() | (F.size(found) == 0), F.array().cast(span_type)
-    ).otherwise(spans)
+    spans = F.aggregate(_pieces(text, pattern), init, step)["spans"]
+    return F.coalesce(spans, F.array().cast(SPAN_TYPE))
 
 
 def luhn_valid(value: Column) -> Column:
     """True when the digits of ``value`` pass the Luhn check."""
-    digits = F.reverse(F.regexp_replace(value, "[^0-9]", ""))
+    digits = F.filter(F.reverse(F.split(F.regexp_replace(value, "[^0-9]", ""), "")), lambda c: c != "")
+    init = F.struct(F.lit(0).alias("i"), F.lit(0).alias("sum"))
 
-    def add(acc: Column, i: Column) -> Column:
-        d = F.substring(digits, i + 1, 1).cast("int")
+    def add(acc: Column, c: Column) -> Column:
+        d = c.cast("int")
         doubled = d * 2
-        term = F.when(i % 2 == 1, F.when(doubled > 9, doubled - 9).otherwise(doubled)).otherwise(d)
-        return acc + term
+        term = F.when(acc["i"] % 2 == 1, F.when(doubled > 9, doubled - 9).otherwise(doubled)).otherwise(d)
+        return F.struct((acc["i"] + 1).alias("i"), (acc["sum"] + term).alias("sum"))
 
-    total = F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
-    return (F.length(digits) > 0) & (total % 10 == 0)
+    total = F.aggregate(digits, init, add)
+    return (total["i"] > 0) & (total["sum"] % 10 == 0)
 
 
 # ---------------------------------------------------------------------------
@@ -183,25 +194,42 @@ def apply_rule(text: Column, entity_type: str, action, place_pattern: str | None
     return replace_all(text, pattern, action)
 
 
+def _reads_once(entity_type: str, action) -> bool:
+    """Whether a rule reads its input text only once (a plain regexp_replace)."""
+    return action is None or (entity_type != "CREDIT_CARD" and not callable(action))
+
+
 def compose_policy(
-    text: Column, place_pattern: str | None, policy: Policy | None = None
+    text: Column | None, place_pattern: str | None, policy: Policy | None = None
 ) -> list[Callable[[Column], Column]]:
-    """The rules of ``policy`` as a list of steps in the fixed rule order.
+    """The rules of ``policy`` as a list of stages in the fixed rule order.
 
-    Callers bind the result of each step to a column before the next one, so
-    the expression tree does not grow with each rule that reads its input
-    more than once.
+    Consecutive rules that read their input once are nested into one stage;
+    a rule that reads it several times (split and re-join) gets a stage of
+    its own.  Callers bind each stage's output to a column, so the
+    expression tree stays linear in the number of rules.
     """
     policy = default_policy() if policy is None else policy
-    steps = []
+    stages: list[list] = []
     for entity_type in P.POLICY_ORDER:
         if entity_type not in policy:
             continue
         action = policy[entity_type]
-        steps.append(
-            lambda c, t=entity_type, a=action: apply_rule(c, t, a, place_pattern)
-        )
-    return steps
+        rule = (entity_type, action)
+        if stages and _reads_once(*rule) and all(_reads_once(*r) for r in stages[-1]):
+            stages[-1].append(rule)
+        else:
+            stages.append([rule])
+    return [_stage(rules, place_pattern) for rules in stages]
+
+
+def _stage(rules, place_pattern):
+    def run(c: Column) -> Column:
+        for entity_type, action in rules:
+            c = apply_rule(c, entity_type, action, place_pattern)
+        return c
+
+    return run
 
 
 def redact_text(text: Column, place_pattern: str | None, policy: Policy | None = None) -> Column:

@@ -30,6 +30,7 @@ IDENTITY_TYPE = (
 )
 _MAP = "__postmask_names"
 _KEY = "__postmask_names_key"
+_NAMES = "__postmask_name_list"
 
 
 def _identity_struct(lv: Level, role: str, role_rank: int, position: Column, src: Column) -> Column:
@@ -92,7 +93,20 @@ def extract_identities(df: DataFrame, key: str = "id") -> DataFrame:
 
 def names_array(schema) -> Column:
     """The distinct non-null names of a row's authors and mentions."""
-    names = F.transform(identity_array(schema), lambda s: s["name"])
+
+    def build(lv: Level) -> Column:
+        parts = []
+        if lv.has("user", "name"):
+            parts.append(F.array(lv.col("user", "name").cast("string")))
+        for bag in BAGS:
+            if lv.has(bag, "user_mentions", "name"):
+                parts.append(F.transform(lv.col(bag, "user_mentions"), lambda m: m["name"].cast("string")))
+        if not parts:
+            return F.array().cast("array<string>")
+        parts = [F.coalesce(p, F.array().cast("array<string>")) for p in parts]
+        return F.concat(*parts) if len(parts) > 1 else parts[0]
+
+    names = level_array(schema, build, "array<string>")
     return F.array_distinct(F.filter(names, lambda n: n.isNotNull()))
 
 
@@ -132,19 +146,17 @@ def attach_name_map(df: DataFrame, dictionary: DataFrame) -> DataFrame:
     only enlarges a map with correct entries, so it cannot give a wrong
     pseudonym.
     """
-    names = names_array(df.schema)
-    keyed = df.withColumn(_KEY, F.xxhash64(F.array_sort(names)))
-    pairs = (
-        keyed.select(_KEY, F.explode(names_array(df.schema)).alias("name"))
-        .distinct()
+    keyed = df.withColumn(_NAMES, names_array(df.schema)).withColumn(
+        _KEY, F.xxhash64(F.array_sort(F.col(_NAMES)))
     )
+    pairs = keyed.select(_KEY, F.explode(_NAMES).alias("name")).distinct()
     stored = stored_lookup(dictionary)
     maps = (
         pairs.join(stored, "name", "inner")
         .groupBy(_KEY)
         .agg(F.map_from_entries(F.collect_list(F.struct("name", "pseudonym"))).alias(_MAP))
     )
-    return keyed.join(maps, _KEY, "left").drop(_KEY)
+    return keyed.drop(_NAMES).join(maps, _KEY, "left").drop(_KEY)
 
 
 def pseudonym_of(name: Column, secret: str, with_map: bool) -> Column:

@@ -46,9 +46,14 @@ def anonymize_posts(
     text_fields=("text",),
     policy: Policy | None = None,
 ) -> DataFrame:
-    """Expand links, redact text and pseudonymize names at every level."""
-    redacted = redact_fields(posts, place_pattern, fields=text_fields, policy=policy, expand_first=True)
-    return pseudonymize(redacted, secret, dictionary)
+    """Expand links, redact text and pseudonymize names at every level.
+
+    Names are replaced first: the stored-dictionary lookup then reads only
+    the name fields of the input (nested column pruning), and the regex work
+    runs once, after the lookup join.
+    """
+    named = pseudonymize(posts, secret, dictionary)
+    return redact_fields(named, place_pattern, fields=text_fields, policy=policy, expand_first=True)
 
 
 def summary_columns(anonymized: DataFrame) -> list[Column]:

@@ -7,14 +7,14 @@ read as ``<tables_dir>/<name>.parquet``.  Jobs that issue pseudonyms also take
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmask.functions import text as T
 from postmask.functions.hashing import pseudonym_hash
 from postmask.functions.urls import clean_url
 from postmask.operators import detect, pseudonyms, redact, shaping
-from postmask.operators.nesting import Level, level_array
+from postmask.operators.nesting import Level, level_array, levels
 from postmask.operators.places import gazetteer_pattern
 from postmask.plans.anonymize import anonymize_posts, resolve_secret, summary_columns, update_dictionary
 
@@ -245,37 +245,60 @@ def filter_findings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.filter_findings(builtin.unionByName(extra))
 
 
+def type_counts(found: Column) -> Column:
+    """``array<struct<entity_type, n>>``: findings per entity type in one array.
+
+    ``found`` should be a bound column: it is named inside a lambda, where
+    Spark would recompute an expression for every element.
+    """
+    types = F.array_distinct(F.transform(found, lambda f: f["entity_type"]))
+    return F.transform(
+        types,
+        lambda t: F.struct(
+            t.alias("entity_type"),
+            F.size(F.filter(found, lambda f: f["entity_type"] == t)).cast("bigint").alias("n"),
+        ),
+    )
+
+
 def findings_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Findings per (lang, entity type) over all levels of all posts.
 
-    Each post level is counted once per type through a per-row set of
-    (level, type) pairs, so the only shuffle is the final aggregation,
-    which is pre-aggregated on each task.
+    Each level's findings are bound to a column first, then counted per type,
+    so a post level counts once per type.  The only shuffle is the final
+    aggregation, pre-aggregated on each task.
     """
     pattern = places(spark, tables_dir)
     tweets = table(spark, tables_dir, "tweets")
-    elem = "struct<post:int,lang:string,entity_type:string,n:bigint>"
-
-    def build(lv: Level):
-        lang = lv.col("lang") if lv.has("lang") else F.lit(None).cast("string")
-        found = T.detect_pii(lv.col("text"), pattern) if lv.has("text") else F.array()
-        types = F.array_distinct(F.transform(found, lambda f: f["entity_type"]))
-        return F.transform(
-            types,
-            lambda t: F.struct(
-                F.lit(lv.rank).alias("post"),
-                lang.alias("lang"),
-                t.alias("entity_type"),
-                F.size(F.filter(found, lambda f: f["entity_type"] == t)).cast("bigint").alias("n"),
-            ),
+    lvls = levels(tweets.schema)
+    bound = {}
+    for lv in lvls:
+        if lv.has("text"):
+            bound[f"__found{lv.rank}"] = T.detect_pii(lv.col("text"), pattern)
+            bound[f"__lang{lv.rank}"] = lv.col("lang") if lv.has("lang") else F.lit(None).cast("string")
+    staged = tweets.select(*[v.alias(k) for k, v in bound.items()])
+    elem = "struct<lang:string,entity_type:string,n:bigint>"
+    parts = [
+        F.transform(
+            type_counts(F.col(f"__found{lv.rank}")),
+            _with_lang(F.col(f"__lang{lv.rank}")),
         )
-
-    per_level = tweets.select(F.inline(level_array(tweets.schema, build, f"array<{elem}>")))
+        for lv in lvls
+        if lv.has("text")
+    ]
+    per_level = staged.select(F.inline(F.concat(*parts) if len(parts) > 1 else parts[0]))
     return per_level.groupBy("lang", "entity_type").agg(
         F.sum("n").alias("findings"), F.count(F.lit(1)).alias("posts")
     )
 
 
+def _with_lang(lang: Column):
+    def build(c: Column) -> Column:
+        return F.struct(lang.alias("lang"), c["entity_type"].alias("entity_type"), c["n"].alias("n"))
+
+    return build
+
+
 def pii_exposure_by_author_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Posts per (pseudonymous author, entity type) whose text carries that type."""
     secret = resolve_secret(spark, secret)

@@ -80,6 +80,36 @@ def filter_findings(findings: DataFrame, types: Iterable[str] = POLICY_TYPES) ->
 
 EMPTY_PROBES = ("", "a", "A", "0", "_", " ", "@", "a b", "x.y")
 
+# Word boundaries over ASCII word characters.  Java 17 evaluates \b against
+# Unicode letters and digits; recognizer patterns mean the ASCII boundary.
+ASCII_BOUNDARY = r"(?:(?<=[A-Za-z0-9_])(?![A-Za-z0-9_])|(?<![A-Za-z0-9_])(?=[A-Za-z0-9_]))"
+ASCII_NON_BOUNDARY = r"(?:(?<=[A-Za-z0-9_])(?=[A-Za-z0-9_])|(?<![A-Za-z0-9_])(?![A-Za-z0-9_]))"
+
+
+def ascii_boundaries(pattern: str) -> str:
+    """``pattern`` with ``\b`` and ``\B`` outside character classes made ASCII."""
+    out = []
+    i, depth = 0, 0
+    while i < len(pattern):
+        c = pattern[i]
+        if c == "\\" and i + 1 < len(pattern):
+            nxt = pattern[i + 1]
+            if depth == 0 and nxt == "b":
+                out.append(ASCII_BOUNDARY)
+            elif depth == 0 and nxt == "B":
+                out.append(ASCII_NON_BOUNDARY)
+            else:
+                out.append(c + nxt)
+            i += 2
+            continue
+        if c == "[":
+            depth += 1
+        elif c == "]" and depth > 0:
+            depth -= 1
+        out.append(c)
+        i += 1
+    return "".join(out)
+
 
 def recognizer_check(recognizers: DataFrame) -> DataFrame:
     """Each recognizer with ``usable`` and the reason it is refused.
@@ -121,13 +151,15 @@ def load_recognizers(recognizers: DataFrame, max_recognizers: int = 500) -> list
         raise ValueError(f"more than {max_recognizers} recognizers; split the table")
     usable = []
     for r in sorted(rows, key=lambda r: r["pattern_name"]):
+        r = r.asDict()
+        r["pattern"] = ascii_boundaries(r["pattern"])
         if r["refused"] == "matches the empty string":
             warnings.warn(
                 f"recognizer {r['pattern_name']!r} refused: its pattern can match the empty string",
                 stacklevel=2,
             )
         elif r["refused"] is None:
-            usable.append(r.asDict())
+            usable.append(r)
     return usable
 
 

@@ -208,18 +208,23 @@ def replay_runs_dictionary_job(spark: SparkSession, tables_dir: str, secret: str
     seed_store(spark, table(spark, tables_dir, "pseudonym_dict"), dict_store)
     lines = table(spark, tables_dir, "tweet_lines").withColumn("run_day", F.to_date("received_at"))
     classified = classify_to_table(spark, lines, f"{root}/classified")
-    days = [r["run_day"] for r in classified.select("run_day").distinct().orderBy("run_day").collect()]
+    per_day = (
+        classified.filter(F.col("kind").isin(*ndjson.KIND_POST))
+        .groupBy("run_day")
+        .agg(F.count(F.lit(1)).alias("posts"))
+        .orderBy("run_day")
+        .collect()
+    )
+    rows = store.read_version(spark, dict_store).count()
     report = []
-    for day in days:
-        posts = posts_of(classified.filter(F.col("run_day") == F.lit(day)), schema)
+    for day in per_day:
+        posts = posts_of(classified.filter(F.col("run_day") == F.lit(day["run_day"])), schema)
         stored = store.read_version(spark, dict_store)
         merged = update_dictionary(posts, secret, stored, order_cols=("received_at", "file_path", "line_no"))
-        version, path = store.write_next_version(spark, merged, dict_store)
-        written = spark.read.parquet(path)
-        stats = written.agg(F.count(F.lit(1)).alias("rows")).first()
-        n_posts = posts.count()
-        prev_rows = stored.count() if stored is not None else 0
-        report.append((day, n_posts, stats["rows"] - prev_rows, stats["rows"]))
+        _, path = store.write_next_version(spark, merged, dict_store)
+        written = spark.read.parquet(path).count()
+        report.append((day["run_day"], day["posts"], written - rows, written))
+        rows = written
     return spark.createDataFrame(report, "run_day date, posts bigint, new_entries bigint, dictionary_rows bigint")
 
 

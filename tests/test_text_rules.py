@@ -102,3 +102,14 @@ def test_luhn(spark):
     df = spark.createDataFrame([("4111111111111111",), ("4111111111111112",), ("79927398713",)], "v string")
     got = [r.ok for r in df.select(T.luhn_valid(F.col("v")).alias("ok")).collect()]
     assert got == [True, False, True]
+
+
+def test_recognizer_boundaries_are_ascii(spark):
+    from postmask.operators.detect import ascii_boundaries
+    from postmask.functions.text import find_spans
+
+    df = spark.createDataFrame([("é12 a12 12 [\\b]",)], "t string")
+    pattern = ascii_boundaries(r"\b\d+\b")
+    got = [r.value for r in df.select(F.inline(find_spans(F.col("t"), pattern))).collect()]
+    assert got == ["12", "12"]
+    assert ascii_boundaries(r"[\b]x\b").startswith(r"[\b]x(?:")

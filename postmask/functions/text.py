@@ -242,6 +242,8 @@ def redact_text(text: Column, place_pattern: str | None, policy: Policy | None =
 
 def rule_findings(text: Column, entity_type: str, place_pattern: str | None) -> Column:
     """Findings of one rule on ``text``: array of (entity_type, start, end, value)."""
+    if place_pattern is not None and not isinstance(place_pattern, str):
+        raise ValueError("place findings need the gazetteer as one pattern; this gazetteer exceeds its bound")
     pattern = rule_pattern(entity_type, place_pattern)
     out_type = "array<struct<entity_type:string,start:int,end:int,value:string>>"
     if not pattern:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmask.functions.places import fold_name, place_pattern
@@ -30,7 +32,8 @@ def gazetteer_pattern(gazetteer: DataFrame | None, column: str = "name", max_nam
     """The place pattern of a gazetteer table, or None when it has no names.
 
     The names are fetched only after their count is checked against
-    ``max_names``.
+    ``max_names``; beyond it this raises (finding spans needs one pattern),
+    while redaction can use :func:`gazetteer_places` instead.
     """
     if gazetteer is None:
         return None
@@ -45,3 +48,113 @@ def gazetteer_pattern(gazetteer: DataFrame | None, column: str = "name", max_nam
     for r in rows:
         keys.setdefault(fold_name(r["name"]), r["name"])
     return place_pattern(keys.values())
+
+
+# ---------------------------------------------------------------------------
+# Gazetteers too large for one pattern: token n-grams joined to the names.
+
+_WORD_RUN = r"[\p{L}\p{Nd}_]+"
+_TK = "__postmask_texts"
+
+
+@dataclass
+class PlaceTable:
+    """A gazetteer kept as a table: lower-cased names and their longest token count."""
+
+    names: DataFrame
+    max_tokens: int
+
+
+def place_table(names: DataFrame) -> PlaceTable:
+    """Names (column ``name``, trimmed, distinct) as a join table.
+
+    Every name must start and end with a letter, digit or underscore, so that
+    a match starts at the start of a word run and ends at the end of one.
+    """
+    keyed = names.select(
+        F.lower("name").alias("key"),
+        F.size(F.regexp_extract_all("name", F.lit(_WORD_RUN), F.lit(0))).alias("n_tokens"),
+        F.col("name").rlike(r"^[\p{L}\p{Nd}_].*[\p{L}\p{Nd}_]$|^[\p{L}\p{Nd}_]$").alias("ok"),
+    )
+    stats = keyed.agg(F.max("n_tokens").alias("k"), F.count_if(~F.col("ok")).alias("bad")).first()
+    if stats["bad"]:
+        raise ValueError(f"{stats['bad']} place names start or end with punctuation")
+    return PlaceTable(keyed.select("key").distinct(), int(stats["k"] or 1))
+
+
+def gazetteer_places(gazetteer: DataFrame | None, column: str = "name", max_names: int = MAX_PLACE_NAMES):
+    """A pattern for a gazetteer within ``max_names``, else a :class:`PlaceTable`."""
+    if gazetteer is None:
+        return None
+    names = clean_place_names(gazetteer, column)
+    rows = names.limit(max_names + 1).collect()
+    if len(rows) <= max_names:
+        keys = {}
+        for r in rows:
+            keys.setdefault(fold_name(r["name"]), r["name"])
+        return place_pattern(keys.values())
+    return place_table(names)
+
+
+def _candidates(tokens: Column, k: int) -> Column:
+    """Spans from the start of word run i to the end of run j, j - i < k."""
+    n = F.size(tokens)
+
+    def from_token(tok: Column, i: Column) -> Column:
+        last = F.least(i + F.lit(k - 1), n - 1)
+        return F.transform(
+            F.sequence(i, last),
+            lambda j: F.struct(tok["start"].alias("start"), F.get(tokens, j)["end"].alias("end")),
+        )
+
+    return F.flatten(F.transform(tokens, from_token))
+
+
+def _choose_and_rebuild(text: Column, spans: Column) -> Column:
+    """Leftmost, then longest, non-overlapping spans replaced by <LOCATION>."""
+    ordered = F.array_sort(
+        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("neg_end")))
+    )
+    init = F.struct(F.lit(0).alias("pos"), F.lit("").alias("out"))
+
+    def step(acc: Column, s: Column) -> Column:
+        start, end = s["start"], -s["neg_end"]
+        take = start >= acc["pos"]
+        piece = F.concat(F.substring(text, acc["pos"] + 1, start - acc["pos"]), F.lit("<LOCATION>"))
+        return F.struct(
+            F.when(take, end).otherwise(acc["pos"]).alias("pos"),
+            F.when(take, F.concat(acc["out"], piece)).otherwise(acc["out"]).alias("out"),
+        )
+
+    done = F.aggregate(ordered, init, step)
+    return F.concat(done["out"], F.substring(text, done["pos"] + 1, 1 << 30))
+
+
+def redact_places_by_join(df: DataFrame, columns: list[str], table: PlaceTable) -> DataFrame:
+    """Replace place names in ``columns`` by <LOCATION> through a join.
+
+    Rows are keyed by the tuple of their texts, so identical texts are
+    matched once; candidate spans of up to ``max_tokens`` word runs are
+    lower-cased and joined to the names (adaptive execution broadcasts the
+    matched side when it is small); the matches of each text are resolved
+    left to right, longest first, and joined back to the rows by the key.
+    """
+    key = F.struct(*[F.col(c).alias(f"t{i}") for i, c in enumerate(columns)])
+    keyed = df.withColumn(_TK, key)
+    texts = keyed.select(_TK).distinct()
+    slots = texts.select(_TK, F.posexplode(F.array(*[F.col(f"{_TK}.t{i}") for i in range(len(columns))])).alias("slot", "t"))
+    slots = slots.filter(F.col("t").isNotNull())
+    from postmask.functions.text import find_spans
+
+    with_tokens = slots.withColumn("tokens", find_spans(F.col("t"), _WORD_RUN))
+    cands = with_tokens.select(_TK, "slot", "t", F.inline(_candidates(F.col("tokens"), table.max_tokens)))
+    cands = cands.withColumn("key", F.lower(F.substring(F.col("t"), F.col("start") + 1, F.col("end") - F.col("start"))))
+    hits = cands.join(table.names, "key", "inner")
+    per_text = hits.groupBy(_TK, "slot", "t").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    redacted = per_text.select(_TK, "slot", _choose_and_rebuild(F.col("t"), F.col("spans")).alias("r"))
+    per_key = redacted.groupBy(_TK).agg(F.map_from_entries(F.collect_list(F.struct("slot", "r"))).alias("__r"))
+    out = keyed.join(per_key, _TK, "left")
+    out = out.withColumns(
+        {c: F.coalesce(F.try_element_at(F.col("__r"), F.lit(i)), F.col(c)) for i, c in enumerate(columns)}
+    )
+    return out.drop(_TK, "__r")

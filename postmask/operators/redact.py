@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from postmask.functions.text import Policy, compose_policy
 from postmask.functions.urls import expand_links
 from postmask.operators.nesting import BAGS, Level, levels, rewrite_levels
+from postmask.operators.places import PlaceTable, redact_places_by_join
 
 _TMP = "__postmask_text_"
 
@@ -18,19 +19,28 @@ _TMP = "__postmask_text_"
 def apply_policy_bound(
     df: DataFrame,
     sources: dict[str, Column],
-    place_pattern: str | None,
+    place_pattern,
     policy: Policy | None = None,
 ) -> DataFrame:
     """Add columns ``sources`` and run the policy over each, one projection
-    per rule.
+    per rule stage.
 
-    Binding each rule's output to a column keeps the plan linear: a rule that
+    Binding each stage's output to a column keeps the plan linear: a rule that
     reads its input several times (the card rule splits and re-joins the text)
-    refers to a column, not to a copy of every earlier rule.
+    refers to a column, not to a copy of every earlier rule.  ``place_pattern``
+    is a pattern string, None, or a :class:`PlaceTable` for gazetteers too
+    large for one pattern; the place rule, which runs last, is then a join.
     """
+    table = place_pattern if isinstance(place_pattern, PlaceTable) else None
+    pattern = None if table is not None else place_pattern
     out = df.withColumns(sources)
-    for step in compose_policy(None, place_pattern, policy):
+    for step in compose_policy(None, pattern, policy):
         out = out.withColumns({n: step(F.col(n)) for n in sources})
+    wants_places = policy is None or policy.get("LOCATION") is not None
+    if table is not None and wants_places:
+        if policy is not None and callable(policy.get("LOCATION")):
+            raise ValueError("a large gazetteer supports only the placeholder replacement")
+        out = redact_places_by_join(out, list(sources), table)
     return out
 
 

@@ -15,7 +15,7 @@ from postmask.functions.hashing import pseudonym_hash
 from postmask.functions.urls import clean_url
 from postmask.operators import detect, pseudonyms, redact, shaping
 from postmask.operators.nesting import Level, level_array, levels
-from postmask.operators.places import gazetteer_pattern
+from postmask.operators.places import gazetteer_places
 from postmask.plans.anonymize import anonymize_posts, resolve_secret, summary_columns, update_dictionary
 
 
@@ -23,8 +23,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def places(spark: SparkSession, tables_dir: str) -> str | None:
-    return gazetteer_pattern(table(spark, tables_dir, "gazetteer"))
+def places(spark: SparkSession, tables_dir: str):
+    """The gazetteer as one pattern, or as a join table when it is too large."""
+    return gazetteer_places(table(spark, tables_dir, "gazetteer"))
 
 
 def _text_job(spark, tables_dir, rule) -> DataFrame:
@@ -64,7 +65,8 @@ def redact_date_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redact_location_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gazetteer place names become <LOCATION>."""
     pattern = places(spark, tables_dir)
-    return _text_job(spark, tables_dir, lambda c: T.redact_location(c, pattern))
+    tweets = table(spark, tables_dir, "tweets").select("id", "text")
+    return redact.redact_column(tweets, "text", pattern, {"LOCATION": "<LOCATION>"})
 
 
 def redact_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,3 +146,18 @@ def test_counts_add_up(spark, data_dir):
     c = files.count_processed_job(spark, _tables(data_dir)).first()
     assert c.posts + c.blank + c.rejected == c.lines
     assert c.posts == c.json_posts + c.literal_posts
+
+
+def test_large_gazetteer_join_matches_pattern(spark, data_dir):
+    from postmask.operators.places import PlaceTable, gazetteer_places
+    from postmask.operators.redact import redact_column
+
+    tables = _tables(data_dir)
+    gaz = spark.read.parquet(f"{tables}/gazetteer.parquet")
+    pattern = gazetteer_places(gaz)
+    table = gazetteer_places(gaz, max_names=0)
+    assert isinstance(table, PlaceTable)
+    tweets = spark.read.parquet(f"{tables}/tweets.parquet").select("id", "text")
+    by_pattern = redact_column(tweets, "text", pattern).collect()
+    by_join = redact_column(tweets, "text", table).collect()
+    assert sorted(by_join, key=repr) == sorted(by_pattern, key=repr)

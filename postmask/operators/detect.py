@@ -87,7 +87,7 @@ ASCII_NON_BOUNDARY = r"(?:(?<=[A-Za-z0-9_])(?=[A-Za-z0-9_])|(?<![A-Za-z0-9_])(?!
 
 
 def ascii_boundaries(pattern: str) -> str:
-    """``pattern`` with ``\b`` and ``\B`` outside character classes made ASCII."""
+    r"""``pattern`` with ``\b`` and ``\B`` outside character classes made ASCII."""
     out = []
     i, depth = 0, 0
     while i < len(pattern):

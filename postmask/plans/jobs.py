@@ -23,6 +23,19 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all task slots when its scan gives fewer partitions.
+
+    A Parquet row group is the unit of a scan split, so a file written as one
+    large row group lands in one task; only then is a round-robin shuffle
+    worth its cost.  Inputs already split across many files pass unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots * 4)
+    return df
+
+
 def places(spark: SparkSession, tables_dir: str):
     """The gazetteer as one pattern, or as a join table when it is too large."""
     return gazetteer_places(table(spark, tables_dir, "gazetteer"))
@@ -134,11 +147,12 @@ def redact_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default policy over every shared document, with a changed flag.
 
     Documents can be very long and a Parquet file may hold them all in one
-    row group, so rows are spread over tasks before the regex work.
+    row group, so rows are spread over tasks before the regex work when the
+    scan alone would not use every task slot.
     """
     pattern = places(spark, tables_dir)
     docs = table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
-    docs = docs.repartition(spark.sparkContext.defaultParallelism * 4, "doc_id")
+    docs = spread(docs)
     out = redact.redact_column(docs, "text", pattern, output="redacted")
     return out.select(
         "doc_id",
@@ -224,7 +238,7 @@ def detect_pii_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed personal-data spans in the shared documents' texts."""
     pattern = places(spark, tables_dir)
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    docs = docs.repartition(spark.sparkContext.defaultParallelism * 4, "doc_id")
+    docs = spread(docs)
     return detect.top_level_findings(docs, pattern, key="doc_id")
 
 

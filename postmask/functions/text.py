@@ -23,19 +23,42 @@ def replace_all(text: Column, pattern: str, replacement: str) -> Column:
     return F.regexp_replace(text, F.lit(pattern), F.lit(replacement))
 
 
+# Private-use characters that mark where a match opens and closes while a
+# text is cut into pieces.  Texts that already hold either one take the
+# two-pass route instead.
+OPEN_MARK = "\ue000"
+CLOSE_MARK = "\ue001"
+
+
 def _pieces(text: Column, pattern: str) -> Column:
-    """``array<struct<gap string, match string>>``: each gap before a match and
-    that match; the last element holds the tail with a null match.
-
-    Gaps come from ``split`` and matches from ``regexp_extract_all``; both
-    arrays are built once and zipped, so lambdas over the result refer only
-    to their own element.  (Spark does not share subexpressions inside
-    lambda functions: an outer array named inside a lambda is recomputed for
-    every element.)
+    """``array<struct<match string, gap string>>``: the text cut at matches.
+
+    The first element holds the text before the first match (with a null
+    match); each later one holds a match and the text after it.  One regex
+    pass marks the matches (``regexp_replace``) and a split on a single
+    literal character cuts the marked text.  Lambdas over the result refer
+    only to their own element: Spark does not share subexpressions inside
+    lambda functions, so an outer array named inside a lambda would be
+    recomputed for every element.
     """
+    marked = F.regexp_replace(text, F.lit(pattern), F.lit(OPEN_MARK + "$0" + CLOSE_MARK))
+    parts = F.split(marked, OPEN_MARK, -1)
+    fast = F.transform(
+        parts,
+        lambda p, k: F.when(
+            k == 0, F.struct(F.lit(None).cast("string").alias("match"), p.alias("gap"))
+        ).otherwise(
+            F.struct(
+                F.substring_index(p, CLOSE_MARK, 1).alias("match"),
+                F.substring_index(p, CLOSE_MARK, -1).alias("gap"),
+            )
+        ),
+    )
     gaps = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.zip_with(gaps, found, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
+    found = F.concat(F.array(F.lit(None).cast("string")), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    slow = F.zip_with(found, gaps, lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
+    has_marks = (F.instr(text, OPEN_MARK) > 0) | (F.instr(text, CLOSE_MARK) > 0)
+    return F.when(has_marks, slow).otherwise(fast)
 
 
 def replace_matches(text: Column, pattern: str, fn: ColumnFn) -> Column:
@@ -51,8 +74,8 @@ def replace_matches(text: Column, pattern: str, fn: ColumnFn) -> Column:
         F.transform(
             pieces,
             lambda p: F.concat(
-                p["gap"],
                 F.when(p["match"].isNull(), F.lit("")).otherwise(F.coalesce(fn(p["match"]), F.lit(""))),
+                p["gap"],
             ),
         ),
         "",
@@ -74,11 +97,11 @@ def find_spans(text: Column, pattern: str) -> Column:
     init = F.struct(F.lit(0).alias("pos"), F.array().cast(SPAN_TYPE).alias("spans"))
 
     def step(acc: Column, p: Column) -> Column:
-        start = acc["pos"] + F.length(p["gap"])
+        start = acc["pos"]
         end = start + F.coalesce(F.length(p["match"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), p["match"].alias("value"))
         spans = F.when(p["match"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(span)))
-        return F.struct(end.alias("pos"), spans.alias("spans"))
+        return F.struct((end + F.length(p["gap"])).alias("pos"), spans.alias("spans"))
 
     spans = F.aggregate(_pieces(text, pattern), init, step)["spans"]
     return F.coalesce(spans, F.array().cast(SPAN_TYPE))

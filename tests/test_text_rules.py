@@ -113,3 +113,14 @@ def test_recognizer_boundaries_are_ascii(spark):
     got = [r.value for r in df.select(F.inline(find_spans(F.col("t"), pattern))).collect()]
     assert got == ["12", "12"]
     assert ascii_boundaries(r"[\b]x\b").startswith(r"[\b]x(?:")
+
+
+def test_texts_holding_marker_characters(spark):
+    from postmask.functions.text import CLOSE_MARK, OPEN_MARK
+
+    text = f"a{OPEN_MARK} @bo x{CLOSE_MARK} 4111 1111 1111 1111"
+    df = spark.createDataFrame([(text,)], "t string")
+    out = df.select(T.redact_text(F.col("t"), None).alias("o")).first()["o"]
+    assert out == f"a{OPEN_MARK} <MENTION> x{CLOSE_MARK} <CREDIT_CARD>"
+    spans = df.select(F.inline(T.detect_pii(F.col("t"), None))).collect()
+    assert [(s.entity_type, s.start, s.end) for s in spans] == [("MENTION", 3, 6), ("CREDIT_CARD", 10, 29)]

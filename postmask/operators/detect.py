@@ -19,7 +19,6 @@ from pyspark.sql.types import (
 
 from postmask.functions import patterns as P
 from postmask.functions.text import detect_pii, find_spans
-from postmask.operators.nesting import Level, level_array
 
 FINDING_TYPE = "array<struct<entity_type:string,start:int,end:int,value:string>>"
 # Entity types the default policy handles; findings of other types are left
@@ -37,39 +36,6 @@ def top_level_findings(
     )
 
 
-def level_findings(df: DataFrame, place_pattern: str | None, extra: dict[str, Callable[[Level], Column]]) -> DataFrame:
-    """One row per finding at every level of every post.
-
-    Each row carries ``level`` (the level path), ``post`` (0-based rank of the
-    level within the row) and the ``extra`` per-level columns.
-    """
-    fields = ", ".join(f"{k}:string" for k in extra)
-    elem = (
-        "struct<level:string,post:int,"
-        + (fields + "," if fields else "")
-        + "entity_type:string,start:int,end:int,value:string>"
-    )
-
-    def build(lv: Level) -> Column:
-        if not isinstance(lv.type_of("text"), StringType):
-            return F.array().cast(f"array<{elem}>")
-        found = detect_pii(lv.col("text"), place_pattern)
-        return F.transform(
-            found,
-            lambda f: F.struct(
-                F.lit(lv.path).alias("level"),
-                F.lit(lv.rank).alias("post"),
-                *[fn(lv).cast("string").alias(k) for k, fn in extra.items()],
-                f["entity_type"].alias("entity_type"),
-                f["start"].alias("start"),
-                f["end"].alias("end"),
-                f["value"].alias("value"),
-            ),
-        )
-
-    return df.select(F.inline(level_array(df.schema, build, f"array<{elem}>")))
-
-
 def filter_findings(findings: DataFrame, types: Iterable[str] = POLICY_TYPES) -> DataFrame:
     """Keep findings whose entity type the policy handles (exact match)."""
     return findings.filter(F.col("entity_type").isin(list(types)))

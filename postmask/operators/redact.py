@@ -14,6 +14,7 @@ from postmask.operators.nesting import BAGS, Level, levels, rewrite_levels
 from postmask.operators.places import PlaceTable, redact_places_by_join
 
 _TMP = "__postmask_text_"
+_ARR = "__postmask_texts"
 
 
 def apply_policy_bound(
@@ -33,9 +34,20 @@ def apply_policy_bound(
     """
     table = place_pattern if isinstance(place_pattern, PlaceTable) else None
     pattern = None if table is not None else place_pattern
-    out = df.withColumns(sources)
-    for step in compose_policy(None, pattern, policy):
-        out = out.withColumns({n: step(F.col(n)) for n in sources})
+    steps = compose_policy(None, pattern, policy)
+    if len(sources) == 1:
+        out = df.withColumns(sources)
+        for step in steps:
+            out = out.withColumns({n: step(F.col(n)) for n in sources})
+    else:
+        # Several texts per row (one per post level) travel as one array, so
+        # each stage is a single expression applied to every element rather
+        # than one copy of the stage per text.
+        names = list(sources)
+        out = df.withColumn(_ARR, F.array(*[sources[n] for n in names]))
+        for step in steps:
+            out = out.withColumn(_ARR, F.transform(F.col(_ARR), step))
+        out = out.withColumns({n: F.get(F.col(_ARR), i) for i, n in enumerate(names)}).drop(_ARR)
     wants_places = policy is None or policy.get("LOCATION") is not None
     if table is not None and wants_places:
         if policy is not None and callable(policy.get("LOCATION")):

@@ -277,44 +277,44 @@ def type_counts(found: Column) -> Column:
     )
 
 
+def level_texts(posts: DataFrame) -> DataFrame:
+    """One row per post level with a text: ``post`` (level rank), ``level``,
+    ``lang`` and ``text``.
+
+    Unpivoting the levels into rows is a narrow step (no shuffle) and lets one
+    detection expression serve every level, instead of one copy per level.
+    """
+    elem = "struct<post:int,level:string,lang:string,text:string>"
+
+    def build(lv: Level) -> Column:
+        if not lv.has("text"):
+            return F.array().cast(f"array<{elem}>")
+        lang = lv.col("lang").cast("string") if lv.has("lang") else F.lit(None).cast("string")
+        row = F.struct(
+            F.lit(lv.rank).alias("post"), F.lit(lv.path).alias("level"), lang.alias("lang"),
+            lv.col("text").cast("string").alias("text"),
+        )
+        return F.when(lv.col("text").isNotNull(), F.array(row)).otherwise(F.array().cast(f"array<{elem}>"))
+
+    return posts.select(F.inline(level_array(posts.schema, build, f"array<{elem}>")))
+
+
 def findings_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Findings per (lang, entity type) over all levels of all posts.
 
-    Each level's findings are bound to a column first, then counted per type,
-    so a post level counts once per type.  The only shuffle is the final
-    aggregation, pre-aggregated on each task.
+    Levels are unpivoted into rows, findings are bound to a column, then
+    counted per type, so a post level counts once per type.  The only
+    shuffle is the final aggregation, pre-aggregated on each task.
     """
     pattern = places(spark, tables_dir)
-    tweets = table(spark, tables_dir, "tweets")
-    lvls = levels(tweets.schema)
-    bound = {}
-    for lv in lvls:
-        if lv.has("text"):
-            bound[f"__found{lv.rank}"] = T.detect_pii(lv.col("text"), pattern)
-            bound[f"__lang{lv.rank}"] = lv.col("lang") if lv.has("lang") else F.lit(None).cast("string")
-    staged = tweets.select(*[v.alias(k) for k, v in bound.items()])
-    elem = "struct<lang:string,entity_type:string,n:bigint>"
-    parts = [
-        F.transform(
-            type_counts(F.col(f"__found{lv.rank}")),
-            _with_lang(F.col(f"__lang{lv.rank}")),
-        )
-        for lv in lvls
-        if lv.has("text")
-    ]
-    per_level = staged.select(F.inline(F.concat(*parts) if len(parts) > 1 else parts[0]))
+    texts = level_texts(table(spark, tables_dir, "tweets"))
+    found = texts.select("lang", T.detect_pii(F.col("text"), pattern).alias("found"))
+    per_level = found.select("lang", F.inline(type_counts(F.col("found"))))
     return per_level.groupBy("lang", "entity_type").agg(
         F.sum("n").alias("findings"), F.count(F.lit(1)).alias("posts")
     )
 
 
-def _with_lang(lang: Column):
-    def build(c: Column) -> Column:
-        return F.struct(lang.alias("lang"), c["entity_type"].alias("entity_type"), c["n"].alias("n"))
-
-    return build
-
-
 def pii_exposure_by_author_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Posts per (pseudonymous author, entity type) whose text carries that type."""
     secret = resolve_secret(spark, secret)

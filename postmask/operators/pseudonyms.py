@@ -175,21 +175,8 @@ def _mention_fixer(p, has_handle: bool):
     return fix
 
 
-def pseudonymize(
-    df: DataFrame,
-    secret: str,
-    dictionary: DataFrame | None = None,
-    authors: bool = True,
-    mentions: bool = True,
-) -> DataFrame:
-    """Replace author and mention names and handles by pseudonyms at every level.
-
-    ``user.name`` and ``user.screen_name`` both become the pseudonym of
-    ``user.name``; each element of both mention lists likewise, keeping order
-    and other fields.  A null name gives null for both fields.
-    """
-    with_map = dictionary is not None
-    src = attach_name_map(df, dictionary) if with_map else df
+def name_edit(secret: str, with_map: bool, authors: bool = True, mentions: bool = True):
+    """A level edit that replaces author and mention names by pseudonyms."""
 
     def p(name: Column) -> Column:
         return pseudonym_of(name, secret, with_map)
@@ -213,8 +200,34 @@ def pseudonymize(
                 )
         return changes
 
-    out = rewrite_levels(src, edit)
-    return out.drop(_MAP) if with_map else out
+    return edit
+
+
+def with_name_map(df: DataFrame, dictionary: DataFrame | None) -> DataFrame:
+    """``df`` with the per-row stored-name map attached when a dictionary is given."""
+    return df if dictionary is None else attach_name_map(df, dictionary)
+
+
+def drop_name_map(df: DataFrame) -> DataFrame:
+    return df.drop(_MAP) if _MAP in df.columns else df
+
+
+def pseudonymize(
+    df: DataFrame,
+    secret: str,
+    dictionary: DataFrame | None = None,
+    authors: bool = True,
+    mentions: bool = True,
+) -> DataFrame:
+    """Replace author and mention names and handles by pseudonyms at every level.
+
+    ``user.name`` and ``user.screen_name`` both become the pseudonym of
+    ``user.name``; each element of both mention lists likewise, keeping order
+    and other fields.  A null name gives null for both fields.
+    """
+    src = with_name_map(df, dictionary)
+    out = rewrite_levels(src, name_edit(secret, dictionary is not None, authors, mentions))
+    return drop_name_map(out)
 
 
 # ---------------------------------------------------------------------------

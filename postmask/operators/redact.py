@@ -61,19 +61,17 @@ def level_links(level: Level) -> list[Column]:
     return [level.col(b, "urls") for b in BAGS if level.has(b, "urls")]
 
 
-def redact_fields(
+def bind_texts(
     df: DataFrame,
-    place_pattern: str | None,
+    place_pattern,
     fields: Sequence[str] = ("text",),
     policy: Policy | None = None,
     expand_first: bool = False,
-) -> DataFrame:
-    """Apply the redaction policy to ``fields`` at every level of every post.
+) -> tuple[DataFrame, dict[tuple[str, str], str]]:
+    """Redacted copies of ``fields`` at every level, as temporary columns.
 
-    ``fields`` are dotted paths inside a post (``text``,
-    ``extended_tweet.full_text``); paths absent from the schema are skipped.
-    With ``expand_first`` the short links of the level's entity bags are
-    expanded in ``text`` before redaction.  Null values stay null.
+    Returns the frame with the columns added and a map from (level path,
+    field) to column name; :func:`text_edit` puts them back in place.
     """
     temps: dict[tuple[str, str], str] = {}
     sources: dict[str, Column] = {}
@@ -89,8 +87,12 @@ def redact_fields(
             temps[(lv.path, f)] = name
             sources[name] = src
     if not temps:
-        return df
-    out = apply_policy_bound(df, sources, place_pattern, policy)
+        return df, temps
+    return apply_policy_bound(df, sources, place_pattern, policy), temps
+
+
+def text_edit(temps: dict[tuple[str, str], str], fields: Sequence[str]):
+    """A level edit that writes the bound texts back into their fields."""
 
     def edit(lv: Level) -> dict[str, Column]:
         changes: dict[str, Column] = {}
@@ -107,7 +109,27 @@ def redact_fields(
                 changes[parts[0]] = base.withField(".".join(parts[1:]), value)
         return changes
 
-    return rewrite_levels(out, edit).drop(*temps.values())
+    return edit
+
+
+def redact_fields(
+    df: DataFrame,
+    place_pattern,
+    fields: Sequence[str] = ("text",),
+    policy: Policy | None = None,
+    expand_first: bool = False,
+) -> DataFrame:
+    """Apply the redaction policy to ``fields`` at every level of every post.
+
+    ``fields`` are dotted paths inside a post (``text``,
+    ``extended_tweet.full_text``); paths absent from the schema are skipped.
+    With ``expand_first`` the short links of the level's entity bags are
+    expanded in ``text`` before redaction.  Null values stay null.
+    """
+    out, temps = bind_texts(df, place_pattern, fields, policy, expand_first)
+    if not temps:
+        return df
+    return rewrite_levels(out, text_edit(temps, fields)).drop(*temps.values())
 
 
 def redact_column(

@@ -16,8 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmask.functions.text import Policy
-from postmask.operators.pseudonyms import build_pseudonym_map, merge_pseudonym_map, pseudonymize
-from postmask.operators.redact import redact_fields
+from postmask.operators.nesting import rewrite_levels
+from postmask.operators.pseudonyms import (
+    build_pseudonym_map,
+    drop_name_map,
+    merge_pseudonym_map,
+    name_edit,
+    with_name_map,
+)
+from postmask.operators.redact import bind_texts, text_edit
 from postmask.sources import dictionary as store
 from postmask.sources.sinks import write_jsonl
 
@@ -48,12 +55,23 @@ def anonymize_posts(
 ) -> DataFrame:
     """Expand links, redact text and pseudonymize names at every level.
 
-    Names are replaced first: the stored-dictionary lookup then reads only
-    the name fields of the input (nested column pruning), and the regex work
-    runs once, after the lookup join.
+    The stored-name map is attached first (its lookup reads only the name
+    fields of the input), the texts are redacted into bound columns, and one
+    pass over the levels writes names and texts back, so each nested post
+    struct is rebuilt once.
     """
-    named = pseudonymize(posts, secret, dictionary)
-    return redact_fields(named, place_pattern, fields=text_fields, policy=policy, expand_first=True)
+    named = with_name_map(posts, dictionary)
+    bound, temps = bind_texts(named, place_pattern, text_fields, policy, expand_first=True)
+    names = name_edit(secret, dictionary is not None)
+    texts = text_edit(temps, text_fields)
+
+    def edit(lv):
+        changes = names(lv)
+        changes.update(texts(lv))
+        return changes
+
+    out = rewrite_levels(bound, edit).drop(*temps.values())
+    return drop_name_map(out)
 
 
 def summary_columns(anonymized: DataFrame) -> list[Column]:

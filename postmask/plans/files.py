@@ -25,9 +25,17 @@ from postmask.sources.sinks import write_jsonl
 LINE_KEY = ("file_path", "line_no")
 
 
-def classify_to_table(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
-    """Classify lines and persist them as a Parquet table at ``path``."""
+def classify_to_table(
+    spark: SparkSession, lines: DataFrame, path: str, schema: StructType | None = None
+) -> DataFrame:
+    """Classify lines and persist them as a Parquet table at ``path``.
+
+    With ``schema`` each post is also parsed once, into a ``post`` column,
+    so later steps read the struct instead of parsing the JSON again.
+    """
     classified = ndjson.classify_lines(lines).drop("doc")
+    if schema is not None:
+        classified = classified.withColumn("post", ndjson.post_struct(schema))
     classified.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -38,9 +46,9 @@ def posts_of(classified: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select(*LINE_KEY, "received_at", "kind", "post.*")
 
 
-def _classified(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _classified(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     lines = table(spark, tables_dir, "tweet_lines")
-    return classify_to_table(spark, lines, work_dir(spark, name))
+    return classify_to_table(spark, lines, work_dir(spark, name), schema)
 
 
 def scan_ndjson_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +105,7 @@ def scan_ndjson_multi_job(
     lines = ndjson.select_files(table(spark, tables_dir, "tweet_lines"), pattern)
     clean = ndjson.clean_line(F.col("line"))
     doc = F.try_parse_json(clean)
-    is_obj = doc.isNotNull() & F.startswith(F.schema_of_variant(doc), F.lit("OBJECT"))
+    is_obj = doc.isNotNull() & ndjson.is_object(doc)
     return lines.groupBy("file_path").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("lines"),
@@ -114,10 +122,7 @@ def reject_unreadable_lines_job(spark: SparkSession, tables_dir: str) -> DataFra
 def count_processed(classified: DataFrame, schema: StructType) -> DataFrame:
     """Record counts of one run: lines, blank, JSON posts, literal posts,
     rejected lines, posts and embedded posts, in one pass."""
-    parsed = classified.withColumn(
-        "post",
-        F.when(F.col("kind").isin(*ndjson.KIND_POST), F.from_json(F.col("json_text"), schema)),
-    )
+    parsed = classified if "post" in classified.columns else classified.withColumn("post", ndjson.post_struct(schema))
     embedded = F.lit(0)
     for lv in levels(schema):
         for name in EMBEDDED:
@@ -142,7 +147,7 @@ def count_processed(classified: DataFrame, schema: StructType) -> DataFrame:
 def count_processed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record counts of one anonymization run over the landed lines."""
     schema = table(spark, tables_dir, "tweets").schema
-    return count_processed(_classified(spark, tables_dir, "counts"), schema)
+    return count_processed(_classified(spark, tables_dir, "counts", schema), schema)
 
 
 def anonymize_lines(
@@ -160,7 +165,7 @@ def anonymize_lines(
     ``output/counts`` (Parquet), and the merged dictionary as the next
     version of ``dictionary_store``.  Returns the paths and the version.
     """
-    classified = classify_to_table(spark, lines, f"{output}/classified")
+    classified = classify_to_table(spark, lines, f"{output}/classified", schema)
     ndjson.rejects(classified).write.mode("overwrite").parquet(f"{output}/rejects")
     count_processed(classified, schema).write.mode("overwrite").parquet(f"{output}/counts")
     posts = posts_of(classified, schema)
@@ -207,7 +212,7 @@ def replay_runs_dictionary_job(spark: SparkSession, tables_dir: str, secret: str
     dict_store = f"{root}/dictionary"
     seed_store(spark, table(spark, tables_dir, "pseudonym_dict"), dict_store)
     lines = table(spark, tables_dir, "tweet_lines").withColumn("run_day", F.to_date("received_at"))
-    classified = classify_to_table(spark, lines, f"{root}/classified")
+    classified = classify_to_table(spark, lines, f"{root}/classified", schema)
     per_day = (
         classified.filter(F.col("kind").isin(*ndjson.KIND_POST))
         .groupBy("run_day")

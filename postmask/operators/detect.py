@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 
 from postmask.functions import patterns as P
 from postmask.functions.text import detect_pii, find_spans
+from postmask.operators.places import PlaceTable, place_findings_by_join
 
 FINDING_TYPE = "array<struct<entity_type:string,start:int,end:int,value:string>>"
 # Entity types the default policy handles; findings of other types are left
@@ -26,11 +27,18 @@ FINDING_TYPE = "array<struct<entity_type:string,start:int,end:int,value:string>>
 POLICY_TYPES = frozenset(P.POLICY_ORDER)
 
 
-def top_level_findings(
-    df: DataFrame, place_pattern: str | None, key: str = "id", text: str = "text"
-) -> DataFrame:
-    """One row per finding of the seven rules on the top-level ``text``."""
-    found = detect_pii(F.col(text), place_pattern)
+def top_level_findings(df: DataFrame, places, key: str = "id", text: str = "text") -> DataFrame:
+    """One row per finding of the seven rules on the top-level ``text``.
+
+    ``places`` is a pattern, None, or a :class:`PlaceTable`; with a table the
+    place findings come from a join and the other rules from patterns.
+    """
+    if isinstance(places, PlaceTable):
+        others = [t for t in P.POLICY_ORDER if t != "LOCATION"]
+        found = detect_pii(F.col(text), None, others)
+        by_pattern = df.select(F.col(key), F.inline(found)).select(key, "entity_type", "start", "end", "value")
+        return by_pattern.unionByName(place_findings_by_join(df, key, text, places))
+    found = detect_pii(F.col(text), places)
     return df.select(F.col(key), F.inline(found)).select(
         key, "entity_type", "start", "end", "value"
     )

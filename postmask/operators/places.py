@@ -110,26 +110,69 @@ def _candidates(tokens: Column, k: int) -> Column:
     return F.flatten(F.transform(tokens, from_token))
 
 
-def _choose_and_rebuild(text: Column, spans: Column) -> Column:
-    """Leftmost, then longest, non-overlapping spans replaced by <LOCATION>."""
+def _choose(spans: Column) -> Column:
+    """Leftmost, then longest, non-overlapping spans, in text order."""
     ordered = F.array_sort(
         F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("neg_end")))
     )
-    init = F.struct(F.lit(0).alias("pos"), F.lit("").alias("out"))
+    init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<struct<start:int,end:int>>").alias("kept"))
 
     def step(acc: Column, s: Column) -> Column:
         start, end = s["start"], -s["neg_end"]
         take = start >= acc["pos"]
-        piece = F.concat(F.substring(text, acc["pos"] + 1, start - acc["pos"]), F.lit("<LOCATION>"))
+        span = F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
         return F.struct(
             F.when(take, end).otherwise(acc["pos"]).alias("pos"),
-            F.when(take, F.concat(acc["out"], piece)).otherwise(acc["out"]).alias("out"),
+            F.when(take, F.concat(acc["kept"], F.array(span))).otherwise(acc["kept"]).alias("kept"),
         )
 
-    done = F.aggregate(ordered, init, step)
+    return F.aggregate(ordered, init, step)["kept"]
+
+
+def _rebuild(text: Column, kept: Column) -> Column:
+    """``text`` with the kept spans replaced by <LOCATION>."""
+    init = F.struct(F.lit(0).alias("pos"), F.lit("").alias("out"))
+
+    def step(acc: Column, s: Column) -> Column:
+        piece = F.concat(F.substring(text, acc["pos"] + 1, s["start"] - acc["pos"]), F.lit("<LOCATION>"))
+        return F.struct(s["end"].alias("pos"), F.concat(acc["out"], piece).alias("out"))
+
+    done = F.aggregate(kept, init, step)
     return F.concat(done["out"], F.substring(text, done["pos"] + 1, 1 << 30))
 
 
+def _place_hits(texts: DataFrame, text_col: str, table: PlaceTable, keys: list[str]) -> DataFrame:
+    """Chosen place spans (``kept``) for each distinct row of ``keys`` + text."""
+    from postmask.functions.text import find_spans
+
+    with_tokens = texts.withColumn("__tokens", find_spans(F.col(text_col), _WORD_RUN))
+    cands = with_tokens.select(*keys, text_col, F.inline(_candidates(F.col("__tokens"), table.max_tokens)))
+    cands = cands.withColumn(
+        "key", F.lower(F.substring(F.col(text_col), F.col("start") + 1, F.col("end") - F.col("start")))
+    )
+    hits = cands.join(table.names, "key", "inner")
+    per_text = hits.groupBy(*keys, text_col).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return per_text.select(*keys, text_col, _choose(F.col("spans")).alias("kept"))
+
+
+def place_findings_by_join(df: DataFrame, key: str, text: str, table: PlaceTable) -> DataFrame:
+    """LOCATION findings ``(key, entity_type, start, end, value)`` through a join.
+
+    Spans are resolved once per distinct text and joined back to every row
+    holding that text, so repeated rows give repeated findings.
+    """
+    texts = df.select(F.col(text).alias("__t")).filter(F.col("__t").isNotNull()).distinct()
+    chosen = _place_hits(texts, "__t", table, [])
+    rows = df.select(F.col(key), F.col(text).alias("__t")).join(chosen, "__t", "inner")
+    return rows.select(key, "__t", F.explode("kept").alias("s")).select(
+        key,
+        F.lit("LOCATION").alias("entity_type"),
+        F.col("s.start").alias("start"),
+        F.col("s.end").alias("end"),
+        F.substring(F.col("__t"), F.col("s.start") + 1, F.col("s.end") - F.col("s.start")).alias("value"),
+    )
+
+
 def redact_places_by_join(df: DataFrame, columns: list[str], table: PlaceTable) -> DataFrame:
     """Replace place names in ``columns`` by <LOCATION> through a join.
 
@@ -144,14 +187,8 @@ def redact_places_by_join(df: DataFrame, columns: list[str], table: PlaceTable)
     texts = keyed.select(_TK).distinct()
     slots = texts.select(_TK, F.posexplode(F.array(*[F.col(f"{_TK}.t{i}") for i in range(len(columns))])).alias("slot", "t"))
     slots = slots.filter(F.col("t").isNotNull())
-    from postmask.functions.text import find_spans
-
-    with_tokens = slots.withColumn("tokens", find_spans(F.col("t"), _WORD_RUN))
-    cands = with_tokens.select(_TK, "slot", "t", F.inline(_candidates(F.col("tokens"), table.max_tokens)))
-    cands = cands.withColumn("key", F.lower(F.substring(F.col("t"), F.col("start") + 1, F.col("end") - F.col("start"))))
-    hits = cands.join(table.names, "key", "inner")
-    per_text = hits.groupBy(_TK, "slot", "t").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    redacted = per_text.select(_TK, "slot", _choose_and_rebuild(F.col("t"), F.col("spans")).alias("r"))
+    chosen = _place_hits(slots, "t", table, [_TK, "slot"])
+    redacted = chosen.select(_TK, "slot", _rebuild(F.col("t"), F.col("kept")).alias("r"))
     per_key = redacted.groupBy(_TK).agg(F.map_from_entries(F.collect_list(F.struct("slot", "r"))).alias("__r"))
     out = keyed.join(per_key, _TK, "left")
     out = out.withColumns(

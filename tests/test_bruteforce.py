@@ -161,3 +161,15 @@ def test_large_gazetteer_join_matches_pattern(spark, data_dir):
     by_pattern = redact_column(tweets, "text", pattern).collect()
     by_join = redact_column(tweets, "text", table).collect()
     assert sorted(by_join, key=repr) == sorted(by_pattern, key=repr)
+
+
+def test_large_gazetteer_findings_match_pattern(spark, data_dir):
+    from postmask.operators.detect import top_level_findings
+    from postmask.operators.places import gazetteer_places
+
+    tables = _tables(data_dir)
+    gaz = spark.read.parquet(f"{tables}/gazetteer.parquet")
+    tweets = spark.read.parquet(f"{tables}/tweets.parquet").select("id", "text")
+    by_pattern = top_level_findings(tweets, gazetteer_places(gaz)).collect()
+    by_join = top_level_findings(tweets, gazetteer_places(gaz, max_names=0)).collect()
+    assert sorted(by_join, key=repr) == sorted(by_pattern, key=repr)

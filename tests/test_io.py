@@ -119,3 +119,23 @@ def test_file_run_writes_everything(spark):
     assert spark.read.parquet(result["rejects"]).count() == 4
     assert spark.read.text(result["posts"]).count() == 5
     assert result["dictionary_version"] == 1
+
+
+def test_second_run_reuses_pseudonyms_and_adds_no_rows(spark):
+    from postmask.plans.anonymize import run_anonymization
+
+    root = tempfile.mkdtemp(prefix="runs-")
+    # Made-up posts for the test.
+    posts = spark.createDataFrame(
+        [(1, "@bo hi", ("Ann", "ann")), (2, "x", ("Bo", "bo")), (3, None, None)],
+        "id bigint, text string, user struct<name:string,screen_name:string>",
+    )
+    first = run_anonymization(spark, posts, f"{root}/out1", f"{root}/store", "k", None)
+    second = run_anonymization(spark, posts, f"{root}/out2", f"{root}/store", "k", None)
+    assert (first.dictionary_version, second.dictionary_version) == (1, 2)
+    v1 = sorted(store.read_version(spark, f"{root}/store", 1).collect())
+    v2 = sorted(store.read_version(spark, f"{root}/store", 2).collect())
+    assert v1 == v2 and len(v1) == 2
+    a = sorted(spark.read.text(first.posts_path).collect())
+    b = sorted(spark.read.text(second.posts_path).collect())
+    assert a == b

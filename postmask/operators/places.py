@@ -195,3 +195,10 @@ def redact_places_by_join(df: DataFrame, columns: list[str], table: PlaceTable)
         {c: F.coalesce(F.try_element_at(F.col("__r"), F.lit(i)), F.col(c)) for i, c in enumerate(columns)}
     )
     return out.drop(_TK, "__r")
+
+
+def place_counts_by_join(texts: DataFrame, text: str, table: PlaceTable) -> DataFrame:
+    """``(text, n)``: the number of place matches of each distinct text that has any."""
+    distinct = texts.select(F.col(text).alias("__t")).filter(F.col("__t").isNotNull()).distinct()
+    chosen = _place_hits(distinct, "__t", table, [])
+    return chosen.select(F.col("__t").alias(text), F.size("kept").cast("bigint").alias("n"))

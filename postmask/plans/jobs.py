@@ -15,7 +15,8 @@ from postmask.functions.hashing import pseudonym_hash
 from postmask.functions.urls import clean_url
 from postmask.operators import detect, pseudonyms, redact, shaping
 from postmask.operators.nesting import Level, level_array
-from postmask.operators.places import gazetteer_places
+from postmask.functions import patterns as P
+from postmask.operators.places import PlaceTable, gazetteer_places, place_counts_by_join
 from postmask.plans.anonymize import anonymize_posts, resolve_secret, summary_columns, update_dictionary
 
 
@@ -308,8 +309,16 @@ def findings_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pattern = places(spark, tables_dir)
     texts = level_texts(table(spark, tables_dir, "tweets"))
-    found = texts.select("lang", T.detect_pii(F.col("text"), pattern).alias("found"))
-    per_level = found.select("lang", F.inline(type_counts(F.col("found"))))
+    if isinstance(pattern, PlaceTable):
+        others = [t for t in P.POLICY_ORDER if t != "LOCATION"]
+        found = texts.select("lang", T.detect_pii(F.col("text"), None, others).alias("found"))
+        per_level = found.select("lang", F.inline(type_counts(F.col("found"))))
+        counts = place_counts_by_join(texts, "text", pattern)
+        located = texts.join(counts, "text").select("lang", F.lit("LOCATION").alias("entity_type"), "n")
+        per_level = per_level.unionByName(located)
+    else:
+        found = texts.select("lang", T.detect_pii(F.col("text"), pattern).alias("found"))
+        per_level = found.select("lang", F.inline(type_counts(F.col("found"))))
     return per_level.groupBy("lang", "entity_type").agg(
         F.sum("n").alias("findings"), F.count(F.lit(1)).alias("posts")
     )
@@ -321,7 +330,14 @@ def pii_exposure_by_author_job(spark: SparkSession, tables_dir: str, secret: str
     pattern = places(spark, tables_dir)
     tweets = table(spark, tables_dir, "tweets").filter(F.col("user.name").isNotNull())
     stored = table(spark, tables_dir, "pseudonym_dict")
-    types = F.array_distinct(F.transform(T.detect_pii(F.col("text"), pattern), lambda f: f["entity_type"]))
+    if isinstance(pattern, PlaceTable):
+        others = [t for t in P.POLICY_ORDER if t != "LOCATION"]
+        types = F.array_distinct(F.transform(T.detect_pii(F.col("text"), None, others), lambda f: f["entity_type"]))
+        located = place_counts_by_join(tweets, "text", pattern).select("text", F.lit(True).alias("__loc"))
+        tweets = tweets.join(located, "text", "left")
+        types = F.when(F.col("__loc"), F.concat(types, F.array(F.lit("LOCATION")))).otherwise(types)
+    else:
+        types = F.array_distinct(F.transform(T.detect_pii(F.col("text"), pattern), lambda f: f["entity_type"]))
     per_post = tweets.select(F.col("user.name").alias("name"), F.explode(types).alias("entity_type"))
     # Pre-aggregate by name before the dictionary lookup: one row per
     # (name, type) reaches the join however many posts an author wrote.

@@ -173,3 +173,15 @@ def test_large_gazetteer_findings_match_pattern(spark, data_dir):
     by_pattern = top_level_findings(tweets, gazetteer_places(gaz)).collect()
     by_join = top_level_findings(tweets, gazetteer_places(gaz, max_names=0)).collect()
     assert sorted(by_join, key=repr) == sorted(by_pattern, key=repr)
+
+
+def test_large_gazetteer_reports_match_pattern(spark, data_dir, monkeypatch):
+    from postmask.operators import places as places_mod
+    from postmask.plans import jobs as jobs_mod
+
+    tables = _tables(data_dir)
+    want_types = sorted(jobs_mod.findings_by_type_job(spark, tables).collect(), key=repr)
+    want_authors = sorted(jobs_mod.pii_exposure_by_author_job(spark, tables, "k").collect(), key=repr)
+    monkeypatch.setattr(jobs_mod, "gazetteer_places", lambda g: places_mod.gazetteer_places(g, max_names=0))
+    assert sorted(jobs_mod.findings_by_type_job(spark, tables).collect(), key=repr) == want_types
+    assert sorted(jobs_mod.pii_exposure_by_author_job(spark, tables, "k").collect(), key=repr) == want_authors

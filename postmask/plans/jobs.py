@@ -309,21 +309,31 @@ def findings_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pattern = places(spark, tables_dir)
     texts = level_texts(table(spark, tables_dir, "tweets"))
-    if isinstance(pattern, PlaceTable):
-        others = [t for t in P.POLICY_ORDER if t != "LOCATION"]
-        found = texts.select("lang", T.detect_pii(F.col("text"), None, others).alias("found"))
-        per_level = found.select("lang", F.inline(type_counts(F.col("found"))))
-        counts = place_counts_by_join(texts, "text", pattern)
-        located = texts.join(counts, "text").select("lang", F.lit("LOCATION").alias("entity_type"), "n")
-        per_level = per_level.unionByName(located)
-    else:
-        found = texts.select("lang", T.detect_pii(F.col("text"), pattern).alias("found"))
-        per_level = found.select("lang", F.inline(type_counts(F.col("found"))))
+    per_level = text_type_counts(texts, pattern, ["lang"])
     return per_level.groupBy("lang", "entity_type").agg(
         F.sum("n").alias("findings"), F.count(F.lit(1)).alias("posts")
     )
 
 
+def text_type_counts(texts: DataFrame, places, keep: list[str], text: str = "text") -> DataFrame:
+    """One row per (text row, entity type) with findings: ``keep`` columns,
+    ``entity_type`` and ``n`` (findings of that type in the text).
+
+    ``places`` is a pattern, None, or a :class:`PlaceTable`; with a table the
+    place counts come from a join on the text.
+    """
+    if isinstance(places, PlaceTable):
+        others = [t for t in P.POLICY_ORDER if t != "LOCATION"]
+        found = texts.select(*keep, T.detect_pii(F.col(text), None, others).alias("found"))
+        counted = found.select(*keep, F.inline(type_counts(F.col("found"))))
+        located = texts.join(place_counts_by_join(texts, text, places), text).select(
+            *keep, F.lit("LOCATION").alias("entity_type"), "n"
+        )
+        return counted.unionByName(located)
+    found = texts.select(*keep, T.detect_pii(F.col(text), places).alias("found"))
+    return found.select(*keep, F.inline(type_counts(F.col("found"))))
+
+
 def pii_exposure_by_author_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Posts per (pseudonymous author, entity type) whose text carries that type."""
     secret = resolve_secret(spark, secret)

@@ -202,3 +202,25 @@ def place_counts_by_join(texts: DataFrame, text: str, table: PlaceTable) -> Data
     distinct = texts.select(F.col(text).alias("__t")).filter(F.col("__t").isNotNull()).distinct()
     chosen = _place_hits(distinct, "__t", table, [])
     return chosen.select(F.col("__t").alias(text), F.size("kept").cast("bigint").alias("n"))
+
+
+def place_finding_arrays_by_join(df: DataFrame, text: str, table: PlaceTable, output: str) -> DataFrame:
+    """``df`` with ``output``: the LOCATION findings of ``text`` as an array of
+    ``(entity_type, start, end, value)``, empty when there are none."""
+    distinct = df.select(F.col(text).alias("__t")).filter(F.col("__t").isNotNull()).distinct()
+    chosen = _place_hits(distinct, "__t", table, [])
+    arrays = chosen.select(
+        "__t",
+        F.transform(
+            "kept",
+            lambda s: F.struct(
+                F.lit("LOCATION").alias("entity_type"),
+                s["start"].alias("start"),
+                s["end"].alias("end"),
+                F.substring(F.col("__t"), s["start"] + 1, s["end"] - s["start"]).alias("value"),
+            ),
+        ).alias(output),
+    )
+    elem = "array<struct<entity_type:string,start:int,end:int,value:string>>"
+    joined = df.join(arrays, df[text] == arrays["__t"], "left").drop("__t")
+    return joined.withColumn(output, F.coalesce(F.col(output), F.array().cast(elem)))

@@ -16,7 +16,12 @@ from postmask.functions.urls import clean_url
 from postmask.operators import detect, pseudonyms, redact, shaping
 from postmask.operators.nesting import Level, level_array
 from postmask.functions import patterns as P
-from postmask.operators.places import PlaceTable, gazetteer_places, place_counts_by_join
+from postmask.operators.places import (
+    PlaceTable,
+    gazetteer_places,
+    place_counts_by_join,
+    place_finding_arrays_by_join,
+)
 from postmask.plans.anonymize import anonymize_posts, resolve_secret, summary_columns, update_dictionary
 
 
@@ -127,6 +132,11 @@ def redact_by_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy rule: each detected value is replaced wherever it still occurs."""
     pattern = places(spark, tables_dir)
     tweets = table(spark, tables_dir, "tweets").select("id", "text")
+    if isinstance(pattern, PlaceTable):
+        others = [t for t in P.POLICY_ORDER if t != "LOCATION"]
+        with_places = place_finding_arrays_by_join(tweets, "text", pattern, "__places")
+        found = F.concat(T.detect_pii(F.col("text"), None, others), F.col("__places"))
+        return with_places.select("id", redact.redact_by_value(F.col("text"), found, None).alias("text"))
     found = T.detect_pii(F.col("text"), pattern)
     return tweets.select("id", redact.redact_by_value(F.col("text"), found, pattern).alias("text"))
 

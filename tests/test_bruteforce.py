@@ -182,6 +182,8 @@ def test_large_gazetteer_reports_match_pattern(spark, data_dir, monkeypatch):
     tables = _tables(data_dir)
     want_types = sorted(jobs_mod.findings_by_type_job(spark, tables).collect(), key=repr)
     want_authors = sorted(jobs_mod.pii_exposure_by_author_job(spark, tables, "k").collect(), key=repr)
+    want_legacy = sorted(jobs_mod.redact_by_value_job(spark, tables).collect(), key=repr)
     monkeypatch.setattr(jobs_mod, "gazetteer_places", lambda g: places_mod.gazetteer_places(g, max_names=0))
     assert sorted(jobs_mod.findings_by_type_job(spark, tables).collect(), key=repr) == want_types
     assert sorted(jobs_mod.pii_exposure_by_author_job(spark, tables, "k").collect(), key=repr) == want_authors
+    assert sorted(jobs_mod.redact_by_value_job(spark, tables).collect(), key=repr) == want_legacy

@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""Equivalent SQL (DuckDB dialect) for jobs whose result plain SQL can state.
 
-Each constant computes the same rows as the job named in ``ORACLES`` over
+Each constant computes the same rows as the job named in ``EQUIVALENT_SQL`` over
 views named after the tables.  Tests run both and compare them.  The
 pseudonym secret in these statements is ``k``.
 """
@@ -94,7 +94,7 @@ MENTIONS_REDACTED_SQL = r"""
 SELECT id, regexp_replace(text, '@[\p{L}\p{M}\p{Nd}_]+', '<MENTION>', 'g') AS text FROM tweets
 """
 
-ORACLES = {
+EQUIVALENT_SQL = {
     "clean_page_urls": CLEANED_PAGE_URLS_SQL,
     "clean_url": CLEANED_TWEET_LINKS_SQL,
     "pseudonymize_customer_names": CUSTOMER_PSEUDONYMS_SQL,

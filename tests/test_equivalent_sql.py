@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same tables."""
+"""Jobs compared with their equivalent SQL, run by DuckDB over the same tables."""
 
 import math
 import os
@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from postmask.plans import jobs
-from postmask.plans.oracles import ORACLES
+from postmask.plans.equivalent_sql import EQUIVALENT_SQL
 
 SECRET = "k"
 
@@ -50,5 +50,5 @@ def test_job_matches_sql(spark, data_dir, name, scale):
     for f in os.listdir(tables):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(tables, f)}')")
-    want = con.execute(ORACLES[name]).fetchall()
+    want = con.execute(EQUIVALENT_SQL[name]).fetchall()
     assert _rows([tuple(r) for r in got]) == _rows(want)

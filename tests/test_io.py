@@ -139,3 +139,31 @@ def test_second_run_reuses_pseudonyms_and_adds_no_rows(spark):
     a = sorted(spark.read.text(first.posts_path).collect())
     b = sorted(spark.read.text(second.posts_path).collect())
     assert a == b
+
+
+def test_stream_crash_mid_batch_is_replayed_once(spark, monkeypatch):
+    import pytest
+
+    root = tempfile.mkdtemp(prefix="crash-")
+    landing = os.path.join(root, "in")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    stored = spark.createDataFrame([(7, "Ann", "ann")], "pseudonym bigint, name string, screen_name string")
+    paths = stream.StreamPaths(f"{root}/ckpt", f"{root}/out", f"{root}/state")
+    _land(landing, "c0/1.ndjson", LINES[:3], 1_000_000)
+    _land(landing, "c0/2.ndjson", LINES[8:], 1_000_100)
+    real_write = stream._write_state
+    calls = {"n": 0}
+
+    def failing_write(state, root_dir, version):
+        calls["n"] += 1
+        if version == 2 and calls["n"] == 2:
+            raise RuntimeError("simulated executor loss after the posts were written")
+        real_write(state, root_dir, version)
+
+    monkeypatch.setattr(stream, "_write_state", failing_write)
+    with pytest.raises(Exception):
+        stream.start_anonymize_stream(spark, landing, paths, stored, schema, "k", None, files_per_batch=1)
+    stream.start_anonymize_stream(spark, landing, paths, stored, schema, "k", None, files_per_batch=1)
+    out = stream.anonymized_output(spark, paths, schema).collect()
+    keys = [(r.file_path, r.line_no) for r in out]
+    assert len(keys) == len(set(keys)) == 5

@@ -167,3 +167,22 @@ def test_stream_crash_mid_batch_is_replayed_once(spark, monkeypatch):
     out = stream.anonymized_output(spark, paths, schema).collect()
     keys = [(r.file_path, r.line_no) for r in out]
     assert len(keys) == len(set(keys)) == 5
+
+
+def test_inferred_read_turns_disagreeing_fields_into_text(spark):
+    # Made-up lines whose fields change type from line to line.
+    rows = [
+        ("f", 1, '{"id": 1, "text": "a", "user": {"name": "Ann"}}'),
+        ("f", 2, '{"id": "2", "text": 42, "user": {"name": 7}}'),
+        ("f", 3, '{"id": 3, "text": {"k": 1}, "user": null}'),
+        ("f", 4, "[1, 2]"),
+        ("f", 5, "{'id': 5}"),
+    ]
+    df = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
+    objects = ndjson.strict_objects(df)
+    out = ndjson.read_inferred(
+        objects, {"id": ("$.id", "bigint"), "text": ("$.text", "string"), "user_name": ("$.user.name", "string")}
+    )
+    got = sorted((r.line_no, r.id, r.text, r.user_name) for r in out.collect())
+    assert got == [(1, 1, "a", "Ann"), (2, 2, "42", "7"), (3, 3, '{"k":1}', None)]
+    assert "OBJECT" in ndjson.inferred_schema(objects)

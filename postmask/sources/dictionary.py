@@ -119,7 +119,12 @@ def write_single_object(entries: DataFrame, path: str) -> str:
 
 
 def read_single_object(spark: SparkSession, path: str, shape: str) -> DataFrame:
-    """Rows of a legacy file; ``shape`` is 'written' or 'lookup'."""
+    """Rows of a legacy file; ``shape`` is 'written' or 'lookup'.
+
+    The file is one JSON object, so each file is parsed whole by one task
+    before its entries are exploded into rows; import large dictionaries once
+    into the versioned store and read that afterwards.
+    """
     text = spark.read.text(path, wholetext=True)
     if shape == "written":
         m = F.from_json(F.col("value"), "map<string,array<string>>")

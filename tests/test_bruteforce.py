@@ -187,3 +187,26 @@ def test_large_gazetteer_reports_match_pattern(spark, data_dir, monkeypatch):
     assert sorted(jobs_mod.findings_by_type_job(spark, tables).collect(), key=repr) == want_types
     assert sorted(jobs_mod.pii_exposure_by_author_job(spark, tables, "k").collect(), key=repr) == want_authors
     assert sorted(jobs_mod.redact_by_value_job(spark, tables).collect(), key=repr) == want_legacy
+
+
+def _glob_bruteforce(path, pattern):
+    """Shell glob where wildcards never cross '/': compare segment by segment."""
+    import fnmatch
+
+    parts, pats = path.split("/"), pattern.split("/")
+    return len(parts) == len(pats) and all(fnmatch.fnmatchcase(a, b) for a, b in zip(parts, pats))
+
+
+def test_file_glob_matches_bruteforce(spark, data_dir):
+    from postmask.sources.ndjson import select_files
+
+    lines = spark.read.parquet(f"{_tables(data_dir)}/tweet_lines.parquet")
+    paths = {r.file_path for r in lines.select("file_path").distinct().collect()}
+    for pattern in [
+        "landing/collector-00/2026/09/0[1-7]/*.ndjson",
+        "landing/*/2026/09/1?/*.ndjson",
+        "landing/collector-0[!0]/*/*/*/batch-*.ndjson",
+        "landing/*.ndjson",
+    ]:
+        got = {r.file_path for r in select_files(lines, pattern).select("file_path").distinct().collect()}
+        assert got == {p for p in paths if _glob_bruteforce(p, pattern)}, pattern

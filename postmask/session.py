@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,17 +57,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's intermediate tables, under the checkpoint dir."""
-    base = ensure_checkpoint_dir(spark)
-    path = os.path.join(base, f"{name}-{os.getpid()}-{next(_COUNTER)}")
-    return path
-
-
-def _counter():
-    i = 0
-    while True:
-        i += 1
-        yield i
+    """The path of a new folder for one run's intermediate tables, under the checkpoint dir.
 
-
-_COUNTER = _counter()
+    The name is random, since process ids repeat on shared storage.
+    """
+    return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")

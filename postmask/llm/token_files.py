@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END_ID = 2
-_WHITE_RUN = re.compile(r"\s\s|^\s|\s$")
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Pieces remembered by a worker, and the longest of them.
-_CACHED = 600_000
+_CACHED = 1_200_000
 _LONGEST = 48
 _CLOSING = ".,;:!?"
 
@@ -41,9 +41,9 @@ class Encoder:
 
     The vocabulary joins nothing across the place before a space, and a line
     break between two other characters stands alone, so texts are cut there and
-    a piece has the same ids wherever it occurs.  Runs of white space are the
-    exception; texts that have them are cut only at single spaces.  Strings of
-    special tokens count as ordinary text.
+    a piece has the same ids wherever it occurs.  Texts with runs of white space or
+    white space of other kinds are cut only at single spaces.  Strings of special
+    tokens count as ordinary text.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -51,6 +51,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         # The same merges for single words, without the search for words.
         self.merges = Tokenizer(self.tokenizer.model)
+        self.line_break = self._plain(["\n"])[0]
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
@@ -68,33 +69,45 @@ class Encoder:
         ids = np.array(found.ids, "<u4").tobytes()
         return [ids[4 * a : 4 * b] for a, b in zip([0, *ends], ends, strict=False)]
 
-    def _fresh(self, pieces: list[str]) -> dict[str, bytes]:
-        """The ids of pieces met for the first time, from words and closing marks where they are that."""
-        parts = {}
+    def _fresh(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of pieces met for the first time; those with white space inside are left out."""
+        parts, words, new = {}, self.words, set()
         for piece in pieces:
             lead, body = ("\n", piece[1:]) if piece[:1] == "\n" else ("", " " + piece)
             word = body.rstrip(_CLOSING)
-            plain = word[not lead :].isalpha()
-            parts[piece] = (lead, word, body[len(word) :]) if plain else (lead + body,)
-        words = self.words
-        new = {x for p in parts.values() for x in p}.difference(words)
-        whole = [x for x in new if x.isalpha() or x[:1] == " " and x[1:].isalpha()]
+            if word[not lead :].isalpha():
+                parts[piece] = found = (lead, word, body[len(word) :])
+            elif len(body.split()) == 1 and not body[-1].isspace() and not body[not lead].isspace():
+                parts[piece] = found = (lead, body)
+            else:
+                continue
+            new.update(x for x in found if x not in words)
+        whole = [x for x in new if x.isalpha() or x[1:].isalpha() and x[0] == " "]
         other = list(new.difference(whole))
         ids = dict(zip(whole + other, self._merged(whole) + self._plain(other), strict=True))
-        out = {k: b"".join([ids[x] if x in ids else words[x] for x in p]) for k, p in parts.items()}
+        at = lambda x: ids[x] if x in ids else words[x]
+        out = {k: b"".join(map(at, p)) for k, p in parts.items()}
         if len(words) < _CACHED:
             words.update((k, v) for k, v in ids.items() if len(k) <= _LONGEST)
         return out
 
+    def _safe(self, text: str) -> bytes:
+        """The ids of a text with runs of white space or white space of other kinds."""
+        return b"".join(self._plain([" " * (i > 0) + p for i, p in enumerate(_SINGLE_SPACE.split(text))]))
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [re.split(r"(?<=\S) (?=\S)", t) if _WHITE_RUN.search(t) else t.replace("\n", " \n").split(" ")
-                 for t in texts]
-        firsts = self._plain([parts[0] for parts in split])
+        # A text's first word has no space before it, as after a line break.
+        split = [("\n" + t).replace("\n", " \n").split(" ")[1:] for t in texts]
         known = self.pieces
-        fresh = self._fresh(list(set().union(*(parts[1:] for parts in split)).difference(known)))
+        fresh = self._fresh(set().union(*split).difference(known))
         known.update(fresh)
-        out = [b"".join([first, *map(known.__getitem__, parts[1:])]) for first, parts in zip(firsts, split, strict=True)]
+        out = []
+        for text, pieces in zip(texts, split, strict=True):
+            try:
+                out.append(b"".join(map(known.__getitem__, pieces))[len(self.line_break) :])
+            except KeyError:
+                out.append(self._safe(text))
         full = len(known) > _CACHED
         for piece in fresh:
             if full or len(piece) > _LONGEST:

@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from postmask.llm.common import stored
+
 END_ID = 2
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Pieces remembered by a worker, and the longest of them.
-_CACHED = 1_200_000
+_CACHED = 600_000
 _LONGEST = 48
 _CLOSING = ".,;:!?"
 
@@ -178,7 +180,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     files' totals, so no task sees all documents.
     """
     rows = read_token_files(spark, path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "ids")
-    rows = rows.mapInArrow(_sums, "file string, doc_id long, n_tokens long, ids_crc32 long")
+    rows = stored(rows.mapInArrow(_sums, "file string, doc_id long, n_tokens long, ids_crc32 long"), "token-index")
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("lowest"))
     before = Window.orderBy("lowest", "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("files_before"))

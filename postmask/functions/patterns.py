@@ -39,7 +39,11 @@ LINK_PARTS_PATTERN = (
     r"(?:;([^/?#]*))?(?:\?([^#]*))?(?:#(.*))?$"
 )
 
-EMAIL_PATTERN = r"[\p{L}\p{Nd}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# A local part starts where the text before it ends one, so that a long run of
+# letters is tried once and not from each of its places; possessive repeats
+# keep long hosts off the regex engine's stack.
+_LOCAL = r"[\p{L}\p{Nd}._%+-]"
+EMAIL_PATTERN = r"(?:\G|(?<!" + _LOCAL + "))" + _LOCAL + r"++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 
 MENTION_PATTERN = r"@[\p{L}\p{M}\p{Nd}_]+"
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postmask.functions.text import Policy
 from postmask.operators.nesting import rewrite_levels
@@ -123,6 +124,7 @@ def update_dictionary(
 @dataclass
 class RunResult:
     posts_path: str
+    posts_schema: StructType
     dictionary_version: int
     dictionary_path: str
 
@@ -146,4 +148,4 @@ def run_anonymization(
     write_jsonl(anonymized, output)
     merged = update_dictionary(posts, secret, stored, order_key)
     version, path = store.write_next_version(spark, merged, dictionary_store)
-    return RunResult(output, version, path)
+    return RunResult(output, anonymized.schema, version, path)

@@ -104,7 +104,7 @@ def scan_ndjson_multi_job(
     """Per matching file: arrival time, lines, object lines and blank lines."""
     lines = ndjson.select_files(table(spark, tables_dir, "tweet_lines"), pattern)
     clean = ndjson.clean_line(F.col("line"))
-    doc = F.try_parse_json(clean)
+    doc = ndjson.whole_json(clean)
     is_obj = doc.isNotNull() & ndjson.is_object(doc)
     return lines.groupBy("file_path").agg(
         F.min("received_at").alias("received_at"),

@@ -22,7 +22,15 @@ from postmask.operators.places import (
     place_counts_by_join,
     place_finding_arrays_by_join,
 )
-from postmask.plans.anonymize import anonymize_posts, resolve_secret, summary_columns, update_dictionary
+from postmask.plans.anonymize import (
+    anonymize_posts,
+    resolve_secret,
+    run_anonymization,
+    summary_columns,
+    update_dictionary,
+)
+from postmask.session import work_dir
+from postmask.sources import dictionary as store
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -482,20 +490,35 @@ def build_pseudonym_map_job(spark: SparkSession, tables_dir: str, secret: str |
 
 def merge_pseudonym_map_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Stored dictionary plus this run's entries with new pseudonyms."""
-    return update_pseudonym_dictionary_job(spark, tables_dir, secret).drop("source")
+    return merged_dictionary(spark, tables_dir, secret).drop("source")
 
 
-def update_pseudonym_dictionary_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
-    """The merged dictionary with the source of each row."""
+def merged_dictionary(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """The stored dictionary with this run's entries, and the source of each row."""
     secret = resolve_secret(spark, secret)
     tweets = table(spark, tables_dir, "tweets")
     stored = table(spark, tables_dir, "pseudonym_dict")
     return update_dictionary(tweets, secret, stored)
 
 
+def update_pseudonym_dictionary_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Writes the merged dictionary as a new version and returns it with the source of each row.
+
+    Pseudonyms that stand for several names are written beside it, in ``ambiguous``.
+    """
+    folder = work_dir(spark, "dictionary")
+    merged_dictionary(spark, tables_dir, secret).write.parquet(f"{folder}/merged")
+    merged = spark.read.parquet(f"{folder}/merged")
+    versions = f"{folder}/versions"
+    store.write_version(table(spark, tables_dir, "pseudonym_dict"), versions, 1)
+    store.write_next_version(spark, merged, versions)
+    pseudonyms.pseudonym_collisions(merged).write.parquet(f"{folder}/ambiguous")
+    return merged
+
+
 def pseudonym_collisions_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Pseudonyms of the merged dictionary that stand for several names."""
-    return pseudonyms.pseudonym_collisions(update_pseudonym_dictionary_job(spark, tables_dir, secret))
+    return pseudonyms.pseudonym_collisions(merged_dictionary(spark, tables_dir, secret))
 
 
 def dictionary_name_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -551,20 +574,30 @@ def pseudonymous_mention_edges_job(spark: SparkSession, tables_dir: str, secret:
 # The whole pipeline.
 
 
-def anonymize_tweets_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
-    """Every post anonymized at every level, as a compact summary."""
+def _anonymization_run(spark: SparkSession, tables_dir: str, secret: str | None) -> tuple[DataFrame, DataFrame]:
+    """Run the pipeline into a new folder; the posts and the dictionary that it wrote."""
     secret = resolve_secret(spark, secret)
-    pattern = places(spark, tables_dir)
-    tweets = table(spark, tables_dir, "tweets")
-    stored = table(spark, tables_dir, "pseudonym_dict")
-    out = anonymize_posts(tweets, secret, pattern, stored)
-    return out.select(*summary_columns(out))
+    folder = work_dir(spark, "anonymized")
+    versions = f"{folder}/dictionary"
+    tweets, pattern = table(spark, tables_dir, "tweets"), places(spark, tables_dir)
+    store.write_version(table(spark, tables_dir, "pseudonym_dict"), versions, 1)
+    run = run_anonymization(spark, tweets, f"{folder}/posts", versions, secret, pattern)
+    return spark.read.schema(run.posts_schema).json(run.posts_path), spark.read.parquet(run.dictionary_path)
+
+
+def anonymize_tweets_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Writes every post anonymized at every level, and the dictionary's next version.
+
+    Returns a compact summary of the posts as they were written.
+    """
+    posts, _ = _anonymization_run(spark, tables_dir, secret)
+    return posts.select(*summary_columns(posts))
 
 
 def reidentify_authors_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
-    """Released authors mapped back to names through the protected dictionary."""
-    released = anonymize_tweets_job(spark, tables_dir, secret).filter(F.col("user_name").isNotNull())
-    dictionary = update_pseudonym_dictionary_job(spark, tables_dir, secret)
+    """Released authors mapped back to names through the dictionary that their run stored."""
+    posts, dictionary = _anonymization_run(spark, tables_dir, secret)
+    released = posts.select(*summary_columns(posts)).filter(F.col("user_name").isNotNull())
     best = dictionary.groupBy("pseudonym").agg(
         F.max_by(
             F.struct("name", "screen_name"),

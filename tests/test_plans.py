@@ -21,7 +21,8 @@ def test_flagship_without_dictionary_is_a_narrow_projection(spark, data_dir):
 
 def test_flagship_with_dictionary_shuffles_only_for_the_lookup(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
-    plan = _plan(jobs.anonymize_tweets_job(spark, tables, "k"))
+    tweets, stored = (jobs.table(spark, tables, name) for name in ("tweets", "pseudonym_dict"))
+    plan = _plan(anonymize_posts(tweets, "k", jobs.places(spark, tables), stored))
     assert "EvalPython" not in plan
     assert "Exchange" in plan
 

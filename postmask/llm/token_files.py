@@ -63,10 +63,10 @@ class Encoder:
 
     def _merged(self, words: list[str]) -> list[bytes]:
         """The ids of words (letters after at most one space), which are never cut further."""
-        letters = [w.encode().decode("latin-1").translate(_BYTE_LETTERS) for w in words]
-        found = self.merges.encode(letters, is_pretokenized=True, add_special_tokens=False) if words else None
-        if found is None:
+        if not words:
             return []
+        letters = "\n".join(words).encode().decode("latin-1").translate(_BYTE_LETTERS).split(_BYTE_LETTERS[10])
+        found = self.merges.encode(letters, is_pretokenized=True, add_special_tokens=False)
         ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words)), side="right").tolist()
         ids = np.array(found.ids, "<u4").tobytes()
         return [ids[4 * a : 4 * b] for a, b in zip([0, *ends], ends, strict=False)]

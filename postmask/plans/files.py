@@ -10,7 +10,7 @@ and lets several outputs share it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,17 +26,18 @@ LINE_KEY = ("file_path", "line_no")
 
 
 def classify_to_table(
-    spark: SparkSession, lines: DataFrame, path: str, schema: StructType | None = None
+    spark: SparkSession, lines: DataFrame, path: str, schema: StructType | None = None, parts: tuple[str, ...] = ()
 ) -> DataFrame:
     """Classify lines and persist them as a Parquet table at ``path``.
 
     With ``schema`` each post is also parsed once, into a ``post`` column,
-    so later steps read the struct instead of parsing the JSON again.
+    so later steps read the struct instead of parsing the JSON again.  The
+    table is partitioned by the columns ``parts``.
     """
     classified = ndjson.classify_lines(lines).drop("doc")
     if schema is not None:
         classified = classified.withColumn("post", ndjson.post_struct(schema))
-    classified.write.mode("overwrite").parquet(path)
+    classified.write.mode("overwrite").partitionBy(*parts).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -199,6 +200,11 @@ def anonymize_tweet_files_job(spark: SparkSession, tables_dir: str, secret: str
     return written.select(*LINE_KEY, *summary_columns(written))
 
 
+def utc_day(at: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
+
+
 def replay_runs_dictionary_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Replay landed files as daily runs, each merging into the previous
     run's dictionary version; report growth per run.
@@ -211,12 +217,11 @@ def replay_runs_dictionary_job(spark: SparkSession, tables_dir: str, secret: str
     root = work_dir(spark, "replay")
     dict_store = f"{root}/dictionary"
     seed_store(spark, table(spark, tables_dir, "pseudonym_dict"), dict_store)
-    lines = table(spark, tables_dir, "tweet_lines").withColumn("run_day", F.to_date("received_at"))
-    classified = classify_to_table(spark, lines, f"{root}/classified", schema)
+    lines = table(spark, tables_dir, "tweet_lines").withColumn("run_day", utc_day(F.col("received_at")))
+    classified = classify_to_table(spark, lines, f"{root}/classified", schema, ("run_day",))
     per_day = (
-        classified.filter(F.col("kind").isin(*ndjson.KIND_POST))
-        .groupBy("run_day")
-        .agg(F.count(F.lit(1)).alias("posts"))
+        classified.groupBy("run_day")
+        .agg(F.count_if(F.col("kind").isin(*ndjson.KIND_POST)).alias("posts"))
         .orderBy("run_day")
         .collect()
     )

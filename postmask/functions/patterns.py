@@ -47,11 +47,14 @@ EMAIL_PATTERN = r"(?:\G|(?<!" + _LOCAL + "))" + _LOCAL + r"++@[A-Za-z0-9-]++(?:\
 
 MENTION_PATTERN = r"@[\p{L}\p{M}\p{Nd}_]+"
 
-CREDIT_CARD_PATTERN = (
-    NO_WORD_BEFORE
-    + r"(?:[0-9]{13,16}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
-    + NO_WORD_AFTER
-)
+_CARD = r"(?:[0-9]{13,16}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
+CREDIT_CARD_PATTERN = NO_WORD_BEFORE + _CARD + NO_WORD_AFTER
+# Where a card number may start, and what it would be.
+CREDIT_CARD_START = NO_WORD_BEFORE + "(?=(" + _CARD + ")" + NO_WORD_AFTER + ")"
+# A run of digit groups of the lengths that card numbers have.  Card numbers
+# that overlap lie in the same run.
+_GROUP = r"(?:[0-9]{4,6}|[0-9]{13,16})" + NO_WORD_AFTER
+DIGIT_GROUPS_PATTERN = NO_WORD_BEFORE + _GROUP + "(?:[ -]" + _GROUP + ")*+"
 
 # English month names and their three-letter abbreviations, longest first so
 # that the longer word wins at a position.

@@ -69,7 +69,11 @@ def replace_matches(text: Column, pattern: str, fn: ColumnFn) -> Column:
     each match transformed.  ``fn`` may return the match unchanged to keep
     it.  The pattern must not match the empty string.
     """
-    pieces = _pieces(text, pattern)
+    return _rebuild(text, _pieces(text, pattern), fn)
+
+
+def _rebuild(text: Column, pieces: Column, fn: ColumnFn) -> Column:
+    """The text put together from its pieces, each match replaced by ``fn(match)``."""
     rebuilt = F.array_join(
         F.transform(
             pieces,
@@ -84,6 +88,7 @@ def replace_matches(text: Column, pattern: str, fn: ColumnFn) -> Column:
 
 
 SPAN_TYPE = "array<struct<start:int,end:int,value:string>>"
+PIECE_TYPE = "array<struct<match:string,gap:string>>"
 
 
 def find_spans(text: Column, pattern: str) -> Column:
@@ -94,6 +99,10 @@ def find_spans(text: Column, pattern: str) -> Column:
     points while ``regexp_instr`` would count UTF-16 units and only find the
     first match.  A null text gives an empty array.
     """
+    return _spans(_pieces(text, pattern))
+
+
+def _spans(pieces: Column) -> Column:
     init = F.struct(F.lit(0).alias("pos"), F.array().cast(SPAN_TYPE).alias("spans"))
 
     def step(acc: Column, p: Column) -> Column:
@@ -103,7 +112,7 @@ def find_spans(text: Column, pattern: str) -> Column:
         spans = F.when(p["match"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(span)))
         return F.struct((end + F.length(p["gap"])).alias("pos"), spans.alias("spans"))
 
-    spans = F.aggregate(_pieces(text, pattern), init, step)["spans"]
+    spans = F.aggregate(pieces, init, step)["spans"]
     return F.coalesce(spans, F.array().cast(SPAN_TYPE))
 
 
@@ -122,6 +131,50 @@ def luhn_valid(value: Column) -> Column:
     return (total["i"] > 0) & (total["sum"] % 10 == 0)
 
 
+def _cards_in(groups: Column) -> Column:
+    """The pieces of a run of digit groups, cut at its card numbers.
+
+    Every place where a number may start is tried from left to right.  One that
+    passes the Luhn check takes its characters; one that fails takes none, so it
+    never hides a number that starts inside it.
+    """
+    marked = F.regexp_replace(groups, F.lit(P.CREDIT_CARD_START), F.lit(OPEN_MARK + "$1" + CLOSE_MARK))
+    starts = F.transform(
+        F.split(marked, OPEN_MARK, -1),
+        lambda p, k: F.struct(
+            F.when(k > 0, F.substring_index(p, CLOSE_MARK, 1)).alias("number"),
+            F.substring_index(p, CLOSE_MARK, -1).alias("text"),
+        ),
+    )
+    checked = F.transform(
+        starts, lambda s: F.struct(s["number"], s["text"], F.coalesce(luhn_valid(s["number"]), F.lit(False)).alias("valid"))
+    )
+    init = F.struct(F.lit(0).alias("taken"), F.array().cast(PIECE_TYPE).alias("pieces"))
+
+    def step(acc: Column, s: Column) -> Column:
+        card = s["valid"] & (acc["taken"] == 0)
+        taken = F.when(card, F.length(s["number"])).otherwise(acc["taken"])
+        piece = F.struct(
+            F.when(card, s["number"]).alias("match"), F.substring(s["text"], taken + 1, F.length(s["text"])).alias("gap")
+        )
+        return F.struct(
+            F.greatest(taken - F.length(s["text"]), F.lit(0)).alias("taken"),
+            F.concat(acc["pieces"], F.array(piece)).alias("pieces"),
+        )
+
+    return F.aggregate(checked, init, step)["pieces"]
+
+
+def _card_pieces(text: Column) -> Column:
+    """The pieces of a text, cut at its valid card numbers."""
+
+    def cut(p: Column) -> Column:
+        gap = F.array(F.struct(F.lit(None).cast("string").alias("match"), p["gap"].alias("gap")))
+        return F.when(p["match"].isNull(), gap).otherwise(F.concat(_cards_in(p["match"]), gap))
+
+    return F.flatten(F.transform(_pieces(text, P.DIGIT_GROUPS_PATTERN), cut))
+
+
 # ---------------------------------------------------------------------------
 # The seven default rules, one function each.
 
@@ -142,13 +195,8 @@ def redact_mention(text: Column) -> Column:
 def redact_credit_card(text: Column, replacement: ColumnFn | None = None) -> Column:
     """Replace card numbers that pass the Luhn check; other digit runs stay."""
     repl = replacement or (lambda m: F.lit(P.PLACEHOLDERS["CREDIT_CARD"]))
-    # Only texts with a long enough digit run can hold a card number; the
-    # guard skips the split-and-rebuild for all other texts.
-    has_digits = text.rlike("[0-9]{4}")
-    rebuilt = replace_matches(
-        text, P.CREDIT_CARD_PATTERN, lambda m: F.when(luhn_valid(m), repl(m)).otherwise(m)
-    )
-    return F.when(has_digits, rebuilt).otherwise(text)
+    # Most texts hold nothing of that shape and needn't be cut up.
+    return F.when(text.rlike(P.CREDIT_CARD_PATTERN), _rebuild(text, _card_pieces(text), repl)).otherwise(text)
 
 
 def redact_date_time(text: Column) -> Column:
@@ -271,9 +319,10 @@ def rule_findings(text: Column, entity_type: str, place_pattern: str | None) ->
     out_type = "array<struct<entity_type:string,start:int,end:int,value:string>>"
     if not pattern:
         return F.array().cast(out_type)
-    spans = find_spans(text, pattern)
     if entity_type == "CREDIT_CARD":
-        spans = F.filter(spans, lambda s: luhn_valid(s["value"]))
+        spans = F.when(text.rlike(pattern), _spans(_card_pieces(text))).otherwise(F.array().cast(SPAN_TYPE))
+    else:
+        spans = find_spans(text, pattern)
     return F.transform(
         spans,
         lambda s: F.struct(

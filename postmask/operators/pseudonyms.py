@@ -31,6 +31,8 @@ IDENTITY_TYPE = (
 _MAP = "__postmask_names"
 _KEY = "__postmask_names_key"
 _NAMES = "__postmask_name_list"
+# Over how many keys the rows with one set of names are spread.
+KEY_PARTS = 64
 
 
 def _identity_struct(lv: Level, role: str, role_rank: int, position: Column, src: Column) -> Column:
@@ -118,17 +120,13 @@ def stored_lookup(dictionary: DataFrame) -> DataFrame:
 
 
 def name_pseudonyms(names: DataFrame, secret: str, dictionary: DataFrame | None) -> DataFrame:
-    """``names`` (column ``name``, distinct) with ``pseudonym`` and ``stored``."""
+    """``names`` (column ``name``, distinct) with ``pseudonym`` and ``stored`` added."""
     hashed = pseudonym_hash(F.col("name"), secret)
     if dictionary is None:
-        return names.select("name", hashed.alias("pseudonym"), F.lit(False).alias("stored"))
-    stored = stored_lookup(dictionary).withColumnRenamed("pseudonym", "stored_pseudonym")
-    joined = names.join(stored, "name", "left")
-    return joined.select(
-        "name",
-        F.coalesce(F.col("stored_pseudonym"), hashed).alias("pseudonym"),
-        F.col("stored_pseudonym").isNotNull().alias("stored"),
-    )
+        return names.withColumns({"pseudonym": hashed, "stored": F.lit(False)})
+    joined = names.join(stored_lookup(dictionary), "name", "left")
+    return joined.withColumns({
+        "pseudonym": F.coalesce("pseudonym", hashed), "stored": F.col("pseudonym").isNotNull()})
 
 
 def distinct_names(df: DataFrame) -> DataFrame:
@@ -139,20 +137,31 @@ def distinct_names(df: DataFrame) -> DataFrame:
     )
 
 
-def attach_name_map(df: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add a per-row map from stored names to their pseudonyms.
+def reissued_names(dictionary: DataFrame, secret: str) -> DataFrame:
+    """Stored names whose pseudonym isn't their keyed hash with this secret.
+
+    All other entries say what hashing the name gives anyway, so a lookup needs
+    only these.
+    """
+    return stored_lookup(dictionary).where(F.col("pseudonym") != pseudonym_hash(F.col("name"), secret))
+
+
+def attach_name_map(df: DataFrame, dictionary: DataFrame, secret: str) -> DataFrame:
+    """Add a per-row map from names to stored pseudonyms that differ from the hash.
 
     Rows with the same set of names share a key and a map; a key collision
     only enlarges a map with correct entries, so it cannot give a wrong
-    pseudonym.
+    pseudonym.  The key also holds one of ``KEY_PARTS`` numbers that follows from the row,
+    so that the posts of one prolific author, or those without names, spread over
+    several tasks.
     """
+    part = F.pmod(F.xxhash64(*[c for c in ("id", "text") if c in df.columns]), F.lit(KEY_PARTS))
     keyed = df.withColumn(_NAMES, names_array(df.schema)).withColumn(
-        _KEY, F.xxhash64(F.array_sort(F.col(_NAMES)))
+        _KEY, F.xxhash64(F.array_sort(F.col(_NAMES)), part)
     )
     pairs = keyed.select(_KEY, F.explode(_NAMES).alias("name")).distinct()
-    stored = stored_lookup(dictionary)
     maps = (
-        pairs.join(stored, "name", "inner")
+        pairs.join(reissued_names(dictionary, secret), "name", "inner")
         .groupBy(_KEY)
         .agg(F.map_from_entries(F.collect_list(F.struct("name", "pseudonym"))).alias(_MAP))
     )
@@ -203,9 +212,9 @@ def name_edit(secret: str, with_map: bool, authors: bool = True, mentions: bool
     return edit
 
 
-def with_name_map(df: DataFrame, dictionary: DataFrame | None) -> DataFrame:
+def with_name_map(df: DataFrame, dictionary: DataFrame | None, secret: str) -> DataFrame:
     """``df`` with the per-row stored-name map attached when a dictionary is given."""
-    return df if dictionary is None else attach_name_map(df, dictionary)
+    return df if dictionary is None else attach_name_map(df, dictionary, secret)
 
 
 def drop_name_map(df: DataFrame) -> DataFrame:
@@ -225,7 +234,7 @@ def pseudonymize(
     ``user.name``; each element of both mention lists likewise, keeping order
     and other fields.  A null name gives null for both fields.
     """
-    src = with_name_map(df, dictionary)
+    src = with_name_map(df, dictionary, secret)
     out = rewrite_levels(src, name_edit(secret, dictionary is not None, authors, mentions))
     return drop_name_map(out)
 
@@ -234,17 +243,6 @@ def pseudonymize(
 # The dictionary.
 
 
-def pseudonymized_identities(
-    df: DataFrame, secret: str, dictionary: DataFrame | None, key: str = "id"
-) -> DataFrame:
-    """Identities with a non-null name and their pseudonym."""
-    ids = extract_identities(df, key).filter(F.col("name").isNotNull())
-    if dictionary is None:
-        return ids.withColumn("pseudonym", pseudonym_hash(F.col("name"), secret))
-    lookup = name_pseudonyms(distinct_names(df), secret, dictionary).select("name", "pseudonym")
-    return ids.join(lookup, "name", "left")
-
-
 def build_pseudonym_map(
     df: DataFrame,
     secret: str,
@@ -258,11 +256,12 @@ def build_pseudonym_map(
     within the post (level, author before mentions before extended mentions,
     list position), then the greatest handle with nulls least.  ``max_by`` is
     computed partially on each task before the shuffle, so a name that
-    appears in a third of all rows costs one partial row per task.
+    appears in a third of all rows costs one partial row per task, and the stored
+    dictionary is joined to one row per name.
     """
     cols = tuple(order_cols) if order_cols else (order_key,)
     ordering = F.struct(*[F.struct(F.col(c).isNotNull(), F.col(c)) for c in cols])
-    ids = pseudonymized_identities(df.withColumn("__postmask_order", ordering), secret, dictionary, "__postmask_order")
+    ids = extract_identities(df.withColumn("__postmask_order", ordering), "__postmask_order")
     order = F.struct(
         F.col("__postmask_order"),
         F.col("level_rank"),
@@ -271,9 +270,10 @@ def build_pseudonym_map(
         F.col("screen_name").isNotNull(),
         F.coalesce(F.col("screen_name"), F.lit("")),
     )
-    return ids.groupBy("pseudonym", "name").agg(
+    latest = ids.filter(F.col("name").isNotNull()).groupBy("name").agg(
         F.max_by(F.col("screen_name"), order).alias("screen_name")
     )
+    return name_pseudonyms(latest, secret, dictionary).select("pseudonym", "name", "screen_name")
 
 
 def merge_pseudonym_map(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def anonymize_posts(
     pass over the levels writes names and texts back, so each nested post
     struct is rebuilt once.
     """
-    named = with_name_map(posts, dictionary)
+    named = with_name_map(posts, dictionary, secret)
     bound, temps = bind_texts(named, place_pattern, text_fields, policy, expand_first=True)
     names = name_edit(secret, dictionary is not None)
     texts = text_edit(temps, text_fields)

@@ -56,18 +56,46 @@ def _luhn(s):
     return bool(digits) and total % 10 == 0
 
 
+def _without_cards(text):
+    """Each start in turn: a number that passes is replaced, one that fails hides nothing."""
+    rx, out, i = _py(P.CREDIT_CARD_PATTERN), [], 0
+    while i < len(text):
+        m = rx.match(text, i)
+        if m and _luhn(m.group()):
+            out.append("<CREDIT_CARD>")
+            i = m.end()
+        else:
+            out.append(text[i])
+            i += 1
+    return "".join(out)
+
+
 def test_card_rule_matches_python(spark, data_dir):
-    rx = _py(P.CREDIT_CARD_PATTERN)
     base = spark.read.parquet(f"{_tables(data_dir)}/tweets.parquet").select("id", "text").collect()
     got = jobs.redact_credit_card_job(spark, _tables(data_dir)).collect()
-    want = sorted(
-        ((r.id, None if r.text is None else rx.sub(lambda m: "<CREDIT_CARD>" if _luhn(m.group()) else m.group(), r.text))
-         for r in base),
-        key=repr,
-    )
+    want = sorted(((r.id, None if r.text is None else _without_cards(r.text)) for r in base), key=repr)
     assert sorted(((r.id, r.text) for r in got), key=repr) == want
 
 
+def test_card_rule_among_other_digit_groups(spark):
+    """Random runs of digit groups, made up for the test, some of them card numbers."""
+    import random
+
+    from postmask.functions import text as T
+
+    rng = random.Random(7)
+    groups = ["4111", "1111", "1111", "1111", "2026", "3782", "822463", "10005", "4111111111111111", "12", "1234567"]
+    texts = ["".join(rng.choice(groups) + rng.choice([" ", "-", " ", "  ", "x", ", "]) for _ in range(12)) for _ in range(300)]
+    texts += ["in 2026 4111 1111 1111 1111", "1234 " * 5000 + "4111 1111 1111 1111", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", T.redact_credit_card(F.col("t")).alias("out"), T.rule_findings(F.col("t"), "CREDIT_CARD", None).alias("found")).collect()
+    assert any(r.found for r in rows)
+    for r in rows:
+        assert r.out == (None if r.t is None else _without_cards(r.t))
+        assert all(r.t[s.start:s.end] == s.value for s in r.found or [])
+        assert len(r.found or []) == (r.out or "").count("<CREDIT_CARD>")
+
+
 def _places_bruteforce(text, names):
     """Leftmost, then longest, case-insensitive whole-word place matches."""
     folded = text.lower()

@@ -65,18 +65,12 @@ def test_policy_is_idempotent_and_removes_addresses(spark, texts):
     rows = once.select("o", T.redact_text(F.col("o"), PLACES).alias("twice")).collect()
     assert len(rows) == len(texts)
     for r, t in zip(rows, texts):
-        # Two exceptions to the fixed point: a cleaned "www." address still
-        # holds "www." after a space, which the web-address rule matches
-        # again; and a card candidate can straddle a digit group just before
-        # a card (a phone number's or a year's last four digits), fail the
-        # Luhn check and hide the real card until that group has become part
-        # of a placeholder.
-        straddles = re.search(r"[0-9]{4}[ -]4111", t) is not None
-        if "www." not in t and not straddles:
+        # One exception to the fixed point: a cleaned "www." address still holds
+        # "www." after a space, which the web-address rule matches again.
+        if "www." not in t:
             assert r.o == r.twice
         assert "ada@example.com" not in r.o and "@alice" not in r.o
-        if not straddles:
-            assert "4111 1111" not in r.o
+        assert "4111 1111" not in r.o
 
 
 @_SETTINGS

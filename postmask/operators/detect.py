@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import warnings
 from collections.abc import Callable, Iterable, Iterator
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import (
 
 from postmask.functions import patterns as P
 from postmask.functions.text import detect_pii, find_spans
-from postmask.operators.places import PlaceTable, place_findings_by_join
+from postmask.operators.places import PlaceTable, with_place_findings
 
 FINDING_TYPE = "array<struct<entity_type:string,start:int,end:int,value:string>>"
 # Entity types the default policy handles; findings of other types are left
@@ -27,21 +28,23 @@ FINDING_TYPE = "array<struct<entity_type:string,start:int,end:int,value:string>>
 POLICY_TYPES = frozenset(P.POLICY_ORDER)
 
 
-def top_level_findings(df: DataFrame, places, key: str = "id", text: str = "text") -> DataFrame:
-    """One row per finding of the seven rules on the top-level ``text``.
+def with_findings(df: DataFrame, places, text: str = "text", output: str = "found") -> DataFrame:
+    """``df`` with ``output``: the findings of the seven rules on ``text``, in rule order.
 
-    ``places`` is a pattern, None, or a :class:`PlaceTable`; with a table the
-    place findings come from a join and the other rules from patterns.
+    ``places`` is a pattern, None, or a :class:`PlaceTable`, whose places come
+    from a join.
     """
-    if isinstance(places, PlaceTable):
-        others = [t for t in P.POLICY_ORDER if t != "LOCATION"]
-        found = detect_pii(F.col(text), None, others)
-        by_pattern = df.select(F.col(key), F.inline(found)).select(key, "entity_type", "start", "end", "value")
-        return by_pattern.unionByName(place_findings_by_join(df, key, text, places))
-    found = detect_pii(F.col(text), places)
-    return df.select(F.col(key), F.inline(found)).select(
-        key, "entity_type", "start", "end", "value"
-    )
+    if not isinstance(places, PlaceTable):
+        return df.withColumn(output, detect_pii(F.col(text), places))
+    others = detect_pii(F.col(text), None, [t for t in P.POLICY_ORDER if t != "LOCATION"])
+    located = with_place_findings(df, text, places, "__postmask_located")
+    return located.withColumn(output, F.concat(others, F.col("__postmask_located"))).drop("__postmask_located")
+
+
+def top_level_findings(df: DataFrame, places, key: str = "id", text: str = "text") -> DataFrame:
+    """One row per finding of the seven rules on the top-level ``text``."""
+    found = with_findings(df.select(key, text), places, text)
+    return found.select(key, F.inline("found")).select(key, "entity_type", "start", "end", "value")
 
 
 def filter_findings(findings: DataFrame, types: Iterable[str] = POLICY_TYPES) -> DataFrame:
@@ -52,8 +55,6 @@ def filter_findings(findings: DataFrame, types: Iterable[str] = POLICY_TYPES) ->
 # ---------------------------------------------------------------------------
 # Extra pattern recognizers from a table.
 
-EMPTY_PROBES = ("", "a", "A", "0", "_", " ", "@", "a b", "x.y")
-
 # Word boundaries over ASCII word characters.  Java 17 evaluates \b against
 # Unicode letters and digits; recognizer patterns mean the ASCII boundary.
 ASCII_BOUNDARY = r"(?:(?<=[A-Za-z0-9_])(?![A-Za-z0-9_])|(?<![A-Za-z0-9_])(?=[A-Za-z0-9_]))"
@@ -85,56 +86,62 @@ def ascii_boundaries(pattern: str) -> str:
     return "".join(out)
 
 
-def recognizer_check(recognizers: DataFrame) -> DataFrame:
-    """Each recognizer with ``usable`` and the reason it is refused.
+_LOOK = re.compile(r"\(\?<?[=!]")
 
-    A recognizer is refused when it is disabled or when its pattern can match
-    the empty string, probed on a few short strings on the executors.
+
+def without_conditions(pattern: str) -> str:
+    """``pattern`` with everything that only looks around it made empty.
+
+    What is left matches the empty string exactly if the pattern can do so
+    somewhere in some text.
     """
-    flags = F.when(F.col("ignore_case"), F.lit("(?i)")).otherwise(F.lit(""))
-    pattern = F.concat(flags, F.col("regex"))
-    empty_hits = [
-        F.array_contains(F.regexp_extract_all(F.lit(p), pattern, F.lit(0)), "") for p in EMPTY_PROBES
-    ]
-    matches_empty = empty_hits[0]
-    for h in empty_hits[1:]:
-        matches_empty = matches_empty | h
-    return recognizers.select(
-        "entity_type",
-        "pattern_name",
-        pattern.alias("pattern"),
-        F.col("score").cast("double").alias("score"),
-        F.col("enabled"),
-        matches_empty.alias("matches_empty"),
-    ).withColumn(
-        "refused",
-        F.when(~F.col("enabled"), F.lit("disabled"))
-        .when(F.col("matches_empty"), F.lit("matches the empty string")),
-    )
-
-
-def load_recognizers(recognizers: DataFrame, max_recognizers: int = 500) -> list[dict]:
-    """Usable recognizers as configuration; refused ones are reported.
-
-    Recognizers are configuration compiled into the query plan, so their
-    number is checked against ``max_recognizers`` before they are fetched.
+    out, closing, i, in_class = [], [], 0, False
+    while i < len(pattern):
+        c = pattern[i]
+        look = None if in_class else _LOOK.match(pattern, i)
+        if c == "\\":
+            anchor = not in_class and pattern[i + 1 : i + 2] in tuple("AbBGzZ")
+            out.append("(?:)" if anchor else pattern[i : i + 2])
+            i += 2
+            continue
+        if look:
+            # A group repeated no times keeps the numbers of the groups in it.
+            out.append("(?:(?:")
+            closing.append("){0})")
+            i = look.end()
+            continue
+        if in_class:
+            in_class = c != "]"
+        elif c == "[":
+            in_class = True
+        elif c in "^$":
+            c = "(?:)"
+        elif c == "(":
+            closing.append(")")
+        elif c == ")" and closing:
+            c = closing.pop()
+        out.append(c)
+        i += 1
+    return "".join(out)
+
+
+def load_recognizers(recognizers: DataFrame) -> list[dict]:
+    """The enabled recognizers, by pattern name; those that can match the empty string are refused.
+
+    They are configuration, which becomes part of the query plan.
     """
-    checked = recognizer_check(recognizers).dropDuplicates(["pattern_name"])
-    rows = checked.limit(max_recognizers + 1).collect()
-    if len(rows) > max_recognizers:
-        raise ValueError(f"more than {max_recognizers} recognizers; split the table")
-    usable = []
-    for r in sorted(rows, key=lambda r: r["pattern_name"]):
-        r = r.asDict()
-        r["pattern"] = ascii_boundaries(r["pattern"])
-        if r["refused"] == "matches the empty string":
-            warnings.warn(
-                f"recognizer {r['pattern_name']!r} refused: its pattern can match the empty string",
-                stacklevel=2,
-            )
-        elif r["refused"] is None:
-            usable.append(r)
-    return usable
+    rows = [r.asDict() for r in recognizers.where("enabled").dropDuplicates(["pattern_name"]).collect()]
+    for r in rows:
+        r["pattern"] = ("(?i)" if r["ignore_case"] else "") + ascii_boundaries(r["regex"])
+        r["bare"] = without_conditions(r["pattern"])
+    if not rows:
+        return []
+    bare = recognizers.sparkSession.createDataFrame([(r["pattern_name"], r["bare"]) for r in rows], "name string, bare string")
+    empty = F.regexp_like(F.lit(""), F.concat(F.lit("^(?:"), F.col("bare"), F.lit(")$")))
+    refused = {r["name"] for r in bare.where(empty).collect()}
+    for name in sorted(refused):
+        warnings.warn(f"recognizer {name!r} refused: its pattern can match the empty string", stacklevel=2)
+    return sorted((r for r in rows if r["pattern_name"] not in refused), key=lambda r: r["pattern_name"])
 
 
 def _finding_builder(r: dict):

@@ -1,13 +1,20 @@
-"""The gazetteer as a place-name pattern, with a checked size."""
+"""Finding the place names of a gazetteer in texts.
+
+A gazetteer of up to ``MAX_PLACE_NAMES`` names becomes one pattern.  A larger one
+stays a table that the texts' spans are joined to.  Both find the same places.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmask.functions.patterns import WHITE
 from postmask.functions.places import fold_name, place_pattern
+from postmask.functions.text import find_spans
 
 # Upper bound on distinct place names compiled into one pattern.  The
 # pattern is part of the query plan and is compiled once per task, so its
@@ -28,33 +35,9 @@ def clean_place_names(gazetteer: DataFrame, column: str = "name") -> DataFrame:
     )
 
 
-def gazetteer_pattern(gazetteer: DataFrame | None, column: str = "name", max_names: int = MAX_PLACE_NAMES) -> str | None:
-    """The place pattern of a gazetteer table, or None when it has no names.
-
-    The names are fetched only after their count is checked against
-    ``max_names``; beyond it this raises (finding spans needs one pattern),
-    while redaction can use :func:`gazetteer_places` instead.
-    """
-    if gazetteer is None:
-        return None
-    names = clean_place_names(gazetteer, column)
-    rows = names.limit(max_names + 1).collect()
-    if len(rows) > max_names:
-        raise ValueError(
-            f"gazetteer has more than {max_names} distinct names; split it by country or kind "
-            "and redact with one pattern per part"
-        )
-    keys = {}
-    for r in rows:
-        keys.setdefault(fold_name(r["name"]), r["name"])
-    return place_pattern(keys.values())
-
-
-# ---------------------------------------------------------------------------
-# Gazetteers too large for one pattern: token n-grams joined to the names.
-
-_WORD_RUN = r"[\p{L}\p{Nd}_]+"
-_TK = "__postmask_texts"
+# A name is a sequence of these: a run of word characters, or one other sign.
+_TOKEN = r"[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_" + WHITE + "]"
+_KEY, _TOKENS, _HITS = "__postmask_text_key", "__postmask_tokens", "__postmask_places"
 
 
 @dataclass
@@ -66,20 +49,9 @@ class PlaceTable:
 
 
 def place_table(names: DataFrame) -> PlaceTable:
-    """Names (column ``name``, trimmed, distinct) as a join table.
-
-    Every name must start and end with a letter, digit or underscore, so that
-    a match starts at the start of a word run and ends at the end of one.
-    """
-    keyed = names.select(
-        F.lower("name").alias("key"),
-        F.size(F.regexp_extract_all("name", F.lit(_WORD_RUN), F.lit(0))).alias("n_tokens"),
-        F.col("name").rlike(r"^[\p{L}\p{Nd}_].*[\p{L}\p{Nd}_]$|^[\p{L}\p{Nd}_]$").alias("ok"),
-    )
-    stats = keyed.agg(F.max("n_tokens").alias("k"), F.count_if(~F.col("ok")).alias("bad")).first()
-    if stats["bad"]:
-        raise ValueError(f"{stats['bad']} place names start or end with punctuation")
-    return PlaceTable(keyed.select("key").distinct(), int(stats["k"] or 1))
+    """Names (column ``name``, trimmed, distinct) as a table to join to."""
+    longest = names.agg(F.max(F.size(F.regexp_extract_all("name", F.lit(_TOKEN), F.lit(0))))).first()[0]
+    return PlaceTable(names.select(F.lower("name").alias("name")).distinct(), int(longest or 1))
 
 
 def gazetteer_places(gazetteer: DataFrame | None, column: str = "name", max_names: int = MAX_PLACE_NAMES):
@@ -96,18 +68,37 @@ def gazetteer_places(gazetteer: DataFrame | None, column: str = "name", max_name
     return place_table(names)
 
 
-def _candidates(tokens: Column, k: int) -> Column:
-    """Spans from the start of word run i to the end of run j, j - i < k."""
-    n = F.size(tokens)
+def _candidates(text: Column, tokens: Column, k: int) -> Column:
+    """All spans of up to ``k`` tokens that touch no further word character, with their text."""
 
-    def from_token(tok: Column, i: Column) -> Column:
-        last = F.least(i + F.lit(k - 1), n - 1)
-        return F.transform(
-            F.sequence(i, last),
-            lambda j: F.struct(tok["start"].alias("start"), F.get(tokens, j)["end"].alias("end")),
-        )
+    def ends_of(first: Column, i: Column) -> Column:
+        ends = F.filter(F.slice(tokens, i + 1, F.lit(k)), lambda t: t["ends"])
+        spans = F.transform(ends, lambda t: F.struct(
+            first["start"].alias("start"), t["end"].alias("end"),
+            F.lower(F.substring(text, first["start"] + 1, t["end"] - first["start"])).alias("name")))
+        return F.when(first["starts"], spans).otherwise(F.array())
 
-    return F.flatten(F.transform(tokens, from_token))
+    return F.flatten(F.transform(tokens, ends_of))
+
+
+def _bounded(tokens: Column) -> Column:
+    """The tokens with whether a name may start or end at each."""
+
+    def touches(a: Column, b: Column) -> Column:
+        # Runs are as long as can be, so only a sign can touch a word character outside.
+        return F.coalesce(a["end"] == b["start"], F.lit(False))
+
+    def is_word(t: Column) -> Column:
+        return F.coalesce(t["value"].rlike(r"^[\p{L}\p{Nd}_]"), F.lit(False))
+
+    def bound(t: Column, i: Column) -> Column:
+        before, after = F.get(tokens, i - 1), F.get(tokens, i + 1)
+        return F.struct(
+            t["start"], t["end"],
+            (~(is_word(before) & touches(before, t))).alias("starts"),
+            (~(is_word(after) & touches(t, after))).alias("ends"))
+
+    return F.transform(tokens, bound)
 
 
 def _choose(spans: Column) -> Column:
@@ -129,98 +120,54 @@ def _choose(spans: Column) -> Column:
     return F.aggregate(ordered, init, step)["kept"]
 
 
-def _rebuild(text: Column, kept: Column) -> Column:
-    """``text`` with the kept spans replaced by <LOCATION>."""
-    init = F.struct(F.lit(0).alias("pos"), F.lit("").alias("out"))
-
-    def step(acc: Column, s: Column) -> Column:
-        piece = F.concat(F.substring(text, acc["pos"] + 1, s["start"] - acc["pos"]), F.lit("<LOCATION>"))
-        return F.struct(s["end"].alias("pos"), F.concat(acc["out"], piece).alias("out"))
-
-    done = F.aggregate(kept, init, step)
-    return F.concat(done["out"], F.substring(text, done["pos"] + 1, 1 << 30))
-
-
-def _place_hits(texts: DataFrame, text_col: str, table: PlaceTable, keys: list[str]) -> DataFrame:
-    """Chosen place spans (``kept``) for each distinct row of ``keys`` + text."""
-    from postmask.functions.text import find_spans
-
-    with_tokens = texts.withColumn("__tokens", find_spans(F.col(text_col), _WORD_RUN))
-    cands = with_tokens.select(*keys, text_col, F.inline(_candidates(F.col("__tokens"), table.max_tokens)))
-    cands = cands.withColumn(
-        "key", F.lower(F.substring(F.col(text_col), F.col("start") + 1, F.col("end") - F.col("start")))
-    )
-    hits = cands.join(table.names, "key", "inner")
-    per_text = hits.groupBy(*keys, text_col).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return per_text.select(*keys, text_col, _choose(F.col("spans")).alias("kept"))
+def with_place_spans(df: DataFrame, columns: list[str], table: PlaceTable, output: str) -> DataFrame:
+    """Add ``output``: for each of ``columns`` by its position, the places in its text.
 
-
-def place_findings_by_join(df: DataFrame, key: str, text: str, table: PlaceTable) -> DataFrame:
-    """LOCATION findings ``(key, entity_type, start, end, value)`` through a join.
-
-    Spans are resolved once per distinct text and joined back to every row
-    holding that text, so repeated rows give repeated findings.
+    The value is a map to arrays of ``(start, end)``, null for a row without places.
+    A digest of the row's texts stands for them in every shuffle, and equal texts
+    are joined to the names once.
     """
-    texts = df.select(F.col(text).alias("__t")).filter(F.col("__t").isNotNull()).distinct()
-    chosen = _place_hits(texts, "__t", table, [])
-    rows = df.select(F.col(key), F.col(text).alias("__t")).join(chosen, "__t", "inner")
-    return rows.select(key, "__t", F.explode("kept").alias("s")).select(
-        key,
-        F.lit("LOCATION").alias("entity_type"),
-        F.col("s.start").alias("start"),
-        F.col("s.end").alias("end"),
-        F.substring(F.col("__t"), F.col("s.start") + 1, F.col("s.end") - F.col("s.start")).alias("value"),
-    )
-
+    keyed = df.withColumn(_KEY, F.md5(F.to_json(F.array(*[F.col(c) for c in columns]))))
+    texts = keyed.select(_KEY, F.posexplode(F.array(*[F.col(c) for c in columns])).alias("slot", "t"))
+    tokens = texts.where("t IS NOT NULL").withColumn(_TOKENS, find_spans(F.col("t"), _TOKEN))
+    tokens = tokens.withColumn(_TOKENS, _bounded(F.col(_TOKENS)))
+    spans = tokens.select(_KEY, "slot", F.inline(_candidates(F.col("t"), F.col(_TOKENS), table.max_tokens))).distinct()
+    found = spans.join(table.names, "name").groupBy(_KEY, "slot").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    chosen = found.select(_KEY, F.struct("slot", _choose(F.col("spans")).alias("spans")).alias("entry"))
+    maps = chosen.groupBy(_KEY).agg(F.map_from_entries(F.collect_list("entry")).alias(output))
+    return keyed.join(maps, _KEY, "left").drop(_KEY)
+
+
+def _replaced(text: Column, spans: Column, action: "str | Callable[[Column], Column]") -> Column:
+    """``text`` with its spans replaced."""
+    init = F.struct(F.lit(0).alias("pos"), F.lit("").alias("out"))
 
-def redact_places_by_join(df: DataFrame, columns: list[str], table: PlaceTable) -> DataFrame:
-    """Replace place names in ``columns`` by <LOCATION> through a join.
+    def step(acc: Column, s: Column) -> Column:
+        before = F.substring(text, acc["pos"] + 1, s["start"] - acc["pos"])
+        place = F.substring(text, s["start"] + 1, s["end"] - s["start"])
+        new = F.coalesce(action(place), F.lit("")) if callable(action) else F.lit(action)
+        return F.struct(s["end"].alias("pos"), F.concat(acc["out"], before, new).alias("out"))
 
-    Rows are keyed by the tuple of their texts, so identical texts are
-    matched once; candidate spans of up to ``max_tokens`` word runs are
-    lower-cased and joined to the names (adaptive execution broadcasts the
-    matched side when it is small); the matches of each text are resolved
-    left to right, longest first, and joined back to the rows by the key.
-    """
-    key = F.struct(*[F.col(c).alias(f"t{i}") for i, c in enumerate(columns)])
-    keyed = df.withColumn(_TK, key)
-    texts = keyed.select(_TK).distinct()
-    slots = texts.select(_TK, F.posexplode(F.array(*[F.col(f"{_TK}.t{i}") for i in range(len(columns))])).alias("slot", "t"))
-    slots = slots.filter(F.col("t").isNotNull())
-    chosen = _place_hits(slots, "t", table, [_TK, "slot"])
-    redacted = chosen.select(_TK, "slot", _rebuild(F.col("t"), F.col("kept")).alias("r"))
-    per_key = redacted.groupBy(_TK).agg(F.map_from_entries(F.collect_list(F.struct("slot", "r"))).alias("__r"))
-    out = keyed.join(per_key, _TK, "left")
-    out = out.withColumns(
-        {c: F.coalesce(F.try_element_at(F.col("__r"), F.lit(i)), F.col(c)) for i, c in enumerate(columns)}
-    )
-    return out.drop(_TK, "__r")
+    done = F.aggregate(spans, init, step)
+    return F.concat(done["out"], F.substring(text, done["pos"] + 1, F.length(text)))
 
 
-def place_counts_by_join(texts: DataFrame, text: str, table: PlaceTable) -> DataFrame:
-    """``(text, n)``: the number of place matches of each distinct text that has any."""
-    distinct = texts.select(F.col(text).alias("__t")).filter(F.col("__t").isNotNull()).distinct()
-    chosen = _place_hits(distinct, "__t", table, [])
-    return chosen.select(F.col("__t").alias(text), F.size("kept").cast("bigint").alias("n"))
+def redact_places_by_join(df: DataFrame, columns: list[str], table: PlaceTable, action) -> DataFrame:
+    """Replace place names in ``columns`` by ``action``: a text, or a function of the name."""
+    out = with_place_spans(df, columns, table, _HITS)
+    spans = {c: F.try_element_at(F.col(_HITS), F.lit(i)) for i, c in enumerate(columns)}
+    changed = {c: F.when(s.isNull(), F.col(c)).otherwise(_replaced(F.col(c), s, action)) for c, s in spans.items()}
+    return out.withColumns(changed).drop(_HITS)
 
 
-def place_finding_arrays_by_join(df: DataFrame, text: str, table: PlaceTable, output: str) -> DataFrame:
+def with_place_findings(df: DataFrame, text: str, table: PlaceTable, output: str) -> DataFrame:
     """``df`` with ``output``: the LOCATION findings of ``text`` as an array of
     ``(entity_type, start, end, value)``, empty when there are none."""
-    distinct = df.select(F.col(text).alias("__t")).filter(F.col("__t").isNotNull()).distinct()
-    chosen = _place_hits(distinct, "__t", table, [])
-    arrays = chosen.select(
-        "__t",
-        F.transform(
-            "kept",
-            lambda s: F.struct(
-                F.lit("LOCATION").alias("entity_type"),
-                s["start"].alias("start"),
-                s["end"].alias("end"),
-                F.substring(F.col("__t"), s["start"] + 1, s["end"] - s["start"]).alias("value"),
-            ),
-        ).alias(output),
-    )
-    elem = "array<struct<entity_type:string,start:int,end:int,value:string>>"
-    joined = df.join(arrays, df[text] == arrays["__t"], "left").drop("__t")
-    return joined.withColumn(output, F.coalesce(F.col(output), F.array().cast(elem)))
+    out = with_place_spans(df, [text], table, _HITS)
+    found = F.transform(
+        F.try_element_at(F.col(_HITS), F.lit(0)),
+        lambda s: F.struct(
+            F.lit("LOCATION").alias("entity_type"), s["start"].alias("start"), s["end"].alias("end"),
+            F.substring(F.col(text), s["start"] + 1, s["end"] - s["start"]).alias("value")))
+    return out.withColumn(output, F.coalesce(found, F.array().cast(
+        "array<struct<entity_type:string,start:int,end:int,value:string>>"))).drop(_HITS)

@@ -155,7 +155,7 @@ def attach_name_map(df: DataFrame, dictionary: DataFrame, secret: str) -> DataFr
     so that the posts of one prolific author, or those without names, spread over
     several tasks.
     """
-    part = F.pmod(F.xxhash64(*[c for c in ("id", "text") if c in df.columns]), F.lit(KEY_PARTS))
+    part = F.pmod(F.xxhash64(F.lit(0), *[c for c in ("id", "text") if c in df.columns]), F.lit(KEY_PARTS))
     keyed = df.withColumn(_NAMES, names_array(df.schema)).withColumn(
         _KEY, F.xxhash64(F.array_sort(F.col(_NAMES)), part)
     )

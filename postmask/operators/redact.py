@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from postmask.functions.text import Policy, compose_policy
+from postmask.functions.text import Policy, compose_policy, default_policy
 from postmask.functions.urls import expand_links
 from postmask.operators.nesting import BAGS, Level, levels, rewrite_levels
 from postmask.operators.places import PlaceTable, redact_places_by_join
@@ -48,11 +48,9 @@ def apply_policy_bound(
         for step in steps:
             out = out.withColumn(_ARR, F.transform(F.col(_ARR), step))
         out = out.withColumns({n: F.get(F.col(_ARR), i) for i, n in enumerate(names)}).drop(_ARR)
-    wants_places = policy is None or policy.get("LOCATION") is not None
-    if table is not None and wants_places:
-        if policy is not None and callable(policy.get("LOCATION")):
-            raise ValueError("a large gazetteer supports only the placeholder replacement")
-        out = redact_places_by_join(out, list(sources), table)
+    action = (default_policy() if policy is None else policy).get("LOCATION")
+    if table is not None and action is not None:
+        out = redact_places_by_join(out, list(sources), table, action)
     return out
 
 
@@ -156,7 +154,7 @@ def expand_urls(df: DataFrame) -> DataFrame:
     return rewrite_levels(df, edit)
 
 
-def redact_by_value(text: Column, findings: Column, place_pattern: str | None) -> Column:
+def redact_by_value(text: Column, findings: Column) -> Column:
     """The legacy replacement rule over precomputed findings.
 
     ``findings`` is the rule-ordered array of detect_pii.  For each finding in

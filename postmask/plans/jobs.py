@@ -15,13 +15,7 @@ from postmask.functions.hashing import pseudonym_hash
 from postmask.functions.urls import clean_url
 from postmask.operators import detect, pseudonyms, redact, shaping
 from postmask.operators.nesting import Level, level_array
-from postmask.functions import patterns as P
-from postmask.operators.places import (
-    PlaceTable,
-    gazetteer_places,
-    place_counts_by_join,
-    place_finding_arrays_by_join,
-)
+from postmask.operators.places import PlaceTable, gazetteer_places
 from postmask.plans.anonymize import (
     anonymize_posts,
     resolve_secret,
@@ -140,13 +134,8 @@ def redact_by_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy rule: each detected value is replaced wherever it still occurs."""
     pattern = places(spark, tables_dir)
     tweets = table(spark, tables_dir, "tweets").select("id", "text")
-    if isinstance(pattern, PlaceTable):
-        others = [t for t in P.POLICY_ORDER if t != "LOCATION"]
-        with_places = place_finding_arrays_by_join(tweets, "text", pattern, "__places")
-        found = F.concat(T.detect_pii(F.col("text"), None, others), F.col("__places"))
-        return with_places.select("id", redact.redact_by_value(F.col("text"), found, None).alias("text"))
-    found = T.detect_pii(F.col("text"), pattern)
-    return tweets.select("id", redact.redact_by_value(F.col("text"), found, pattern).alias("text"))
+    found = detect.with_findings(tweets, pattern)
+    return found.select("id", redact.redact_by_value(F.col("text"), F.col("found")).alias("text"))
 
 
 def redact_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,19 +325,8 @@ def findings_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_type_counts(texts: DataFrame, places, keep: list[str], text: str = "text") -> DataFrame:
     """One row per (text row, entity type) with findings: ``keep`` columns,
     ``entity_type`` and ``n`` (findings of that type in the text).
-
-    ``places`` is a pattern, None, or a :class:`PlaceTable`; with a table the
-    place counts come from a join on the text.
     """
-    if isinstance(places, PlaceTable):
-        others = [t for t in P.POLICY_ORDER if t != "LOCATION"]
-        found = texts.select(*keep, T.detect_pii(F.col(text), None, others).alias("found"))
-        counted = found.select(*keep, F.inline(type_counts(F.col("found"))))
-        located = texts.join(place_counts_by_join(texts, text, places), text).select(
-            *keep, F.lit("LOCATION").alias("entity_type"), "n"
-        )
-        return counted.unionByName(located)
-    found = texts.select(*keep, T.detect_pii(F.col(text), places).alias("found"))
+    found = detect.with_findings(texts.select(*keep, text), places, text)
     return found.select(*keep, F.inline(type_counts(F.col("found"))))
 
 
@@ -358,15 +336,9 @@ def pii_exposure_by_author_job(spark: SparkSession, tables_dir: str, secret: str
     pattern = places(spark, tables_dir)
     tweets = table(spark, tables_dir, "tweets").filter(F.col("user.name").isNotNull())
     stored = table(spark, tables_dir, "pseudonym_dict")
-    if isinstance(pattern, PlaceTable):
-        others = [t for t in P.POLICY_ORDER if t != "LOCATION"]
-        types = F.array_distinct(F.transform(T.detect_pii(F.col("text"), None, others), lambda f: f["entity_type"]))
-        located = place_counts_by_join(tweets, "text", pattern).select("text", F.lit(True).alias("__loc"))
-        tweets = tweets.join(located, "text", "left")
-        types = F.when(F.col("__loc"), F.concat(types, F.array(F.lit("LOCATION")))).otherwise(types)
-    else:
-        types = F.array_distinct(F.transform(T.detect_pii(F.col("text"), pattern), lambda f: f["entity_type"]))
-    per_post = tweets.select(F.col("user.name").alias("name"), F.explode(types).alias("entity_type"))
+    tweets = detect.with_findings(tweets.select("user.name", "text"), pattern)
+    types = F.array_distinct(F.transform("found", lambda f: f["entity_type"]))
+    per_post = tweets.select("name", F.explode(types).alias("entity_type"))
     # Pre-aggregate by name before the dictionary lookup: one row per
     # (name, type) reaches the join however many posts an author wrote.
     per_name = per_post.groupBy("name", "entity_type").agg(F.count(F.lit(1)).alias("posts"))
@@ -660,11 +632,14 @@ def residual_name_audit_job(spark: SparkSession, tables_dir: str, secret: str |
 def detect_with_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places and worded dates found by a Python lexicon model built once per task."""
     from postmask.operators.models import lexicon_model_factory
-    from postmask.operators.places import MAX_PLACE_NAMES, clean_place_names
+    from postmask.operators.places import clean_place_names
 
-    names = clean_place_names(table(spark, tables_dir, "gazetteer")).limit(MAX_PLACE_NAMES + 1).collect()
-    if len(names) > MAX_PLACE_NAMES:
-        raise ValueError(f"gazetteer has more than {MAX_PLACE_NAMES} names")
-    factory = lexicon_model_factory([r["name"] for r in names])
     tweets = table(spark, tables_dir, "tweets").select("id", "text")
-    return detect.detect_with_model(tweets, factory)
+    found_places = places(spark, tables_dir)
+    if not isinstance(found_places, PlaceTable):
+        names = [r["name"] for r in clean_place_names(table(spark, tables_dir, "gazetteer")).collect()]
+        return detect.detect_with_model(tweets, lexicon_model_factory(names))
+    # A lexicon too large for every task's memory: its places come from a join.
+    located = detect.with_place_findings(tweets, "text", found_places, "found").select("id", F.inline("found"))
+    dates = detect.detect_with_model(tweets, lexicon_model_factory([]))
+    return dates.unionByName(located.withColumn("score", F.lit(0.85)))

@@ -52,7 +52,7 @@ def test_legacy_rule_leaves_suffix(spark):
     found = T.detect_pii(F.col("t"), PLACES)
     from postmask.operators.redact import redact_by_value
 
-    out = df.select(redact_by_value(F.col("t"), found, PLACES).alias("o")).first()["o"]
+    out = df.select(redact_by_value(F.col("t"), found).alias("o")).first()["o"]
     assert out == "<MENTION> and <MENTION>ice"
 
 

@@ -17,6 +17,8 @@ small at run time).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,8 +148,8 @@ def reissued_names(dictionary: DataFrame, secret: str) -> DataFrame:
     return stored_lookup(dictionary).where(F.col("pseudonym") != pseudonym_hash(F.col("name"), secret))
 
 
-def attach_name_map(df: DataFrame, dictionary: DataFrame, secret: str) -> DataFrame:
-    """Add a per-row map from names to stored pseudonyms that differ from the hash.
+def attach_name_map(df: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add a per-row map from the row's names to their pseudonyms in ``lookup``.
 
     Rows with the same set of names share a key and a map; a key collision
     only enlarges a map with correct entries, so it cannot give a wrong
@@ -161,7 +163,7 @@ def attach_name_map(df: DataFrame, dictionary: DataFrame, secret: str) -> DataFr
     )
     pairs = keyed.select(_KEY, F.explode(_NAMES).alias("name")).distinct()
     maps = (
-        pairs.join(reissued_names(dictionary, secret), "name", "inner")
+        pairs.join(lookup, "name", "inner")
         .groupBy(_KEY)
         .agg(F.map_from_entries(F.collect_list(F.struct("name", "pseudonym"))).alias(_MAP))
     )
@@ -186,9 +188,16 @@ def _mention_fixer(p, has_handle: bool):
 
 def name_edit(secret: str, with_map: bool, authors: bool = True, mentions: bool = True):
     """A level edit that replaces author and mention names by pseudonyms."""
+    return replace_names(lambda name: pseudonym_of(name, secret, with_map), authors, mentions)
+
+
+def mapped_name(name: Column) -> Column:
+    """What the row's map gives for a name, else null."""
+    return F.try_element_at(F.col(_MAP), name.cast("string"))
+
 
-    def p(name: Column) -> Column:
-        return pseudonym_of(name, secret, with_map)
+def replace_names(p: Callable[[Column], Column], authors: bool = True, mentions: bool = True):
+    """A level edit that writes ``p(name)`` as name and handle of authors and mentions."""
 
     def edit(lv: Level) -> dict[str, Column]:
         changes: dict[str, Column] = {}
@@ -214,7 +223,7 @@ def name_edit(secret: str, with_map: bool, authors: bool = True, mentions: bool
 
 def with_name_map(df: DataFrame, dictionary: DataFrame | None, secret: str) -> DataFrame:
     """``df`` with the per-row stored-name map attached when a dictionary is given."""
-    return df if dictionary is None else attach_name_map(df, dictionary, secret)
+    return df if dictionary is None else attach_name_map(df, reissued_names(dictionary, secret))
 
 
 def drop_name_map(df: DataFrame) -> DataFrame:

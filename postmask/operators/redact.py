@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from postmask.functions.text import Policy, compose_policy, default_policy
+from postmask.functions.text import ColumnFn, Policy, compose_policy, default_policy
 from postmask.functions.urls import expand_links
 from postmask.operators.nesting import BAGS, Level, levels, rewrite_levels
 from postmask.operators.places import PlaceTable, redact_places_by_join
@@ -22,9 +22,10 @@ def apply_policy_bound(
     sources: dict[str, Column],
     place_pattern,
     policy: Policy | None = None,
+    first: ColumnFn | None = None,
 ) -> DataFrame:
     """Add columns ``sources`` and run the policy over each, one projection
-    per rule stage.
+    per rule stage.  ``first`` rewrites the texts before all rules.
 
     Binding each stage's output to a column keeps the plan linear: a rule that
     reads its input several times (the card rule splits and re-joins the text)
@@ -34,7 +35,7 @@ def apply_policy_bound(
     """
     table = place_pattern if isinstance(place_pattern, PlaceTable) else None
     pattern = None if table is not None else place_pattern
-    steps = compose_policy(None, pattern, policy)
+    steps = ([first] if first else []) + compose_policy(None, pattern, policy)
     if len(sources) == 1:
         out = df.withColumns(sources)
         for step in steps:
@@ -65,6 +66,7 @@ def bind_texts(
     fields: Sequence[str] = ("text",),
     policy: Policy | None = None,
     expand_first: bool = False,
+    first: ColumnFn | None = None,
 ) -> tuple[DataFrame, dict[tuple[str, str], str]]:
     """Redacted copies of ``fields`` at every level, as temporary columns.
 
@@ -79,14 +81,14 @@ def bind_texts(
             if not isinstance(lv.type_of(*parts), StringType):
                 continue
             src = lv.col(*parts)
-            if expand_first and f == "text":
+            if expand_first:
                 src = expand_links(src, *level_links(lv))
             name = f"{_TMP}{len(temps)}"
             temps[(lv.path, f)] = name
             sources[name] = src
     if not temps:
         return df, temps
-    return apply_policy_bound(df, sources, place_pattern, policy), temps
+    return apply_policy_bound(df, sources, place_pattern, policy, first), temps
 
 
 def text_edit(temps: dict[tuple[str, str], str], fields: Sequence[str]):
@@ -116,15 +118,17 @@ def redact_fields(
     fields: Sequence[str] = ("text",),
     policy: Policy | None = None,
     expand_first: bool = False,
+    first: ColumnFn | None = None,
 ) -> DataFrame:
     """Apply the redaction policy to ``fields`` at every level of every post.
 
     ``fields`` are dotted paths inside a post (``text``,
     ``extended_tweet.full_text``); paths absent from the schema are skipped.
     With ``expand_first`` the short links of the level's entity bags are
-    expanded in ``text`` before redaction.  Null values stay null.
+    expanded before redaction; then ``first`` rewrites the text.  Null values
+    stay null.
     """
-    out, temps = bind_texts(df, place_pattern, fields, policy, expand_first)
+    out, temps = bind_texts(df, place_pattern, fields, policy, expand_first, first)
     if not temps:
         return df
     return rewrite_levels(out, text_edit(temps, fields)).drop(*temps.values())

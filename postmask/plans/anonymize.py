@@ -10,6 +10,7 @@ repeats and null ids included.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -137,14 +138,16 @@ def run_anonymization(
     secret: str,
     place_pattern: str | None,
     order_key: str = "id",
+    text_fields=("text",),
+    finish: Callable[[DataFrame], DataFrame] = lambda posts: posts,
 ) -> RunResult:
     """One batch run: write anonymized posts as JSON lines and the merged
     dictionary as a new version of ``dictionary_store``.
 
-    The dictionary version that is read is never written to.
+    ``finish`` changes the anonymized posts before they are written.  The dictionary version that is read is never written to.
     """
     stored = store.read_version(spark, dictionary_store)
-    anonymized = anonymize_posts(posts, secret, place_pattern, stored)
+    anonymized = finish(anonymize_posts(posts, secret, place_pattern, stored, text_fields))
     write_jsonl(anonymized, output)
     merged = update_dictionary(posts, secret, stored, order_key)
     version, path = store.write_next_version(spark, merged, dictionary_store)

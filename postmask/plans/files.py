@@ -55,15 +55,17 @@ def _classified(spark: SparkSession, tables_dir: str, name: str, schema: StructT
 def scan_ndjson_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object lines read without a declared schema."""
     objects = ndjson.strict_objects(table(spark, tables_dir, "tweet_lines"))
-    return ndjson.read_inferred(
+    rows = ndjson.read_inferred(
         objects,
         {
-            "id": ("$.id", "bigint"),
+            "id": ("$.id", "string"),
             "created_at": ("$.created_at", "string"),
             "text": ("$.text", "string"),
             "user_name": ("$.user.name", "string"),
         },
     )
+    # Lines may disagree on an id's type: text gives the whole number that it spells.
+    return rows.withColumn("id", F.when(F.col("id").rlike(r"^[+-]?[0-9]+$"), F.col("id").try_cast("bigint")))
 
 
 def scan_ndjson_lenient_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,6 +117,24 @@ def scan_ndjson_multi_job(
     )
 
 
+def profile_line_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines hold each kind of value in each field, and when they came.
+
+    Writes a read schema for these lines beside the profile: fields whose kind
+    differs are text in it, and those that only ever are empty objects are left out.
+    """
+    folder = work_dir(spark, "profile")
+    posts = classify_to_table(spark, table(spark, tables_dir, "tweet_lines"), f"{folder}/classified")
+    posts = posts.where(F.col("kind").isin(*ndjson.KIND_POST))
+    posts.select("json_text").write.text(f"{folder}/json")
+    schema = spark.read.json(f"{folder}/json").schema
+    spark.createDataFrame([(schema.json(),)], "schema string").write.text(f"{folder}/schema")
+    fields = posts.select("received_at", F.explode(ndjson.field_kinds_udf()("json_text")).alias("f"))
+    return fields.groupBy("f.path", "f.kind").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"))
+
+
 def reject_unreadable_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that give no post, with the reason."""
     return ndjson.rejects(_classified(spark, tables_dir, "rejects"))
@@ -159,17 +179,21 @@ def anonymize_lines(
     place_pattern: str | None,
     dictionary_store: str,
     output: str,
+    latest_only: bool = False,
 ) -> dict:
     """The whole file run: classify, quarantine, anonymize, write, count.
 
     Writes ``output/posts`` (JSON lines, nulls kept), ``output/rejects`` and
     ``output/counts`` (Parquet), and the merged dictionary as the next
-    version of ``dictionary_store``.  Returns the paths and the version.
+    version of ``dictionary_store``.  With ``latest_only`` each post is written
+    once, as :func:`latest_deliveries` says.  Returns the paths and the version.
     """
     classified = classify_to_table(spark, lines, f"{output}/classified", schema)
     ndjson.rejects(classified).write.mode("overwrite").parquet(f"{output}/rejects")
     count_processed(classified, schema).write.mode("overwrite").parquet(f"{output}/counts")
     posts = posts_of(classified, schema)
+    if latest_only:
+        posts = latest_deliveries(posts)
     stored = store.read_version(spark, dictionary_store)
     anonymized = anonymize_posts(posts.drop("kind"), secret, place_pattern, stored)
     write_jsonl(anonymized, f"{output}/posts")
@@ -185,8 +209,35 @@ def seed_store(spark: SparkSession, stored: DataFrame, dictionary_store: str) ->
         store.write_version(stored.select("pseudonym", "name", "screen_name").distinct(), dictionary_store, 1)
 
 
+def latest_deliveries(posts: DataFrame) -> DataFrame:
+    """The last delivery of each post id, and how many there were (``deliveries``).
+
+    The last has the greatest arrival time, then file path, then line number.
+    Posts without id are each their own.  Each task first reduces the deliveries
+    that it reads, so a post delivered very often costs one row a task.
+    """
+    order = F.struct("received_at", *LINE_KEY, F.xxhash64(*posts.columns))
+    last = posts.where("id IS NOT NULL").groupBy("id").agg(
+        F.max_by(F.struct(*posts.columns), order).alias("last"), F.count(F.lit(1)).alias("deliveries"))
+    alone = posts.where("id IS NULL").withColumn("deliveries", F.lit(1).cast("bigint"))
+    return last.select("last.*", "deliveries").unionByName(alone)
+
+
 def anonymize_tweet_files_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Anonymize every landed post line; returns the written posts read back."""
+    written = _release_files(spark, tables_dir, secret)
+    return written.select(*LINE_KEY, *summary_columns(written))
+
+
+def release_latest_posts_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Anonymize each landed post once, as last delivered; returns the written posts read back."""
+    written = _release_files(spark, tables_dir, secret, latest_only=True)
+    counts = ("deliveries", "retweet_count", "favorite_count")
+    return written.select(*LINE_KEY, *counts, *summary_columns(written)).select(
+        "id", *LINE_KEY, *counts, "text", "user_name", "mention_names", "rt_text", "rt_user_name", "qt_text", "qt_user_name")
+
+
+def _release_files(spark: SparkSession, tables_dir: str, secret: str | None, latest_only: bool = False) -> DataFrame:
     secret = resolve_secret(spark, secret)
     schema = table(spark, tables_dir, "tweets").schema
     root = work_dir(spark, "file-run")
@@ -194,10 +245,9 @@ def anonymize_tweet_files_job(spark: SparkSession, tables_dir: str, secret: str
     seed_store(spark, table(spark, tables_dir, "pseudonym_dict"), dict_store)
     result = anonymize_lines(
         spark, table(spark, tables_dir, "tweet_lines"), schema, secret, places(spark, tables_dir),
-        dict_store, f"{root}/run",
+        dict_store, f"{root}/run", latest_only,
     )
-    written = spark.read.schema(result["schema"]).json(result["posts"])
-    return written.select(*LINE_KEY, *summary_columns(written))
+    return spark.read.schema(result["schema"]).json(result["posts"])
 
 
 def utc_day(at: Column) -> Column:

@@ -7,6 +7,8 @@ read as ``<tables_dir>/<name>.parquet``.  Jobs that issue pseudonyms also take
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -546,15 +548,25 @@ def pseudonymous_mention_edges_job(spark: SparkSession, tables_dir: str, secret:
 # The whole pipeline.
 
 
-def _anonymization_run(spark: SparkSession, tables_dir: str, secret: str | None) -> tuple[DataFrame, DataFrame]:
-    """Run the pipeline into a new folder; the posts and the dictionary that it wrote."""
+@dataclass
+class Release:
+    """What an anonymization run wrote: its folder, posts and dictionary."""
+
+    folder: str
+    posts: DataFrame
+    dictionary: DataFrame
+
+
+def release_tweets(spark: SparkSession, tables_dir: str, secret: str | None, **options) -> Release:
+    """Run the pipeline into a new folder; ``options`` go to ``run_anonymization``."""
     secret = resolve_secret(spark, secret)
     folder = work_dir(spark, "anonymized")
     versions = f"{folder}/dictionary"
     tweets, pattern = table(spark, tables_dir, "tweets"), places(spark, tables_dir)
     store.write_version(table(spark, tables_dir, "pseudonym_dict"), versions, 1)
-    run = run_anonymization(spark, tweets, f"{folder}/posts", versions, secret, pattern)
-    return spark.read.schema(run.posts_schema).json(run.posts_path), spark.read.parquet(run.dictionary_path)
+    run = run_anonymization(spark, tweets, f"{folder}/posts", versions, secret, pattern, **options)
+    posts = spark.read.schema(run.posts_schema).json(run.posts_path)
+    return Release(folder, posts, spark.read.parquet(run.dictionary_path))
 
 
 def anonymize_tweets_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
@@ -562,15 +574,15 @@ def anonymize_tweets_job(spark: SparkSession, tables_dir: str, secret: str | Non
 
     Returns a compact summary of the posts as they were written.
     """
-    posts, _ = _anonymization_run(spark, tables_dir, secret)
+    posts = release_tweets(spark, tables_dir, secret).posts
     return posts.select(*summary_columns(posts))
 
 
 def reidentify_authors_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Released authors mapped back to names through the dictionary that their run stored."""
-    posts, dictionary = _anonymization_run(spark, tables_dir, secret)
-    released = posts.select(*summary_columns(posts)).filter(F.col("user_name").isNotNull())
-    best = dictionary.groupBy("pseudonym").agg(
+    run = release_tweets(spark, tables_dir, secret)
+    released = run.posts.select(*summary_columns(run.posts)).filter(F.col("user_name").isNotNull())
+    best = run.dictionary.groupBy("pseudonym").agg(
         F.max_by(
             F.struct("name", "screen_name"),
             F.struct(F.col("screen_name").isNotNull(), F.coalesce("screen_name", F.lit("")), F.col("name")),

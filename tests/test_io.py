@@ -60,7 +60,8 @@ def test_landed_files_keep_line_numbers(spark):
     assert got == [("landing/c0/a.ndjson", i + 1, LINES[i]) for i in range(3)]
 
 
-def test_stream_survives_restart_and_matches_batch(spark):
+def test_stream_survives_restart_and_matches_batch(spark, monkeypatch):
+    monkeypatch.setattr(stream, "FULL_EVERY", 2)
     root = tempfile.mkdtemp(prefix="stream-")
     landing = os.path.join(root, "in")
     schema = spark.createDataFrame([], SCHEMA).schema
@@ -80,7 +81,7 @@ def test_stream_survives_restart_and_matches_batch(spark):
     batch = anonymize_posts(posts, "k", None, stored)
     want = sorted(batch.select("file_path", "line_no", *summary_columns(batch)).collect())
     assert sorted(streamed.collect()) == want
-    state = stream.latest_state(spark, paths.state)
+    state = stream.latest_dictionary(spark, paths.state)
     assert {(r.name, r.source) for r in state.collect()} == {("Ann", "stored"), ("Bo", "new")}
 
 
@@ -186,3 +187,39 @@ def test_inferred_read_turns_disagreeing_fields_into_text(spark):
     got = sorted((r.line_no, r.id, r.text, r.user_name) for r in out.collect())
     assert got == [(1, 1, "a", "Ann"), (2, 2, "42", "7"), (3, 3, '{"k":1}', None)]
     assert "OBJECT" in ndjson.inferred_schema(objects)
+
+
+def test_large_files_are_read_in_parts(spark, tmp_path):
+    from postmask.sources import ndjson
+
+    texts = {"a/x.ndjson": [f"{i} " + "é" * (i % 40) for i in range(5000)], "y.ndjson": ["one\r", "", "three"], "z.ndjson": []}
+    for name, lines in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes("".join(line + "\n" for line in lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = ndjson.read_landed_files(spark, str(tmp_path))
+        rows = read.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {(name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines)}
+    assert len(rows) == len(want) and {(r.file_path, r.line_no, r.line) for r in rows} == want
+
+
+def test_continuous_counts_and_dictionary_grow(spark, tmp_path):
+    landing = str(tmp_path / "in")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    stored = spark.createDataFrame([(7, "Ann", "ann")], "pseudonym bigint, name string, screen_name string")
+    # Made-up posts for the test.
+    first = json.dumps({"id": 1, "text": "mail ada@example.com", "user": {"name": "Ann"}})
+    second = json.dumps({"id": 2, "text": "ada@example.com bo@example.com", "user": {"name": "Bo"}})
+    _land(landing, "1.ndjson", [first], 3600)
+    _land(landing, "2.ndjson", [second], 3700)
+    counts = stream.StreamPaths(*[str(tmp_path / f"counts-{x}") for x in ("ckpt", "out", "state")])
+    stream.start_findings_stream(spark, landing, counts, schema, None, files_per_batch=1)
+    rows = stream.latest_state(spark, counts.state).where("entity_type = 'EMAIL_ADDRESS'").collect()
+    assert [(r.findings, r.posts) for r in rows] == [(3, 2)]
+    names = stream.StreamPaths(*[str(tmp_path / f"names-{x}") for x in ("ckpt", "out", "state")])
+    stream.start_dictionary_stream(spark, landing, names, stored, schema, "k", files_per_batch=1)
+    assert {(r.name, r.source) for r in stream.latest_dictionary(spark, names.state).collect()} == {("Ann", "stored"), ("Bo", "new")}

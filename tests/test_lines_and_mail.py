@@ -67,7 +67,8 @@ def test_mail_in_extreme_texts(spark):
 
 def test_run_writes_posts_and_dictionary(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
-    posts, dictionary = jobs._anonymization_run(spark, tables, "k")
+    run = jobs.release_tweets(spark, tables, "k")
+    posts, dictionary = run.posts, run.dictionary
     tweets = spark.read.parquet(f"{tables}/tweets.parquet")
     assert posts.count() == tweets.count() and set(posts.columns) == set(tweets.columns)
     issued = posts.select(F.col("user.name").alias("pseudonym")).dropna().distinct()

@@ -1,9 +1,9 @@
 """Choosing documents so that each source gets its share of a training mix.
 
 Documents are counted by exact length.  What a source's target needs beyond
-whole passes over it is a subset-sum problem on those counts: a seeded share of
-each length first, then bounded-knapsack dynamic programming for the rest, which
-usually meets the target exactly.  Then the documents are picked: of each
+whole passes over it is a subset-sum problem on those counts: first the same
+share of short and long documents, then bounded-knapsack dynamic programming for
+the small rest, which usually meets the target exactly.  Then the documents are picked: of each
 length, those that come first in a seeded order.
 """
 
@@ -26,11 +26,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def subset_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def subset_counts(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 17) -> np.ndarray:
     """How many documents of each size to take so that their sizes sum to about ``budget``.
 
-    Takes at most ``counts`` of each.  The sum never exceeds the budget.
+    ``sizes`` ascend.  Takes at most ``counts`` of each, and about the same share
+    of any range of sizes.  The sum never exceeds the budget.
     """
+    rng = np.random.default_rng(seed)
     taken = np.zeros(len(sizes), np.int64)
     real = sizes > 0
     total = int((sizes * counts).sum())
@@ -38,10 +40,19 @@ def subset_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
         return taken
     if budget >= total:
         return np.where(real, counts, 0)
-    # The same share of each length; rounded down, so that something is left to fit.
-    taken[real] = counts[real] * max(budget - EXACT_WORDS // 2, 0) // total
+    # The share is rounded over the running count, so that it also holds where each length has few documents.
+    share = max(budget - EXACT_WORDS // 2, 0) / total
+    taken[real] = np.diff(np.floor(np.cumsum(counts[real]) * share + rng.random()), prepend=0).astype(np.int64)
+    taken = np.minimum(taken, counts)
     left = budget - int((sizes * taken).sum())
-    for i in np.argsort(-sizes, kind="stable"):
+    while left < 0:
+        # Rounding took a document too many: the shortest that makes up for it goes back, or else the longest.
+        held = np.flatnonzero(taken)
+        i = held[min(np.searchsorted(sizes[held], -left), len(held) - 1)]
+        taken[i] -= 1
+        left += int(sizes[i])
+    order = rng.permutation(len(sizes))
+    for i in order:
         if left <= EXACT_WORDS:
             break
         if real[i]:
@@ -50,7 +61,7 @@ def subset_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
             left -= max(more, 0) * int(sizes[i])
     # Bit s of `reached` says that a sum of s is possible; `by` says which size made it so first.
     reached, by, mask = 1, {}, (1 << (left + 1)) - 1
-    for i in np.argsort(sizes, kind="stable")[::-1]:
+    for i in order:
         size = int(sizes[i])
         if not 0 < size <= left or reached >> left & 1:
             continue
@@ -97,13 +108,16 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float = 1.5, c
     return rows.select("source", "source_size", target.alias("target"))
 
 
-def _fit(lengths: pd.DataFrame) -> pd.DataFrame:
-    lengths = lengths.sort_values("size")
-    whole, target = int(lengths["source_size"].iloc[0]), round(lengths["target"].iloc[0])
-    passes = target // whole if whole else 0
-    sizes, counts = lengths["size"].to_numpy(np.int64), lengths["n"].to_numpy(np.int64)
-    extra = subset_counts(sizes, counts, target - passes * whole)
-    return lengths[["source", "size", "source_size", "target"]].assign(passes=passes, extra=extra)
+def _fit(seed: int):
+    def run(lengths: pd.DataFrame) -> pd.DataFrame:
+        lengths = lengths.sort_values("size")
+        whole, target = int(lengths["source_size"].iloc[0]), round(lengths["target"].iloc[0])
+        passes = target // whole if whole else 0
+        sizes, counts = lengths["size"].to_numpy(np.int64), lengths["n"].to_numpy(np.int64)
+        extra = subset_counts(sizes, counts, target - passes * whole, seed)
+        return lengths[["source", "size", "source_size", "target"]].assign(passes=passes, extra=extra)
+
+    return run
 
 
 def mix(docs: DataFrame, weights: list[float], share: float = 1.5, cap: float = 2.0, seed: int = 17,
@@ -128,7 +142,7 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, cap: float =
     sources = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = source_targets(sources, weights, share, cap).withColumnRenamed("source", "s")
     fitted = lengths.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s").groupBy("source").applyInPandas(
-        _fit, "source string, size long, source_size long, target double, passes long, extra long")
+        _fit(seed), "source string, size long, source_size long, target double, passes long, extra long")
 
     # Each part of a length's seeded order gets what those before it leave.
     earlier = Window.partitionBy("source", "size").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

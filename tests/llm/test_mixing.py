@@ -35,6 +35,17 @@ def test_subset_counts():
     assert subset_counts(np.array([4, 6]), np.array([3, 1]), 11).tolist() == [1, 1]
 
 
+def test_short_and_long_documents_alike():
+    for n, share in [(2000, 0.6), (2000, 0.86), (300, 0.6)]:
+        sizes = np.arange(1, n + 1)
+        taken = subset_counts(sizes, np.ones(n, np.int64), int(sizes.sum() * share))
+        assert abs(int(sizes.sum() * share) - (sizes * taken).sum()) <= 1
+        assert all(abs(tenth.mean() - share) < 0.2 for tenth in np.split(taken, 10))
+    long = np.array([10, 50_000, 90_000])
+    for budget in range(0, 700_000, 9_000):
+        assert (long * subset_counts(long, np.array([5, 4, 6]), budget)).sum() <= budget
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randrange(300), rng.choice(["a", "a", "a", "b", "c", "é", None])) for i in range(1500)]

@@ -130,7 +130,9 @@ def repeated_passages(docs: DataFrame, passage: int = 50, shingle: int = 5, simi
                 own = shingles(data, shingle, roll)
                 for x in asked:
                     theirs = np.frombuffer(x["tokens"], np.uint64)
-                    if near_passage(theirs, own[max(x["there"] - reach, 0) : x["there"] + reach], length, similarity):
+                    # The shifts that one comparison stands for differ by up to a length.
+                    here = own[max(x["there"] - reach, 0) : x["there"] + reach + length]
+                    if near_passage(theirs, here, length, similarity):
                         rows.append((x["doc_id"], other))
             columns = zip(*rows, strict=True) if rows else [[], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
@@ -152,9 +154,9 @@ def repeated_passages(docs: DataFrame, passage: int = 50, shingle: int = 5, simi
     rows = docs.mapInArrow(windows, "key long, doc_id long, place long")
     firsts = rows.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("x"), F.max("doc_id").alias("last")).where(
         "last > x.doc_id").select("key", F.col("x.doc_id").alias("first"), F.col("x.place").alias("there"))
-    # One comparison for each pair of documents and shift between them.
-    shift = F.floor((F.col("place") - F.col("there")) / length)
-    asked = rows.join(firsts, "key").where("doc_id > first").groupBy("doc_id", "first", shift.alias("shift")).agg(
+    # One comparison for each pair of documents, shift between them and stretch of the text.
+    shift, stretch = F.floor((F.col("place") - F.col("there")) / length), F.floor(F.col("place") / length)
+    asked = rows.join(firsts, "key").where("doc_id > first").groupBy("doc_id", "first", shift.alias("shift"), stretch.alias("stretch")).agg(
         F.min(F.struct(F.col("place").alias("here"), "there")).alias("x"))
     asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("first", "x.here", "x.there")).alias("asked"))
     sides = docs.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(

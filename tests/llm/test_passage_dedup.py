@@ -26,5 +26,23 @@ def test_planted_passages(spark):
     assert all((r.n_links > 0) == (r.class_id != i) for i, r in rows.items())
 
 
+def prose(rng, n: int) -> list[str]:
+    return ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
+
+
+def linked(spark, texts: dict[int, list[str]]) -> dict[int, int]:
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    return {r.doc_id: r.class_id for r in repeated_passages(docs.repartition(4)).collect()}
+
+
+def test_passage_after_a_shared_header(spark):
+    rng, texts = random.Random(1), {}
+    for i in range(0, 400, 2):
+        header, inner, gap = prose(rng, 35), prose(rng, 54), rng.randrange(20, 60)
+        texts[i] = header + prose(rng, gap) + inner + prose(rng, 30)
+        texts[i + 1] = header + prose(rng, gap) + inner + prose(rng, 30)
+    assert linked(spark, texts) == {i: i - i % 2 for i in texts}
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -1,15 +1,16 @@
 """Passages that occur in several documents, nearly or exactly.
 
-A passage is taken as its word shingles, and min-hashes are computed over all
-stretches of ``passage`` words.  In the Cartesian tree of a hash function's
-values, neighbouring stretches have the same smallest shingle, so each such group
-(a compact window) is one row instead of many.  Windows of two functions are
-intersected, and stretches that agree in both are candidates.  Each group's first
-passage stands for it; every other is compared with that one shingle by shingle.
+A passage is taken as its word shingles.  A changed, added or missing word breaks
+only the few shingles around it, so two similar passages share a run of equal
+shingles whose least length follows from the similarity.  Every run of that length
+has an *anchor*, its smallest shingle, and what stands beside the anchor is the key
+by which documents meet.
+Each document is compared, shingle by shingle, with the first that has its key.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,6 @@ from postmask.llm.suffix_dedup import RollingHash, smallest_in_window
 # Bytes of text and shingles handled at once.
 PART = 1 << 19
 _LOW = np.uint64((1 << 20) - 1)
-_SEEDS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0], np.uint64)
 _LETTERS = np.arange(256, dtype=np.uint8)
 _LETTERS[65:91] += 32
 _WHITE = np.zeros(256, bool)
@@ -50,24 +50,35 @@ def shingles(data: np.ndarray, words: int, roll: RollingHash) -> np.ndarray:
     return mixed(out)
 
 
-def shared_windows(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Key and place of each group of stretches that agree in two neighbouring hash functions."""
-    keys, places = [], []
+def least_common(length: int, similarity: float) -> int:
+    """Shingles that two similar stretches of ``length`` have in common at least."""
+    return math.ceil(2 * similarity / (1 + similarity) * length - 1e-9)
+
+
+def least_run(length: int, shingle: int, similarity: float) -> int:
+    """Neighbouring shingles that two similar stretches of ``length`` share at least.
+
+    Each place where one departs from the other costs ``shingle - 1`` shingles or more.
+    """
+    common = least_common(length, similarity)
+    return math.ceil(common / ((length - common) // max(shingle - 1, 1) + 1))
+
+
+def passage_keys(tokens: np.ndarray, length: int, run: int, roll: RollingHash) -> tuple[np.ndarray, ...]:
+    """Key and place of each anchor."""
+    reach = run // 2
+    out: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
     for at in range(0, len(tokens) - length + 1, PART):
         part = tokens[at : at + PART + length - 1]
-        index = np.arange(len(part), dtype=np.uint64)
-        lowest = []
-        for seed in _SEEDS:
-            packed = (mixed(part ^ seed) & ~_LOW) | index
-            lowest.append((smallest_in_window(packed, length) & _LOW).astype(np.int64))
-        for i, (a, b) in enumerate(zip(lowest[:-1], lowest[1:], strict=True)):
-            new = np.r_[True, (np.diff(a) != 0) | (np.diff(b) != 0)]
-            a, b = a[new], b[new]
-            keys.append(mixed(part[a] * np.uint64(3) + mixed(part[b] + np.uint64(i))))
-            places.append(a + at)
-    if not keys:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    return np.concatenate(keys), np.concatenate(places)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * roll.powers[: len(part)], out=sums[1:], dtype=np.uint64)
+        packed = (part & ~_LOW) | np.arange(len(part), dtype=np.uint64)
+        anchors = (smallest_in_window(packed, run) & _LOW).astype(np.int64)
+        anchors = anchors[np.r_[True, np.diff(anchors) != 0]]
+        # An anchor's key is what follows it or what precedes it; a run has one of the two.
+        for first, last, places in ((0, reach + 1, anchors[anchors + reach < len(part)]), (-reach, 1, anchors[anchors >= reach])):
+            out.append((roll.between(sums, places + first, places + last) ^ np.uint64(last), places + at))
+    return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
 def near_passage(a: np.ndarray, b: np.ndarray, length: int, similarity: float) -> bool:
@@ -102,18 +113,20 @@ def repeated_passages(docs: DataFrame, passage: int = 50, shingle: int = 5, simi
     where it shares none.  Passages are shared where the word shingles of stretches
     of that length have a Jaccard similarity of ``similarity`` or more.
 
-    Exact repeats are always found; those at the limit of similarity in about three
-    of four cases, and more the longer they are.  Null, empty and shorter texts have no
+    A passage is missed where the first document with the same words beside an anchor
+    holds only a part of it, at each of the passage's anchors.  Null, empty and shorter texts have no
     passages.  ``id_col`` must be a unique integer.  Other columns are ignored; an
     empty table gives an empty result.
     """
     length = passage - shingle + 1
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    run = least_run(length, shingle, similarity)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roll = _roll()
         for batch in batches:
-            found = [(doc, *shared_windows(shingles(data, shingle, roll), length))
+            found = [(doc, *passage_keys(shingles(data, shingle, roll), length, run, roll))
                      for doc, data in zip(batch.column(0).to_pylist(), byte_arrays(batch.column(1)), strict=True)]
             if found:
                 yield pa.RecordBatch.from_pydict({
@@ -151,7 +164,7 @@ def repeated_passages(docs: DataFrame, passage: int = 50, shingle: int = 5, simi
                     out["tokens"].append(own[max(x["here"] - reach, 0) : x["here"] + reach].tobytes())
             yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.binary() if k == "tokens" else pa.int64()) for k, v in out.items()})
 
-    rows = docs.mapInArrow(windows, "key long, doc_id long, place long")
+    rows = docs.mapInArrow(keys, "key long, doc_id long, place long")
     firsts = rows.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("x"), F.max("doc_id").alias("last")).where(
         "last > x.doc_id").select("key", F.col("x.doc_id").alias("first"), F.col("x.place").alias("there"))
     # One comparison for each pair of documents, shift between them and stretch of the text.

@@ -39,8 +39,19 @@ def test_passage_after_a_shared_header(spark):
     rng, texts = random.Random(1), {}
     for i in range(0, 400, 2):
         header, inner, gap = prose(rng, 35), prose(rng, 54), rng.randrange(20, 60)
+        inner_too = [*inner[:27], "changed", *inner[28:]] if i % 4 else inner
         texts[i] = header + prose(rng, gap) + inner + prose(rng, 30)
-        texts[i + 1] = header + prose(rng, gap) + inner + prose(rng, 30)
+        texts[i + 1] = header + prose(rng, gap) + inner_too + prose(rng, 30)
+    assert linked(spark, texts) == {i: i - i % 2 for i in texts}
+
+
+def test_one_changed_word(spark):
+    rng, texts = random.Random(3), {}
+    for i in range(0, 800, 2):
+        inner = prose(rng, 50)
+        at = i // 2 % 50
+        texts[i] = prose(rng, 30) + inner + prose(rng, 30)
+        texts[i + 1] = prose(rng, 40) + inner[:at] + ["changed"] + inner[at + 1 :] + prose(rng, 20)
     assert linked(spark, texts) == {i: i - i % 2 for i in texts}
 
 

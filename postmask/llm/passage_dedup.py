@@ -5,7 +5,10 @@ only the few shingles around it, so two similar passages share a run of equal
 shingles whose least length follows from the similarity.  Every run of that length
 has an *anchor*, its smallest shingle, and what stands beside the anchor is the key
 by which documents meet.
-Each document is compared, shingle by shingle, with the first that has its key.
+
+Passages that are equal but for a few shingles at their ends also share the hash of
+all that lies between, which links them without a look at the texts.  Other
+documents are compared, shingle by shingle, with the first that has their key.
 """
 
 from __future__ import annotations
@@ -64,10 +67,14 @@ def least_run(length: int, shingle: int, similarity: float) -> int:
     return math.ceil(common / ((length - common) // max(shingle - 1, 1) + 1))
 
 
-def passage_keys(tokens: np.ndarray, length: int, run: int, roll: RollingHash) -> tuple[np.ndarray, ...]:
-    """Key and place of each anchor."""
-    reach = run // 2
-    out: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+def passage_keys(tokens: np.ndarray, length: int, run: int, common: int, roll: RollingHash) -> tuple[np.ndarray, ...]:
+    """Key, place and hash of the equal passage of each anchor; the hash is 0 where there is none.
+
+    Stretches of ``length`` shingles with the same anchor are taken together as far as
+    they have ``common`` shingles in common, and the hash covers those.
+    """
+    reach, block = run // 2, length - common + 1
+    out: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64))]
     for at in range(0, len(tokens) - length + 1, PART):
         part = tokens[at : at + PART + length - 1]
         sums = np.zeros(len(part) + 1, np.uint64)
@@ -75,9 +82,23 @@ def passage_keys(tokens: np.ndarray, length: int, run: int, roll: RollingHash) -
         packed = (part & ~_LOW) | np.arange(len(part), dtype=np.uint64)
         anchors = (smallest_in_window(packed, run) & _LOW).astype(np.int64)
         anchors = anchors[np.r_[True, np.diff(anchors) != 0]]
+
+        # Stretches are counted from their anchor, so that equal ones are taken together alike.
+        anchor = (smallest_in_window(packed, length) & _LOW).astype(np.int64)
+        number = (anchor - np.arange(len(anchor))) // block
+        new = np.r_[True, (np.diff(anchor) != 0) | (np.diff(number) != 0)]
+        anchor, start = anchor[new], (anchor - number * block)[new]
+        equal = roll.between(sums, start, start + common) | np.uint64(1)
         # An anchor's key is what follows it or what precedes it; a run has one of the two.
-        for first, last, places in ((0, reach + 1, anchors[anchors + reach < len(part)]), (-reach, 1, anchors[anchors >= reach])):
-            out.append((roll.between(sums, places + first, places + last) ^ np.uint64(last), places + at))
+        follows = start + common - anchor > reach
+        for own, first, last, places in (
+            (follows, 0, reach + 1, anchors[anchors + reach < len(part)]),
+            (~follows, -reach, 1, anchors[anchors >= reach]),
+        ):
+            bare = places[~np.isin(places, anchor[own])]
+            places = np.r_[anchor[own], bare]
+            key = roll.between(sums, places + first, places + last) ^ np.uint64(last)
+            out.append((key, places + at, np.r_[equal[own], np.zeros(len(bare), np.uint64)]))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
@@ -107,32 +128,36 @@ def repeated_passages(docs: DataFrame, passage: int = 50, shingle: int = 5, simi
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with the class of documents it shares passages with.
 
-    Returns ``doc_id``, ``n_links`` (documents, first of their groups, with which a
-    passage of ``passage`` words or more was found to be shared) and ``class_id``:
+    Returns ``doc_id``, ``n_links`` (documents with which a passage of ``passage``
+    words or more was found to be shared, counted at both ends) and ``class_id``:
     the smallest document id that a chain of shared passages leads to, its own
     where it shares none.  Passages are shared where the word shingles of stretches
-    of that length have a Jaccard similarity of ``similarity`` or more.
+    of that length have a Jaccard similarity of ``similarity`` or more, or where as many
+    neighbouring shingles are equal as that takes.
 
-    A passage is missed where the first document with the same words beside an anchor
-    holds only a part of it, at each of the passage's anchors.  Null, empty and shorter texts have no
+    Documents are linked to the first that has the passage, not each to each.  Exact
+    repeats are always found.  A passage with changes is missed where the first
+    document with the same words beside an anchor holds only a part of it, at each of
+    the passage's anchors.  Null, empty and shorter texts have no
     passages.  ``id_col`` must be a unique integer.  Other columns are ignored; an
     empty table gives an empty result.
     """
     length = passage - shingle + 1
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
-    run = least_run(length, shingle, similarity)
+    run, common = least_run(length, shingle, similarity), least_common(length, similarity)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roll = _roll()
         for batch in batches:
-            found = [(doc, *passage_keys(shingles(data, shingle, roll), length, run, roll))
+            found = [(doc, *passage_keys(shingles(data, shingle, roll), length, run, common, roll))
                      for doc, data in zip(batch.column(0).to_pylist(), byte_arrays(batch.column(1)), strict=True)]
             if found:
                 yield pa.RecordBatch.from_pydict({
-                    "key": np.concatenate([k for _, k, _ in found]).view(np.int64),
-                    "doc_id": np.concatenate([np.full(len(k), doc, np.int64) for doc, k, _ in found]),
-                    "place": np.concatenate([p for _, _, p in found])})
+                    "key": np.concatenate([k for _, k, _, _ in found]).view(np.int64),
+                    "doc_id": np.concatenate([np.full(len(k), doc, np.int64) for doc, k, _, _ in found]),
+                    "place": np.concatenate([p for _, _, p, _ in found]),
+                    "equal": np.concatenate([e for _, _, _, e in found]).view(np.int64)})
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roll, reach = _roll(), 2 * length
@@ -164,13 +189,20 @@ def repeated_passages(docs: DataFrame, passage: int = 50, shingle: int = 5, simi
                     out["tokens"].append(own[max(x["here"] - reach, 0) : x["here"] + reach].tobytes())
             yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.binary() if k == "tokens" else pa.int64()) for k, v in out.items()})
 
-    rows = docs.mapInArrow(keys, "key long, doc_id long, place long")
+    rows = docs.mapInArrow(keys, "key long, doc_id long, place long, equal long")
     firsts = rows.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("x"), F.max("doc_id").alias("last")).where(
         "last > x.doc_id").select("key", F.col("x.doc_id").alias("first"), F.col("x.place").alias("there"))
+    met = stored(rows.join(firsts, "key").select("doc_id", "place", "equal", "first", "there"), "passage-keys")
+
+    equal = met.where("equal != 0").select("equal", "doc_id")
+    holders = equal.groupBy("equal").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("last > b")
+    same = stored(equal.join(holders, "equal").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct(), "equal-passages")
+
     # One comparison for each pair of documents, shift between them and stretch of the text.
     shift, stretch = F.floor((F.col("place") - F.col("there")) / length), F.floor(F.col("place") / length)
-    asked = rows.join(firsts, "key").where("doc_id > first").groupBy("doc_id", "first", shift.alias("shift"), stretch.alias("stretch")).agg(
+    asked = met.where("doc_id > first").groupBy("doc_id", "first", shift.alias("shift"), stretch.alias("stretch")).agg(
         F.min(F.struct(F.col("place").alias("here"), "there")).alias("x"))
+    asked = asked.join(same, (asked["doc_id"] == same["a"]) & (asked["first"] == same["b"]), "left_anti")
     asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("first", "x.here", "x.there")).alias("asked"))
     sides = docs.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(
         around, "doc_id long, first long, there long, tokens binary")
@@ -179,8 +211,9 @@ def repeated_passages(docs: DataFrame, passage: int = 50, shingle: int = 5, simi
         F.collect_list(F.struct("doc_id", "there", "tokens")).alias("asked"))
     links = docs.join(sides, docs["doc_id"] == sides["first"]).select(docs["doc_id"], "text", "asked").mapInArrow(near, "a long, b long")
 
-    links = stored(links.distinct(), "passage-links")
-    counts = links.groupBy(F.col("a").alias("doc_id")).agg(F.count("*").alias("n_links"))
+    links = stored(links.distinct().unionByName(same), "passage-links")
+    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    counts = ends.groupBy("doc_id").agg(F.count("*").alias("n_links"))
     classes = component_ids(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
     return docs.select("doc_id").join(counts, "doc_id", "left").join(classes, "doc_id", "left").select(
         "doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from postmask.llm.passage_dedup import repeated_passages
 
@@ -23,16 +24,17 @@ def test_planted_passages(spark):
     expected = {i: i if p is None else first[p] for i, p in has.items()} | {0: 0, 1: 1, 2: 2}
     expected[200] = expected[201] = expected[10]
     assert {i: r.class_id for i, r in rows.items()} == expected
-    assert all((r.n_links > 0) == (r.class_id != i) for i, r in rows.items())
+    members = Counter(r.class_id for r in rows.values())
+    assert all((r.n_links > 0) == (members[r.class_id] > 1) for r in rows.values())
 
 
 def prose(rng, n: int) -> list[str]:
     return ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
 
 
-def linked(spark, texts: dict[int, list[str]]) -> dict[int, int]:
+def linked(spark, texts: dict[int, list[str]]) -> dict[int, tuple[int, int]]:
     docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
-    return {r.doc_id: r.class_id for r in repeated_passages(docs.repartition(4)).collect()}
+    return {r.doc_id: (r.class_id, r.n_links) for r in repeated_passages(docs.repartition(4)).collect()}
 
 
 def test_passage_after_a_shared_header(spark):
@@ -42,7 +44,16 @@ def test_passage_after_a_shared_header(spark):
         inner_too = [*inner[:27], "changed", *inner[28:]] if i % 4 else inner
         texts[i] = header + prose(rng, gap) + inner + prose(rng, 30)
         texts[i + 1] = header + prose(rng, gap) + inner_too + prose(rng, 30)
-    assert linked(spark, texts) == {i: i - i % 2 for i in texts}
+    assert linked(spark, texts) == {i: (i - i % 2, 1) for i in texts}
+
+
+def test_first_document_with_part_of_a_passage(spark):
+    rng, texts = random.Random(2), {}
+    for i in range(0, 600, 3):
+        inner = prose(rng, 50)
+        texts[i] = prose(rng, 20) + inner[5:45] + prose(rng, 20)
+        texts[i + 1], texts[i + 2] = (prose(rng, 20) + inner + prose(rng, 20) for _ in range(2))
+    assert linked(spark, texts) == {i: (i, 0) if i % 3 == 0 else (i - i % 3 + 1, 1) for i in texts}
 
 
 def test_one_changed_word(spark):
@@ -52,7 +63,7 @@ def test_one_changed_word(spark):
         at = i // 2 % 50
         texts[i] = prose(rng, 30) + inner + prose(rng, 30)
         texts[i + 1] = prose(rng, 40) + inner[:at] + ["changed"] + inner[at + 1 :] + prose(rng, 20)
-    assert linked(spark, texts) == {i: i - i % 2 for i in texts}
+    assert linked(spark, texts) == {i: (i - i % 2, 1) for i in texts}
 
 
 def test_empty_table(spark):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postmask.llm import decontamination, mixing, simhash, token_files, toxicity
@@ -18,6 +18,12 @@ from postmask.llm.queries import SOURCE_WEIGHTS, TOKENIZER, TOXICITY_CHAIN
 from postmask.session import work_dir
 
 
+def document_key() -> Column:
+    """The id of a document; one without id is known by its text, above all usual ids."""
+    by_text = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return F.coalesce(F.col("doc_id").cast("long"), by_text)
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifiers don't find toxic."""
     chain = toxicity.train(docs, read_table(spark, tables_dir, "labels"), TOXICITY_CHAIN)
@@ -25,22 +31,30 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The document with the smallest id of each group of near duplicates, in one row.
+
+    Of rows with the same id, the first by text stays.  Documents without id give way to others.
+    """
+    columns, docs = docs.columns, docs.withColumn("key", document_key())
+    turn = F.row_number().over(Window.partitionBy("key").orderBy("text", *columns))
+    docs = docs.withColumn("turn", turn).where("turn = 1")
+    kept = simhash.near_duplicates(docs, id_col="key").where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return docs.join(kept, "key", "left_semi").select(*columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = decontamination.benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    columns, docs = docs.columns, docs.withColumn("key", document_key())
+    found = decontamination.benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"), id_col="key")
+    return docs.join(found.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(*columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: not at all, once or twice."""
-    copies = mixing.mix(docs, SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    columns, docs = docs.columns, docs.withColumn("key", document_key())
+    copies = mixing.mix(docs, SOURCE_WEIGHTS, id_col="key").where("copies > 0").select(F.col("doc_id").alias("key"), "copies")
+    repeated = docs.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select(*columns)
 
 
 def as_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

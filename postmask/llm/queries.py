@@ -10,8 +10,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmask.llm import decontamination, licenses, mixing, passage_dedup, simhash, suffix_dedup, token_files, toxicity
+from postmask.llm import (
+    decontamination,
+    licenses,
+    mixing,
+    passage_dedup,
+    resampling,
+    simhash,
+    suffix_dedup,
+    token_files,
+    toxicity,
+)
 from postmask.llm.common import read_table, tokenizer_folder
+from postmask.llm.quality_rules import quality_rules
 from postmask.session import work_dir
 
 # Weights that sources take in turn.
@@ -66,3 +77,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents that share passages of 50 words or more."""
     return passage_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to keep, by rules that labels prove safe in each language."""
+    return quality_rules(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), F.col("lang")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
+
+
+def resembling_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the tenth drawn by it."""
+    rows = resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return rows.select("doc_id", "n_features", "weight", "score", "rank")

@@ -79,6 +79,15 @@ PHONE_PATTERN = (
     + r"|\+[0-9]{8,15}" + NO_WORD_AFTER
 )
 
+# Stretches of text that can hold a match of the rules above, place names aside:
+# words (between ASCII white space) with a digit, an @ or the start of an
+# address, the word on either side (a month, "pm"), and single words in between.
+# No match crosses the edge of a stretch, and what stands there doesn't matter to it.
+_TELLING = r"\S*?(?:[0-9@]|://|[wW]{3}\.)\S*+"
+CANDIDATE_PATTERN = (
+    r"(?<!\S)(?:" + _TELLING + r"|\S++ " + _TELLING + r")(?:(?: \S++)?? " + _TELLING + r")*+(?: \S++)?+"
+)
+
 # Placeholders written in place of redacted values.
 PLACEHOLDERS = {
     "EMAIL_ADDRESS": "<EMAIL_ADDRESS>",

@@ -335,6 +335,25 @@ def rule_findings(text: Column, entity_type: str, place_pattern: str | None) ->
 
 
 def detect_pii(text: Column, place_pattern: str | None, types=P.POLICY_ORDER) -> Column:
-    """Findings of every rule, each run on the original text, in rule order."""
-    parts = [rule_findings(text, t, place_pattern) for t in types]
+    """Findings of every rule, each run on the original text, in rule order.
+
+    One scan cuts out the few stretches that can hold a match; the rules look only
+    at those.  Place names can be anywhere and take a scan of their own.
+    """
+    inside = [t for t in types if t != "LOCATION"]
+
+    def of_area(area: Column) -> Column:
+        def of_rule(rank: int, entity_type: str) -> Column:
+            return F.transform(rule_findings(area["value"], entity_type, None), lambda f: F.struct(
+                F.lit(rank).alias("rank"), (f["start"] + area["start"]).alias("start"),
+                (f["end"] + area["start"]).alias("end"), f["entity_type"], f["value"]))
+
+        return F.concat(*[of_rule(i, t) for i, t in enumerate(inside)])
+
+    parts = []
+    if inside:
+        ranked = F.array_sort(F.flatten(F.transform(find_spans(text, P.CANDIDATE_PATTERN), of_area)))
+        parts.append(F.transform(ranked, lambda f: F.struct(f["entity_type"], f["start"], f["end"], f["value"])))
+    if "LOCATION" in types:
+        parts.append(rule_findings(text, "LOCATION", place_pattern))
     return F.concat(*parts) if len(parts) > 1 else parts[0]

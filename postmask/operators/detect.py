@@ -44,7 +44,9 @@ def with_findings(df: DataFrame, places, text: str = "text", output: str = "foun
 def top_level_findings(df: DataFrame, places, key: str = "id", text: str = "text") -> DataFrame:
     """One row per finding of the seven rules on the top-level ``text``."""
     found = with_findings(df.select(key, text), places, text)
-    return found.select(key, F.inline("found")).select(key, "entity_type", "start", "end", "value")
+    # An outer inline, since Spark derives a filter from a plain one, which finds everything again.
+    rows = found.select(key, F.inline_outer("found")).where("entity_type IS NOT NULL")
+    return rows.select(key, "entity_type", "start", "end", "value")
 
 
 def filter_findings(findings: DataFrame, types: Iterable[str] = POLICY_TYPES) -> DataFrame:

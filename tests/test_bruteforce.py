@@ -3,11 +3,13 @@
 import ast
 import json
 import os
+import random
 
 import regex
 from pyspark.sql import functions as F
 
 from postmask.functions import patterns as P
+from postmask.functions import text as T
 from postmask.plans import files, jobs
 
 SCALE = "sf0.01"
@@ -81,8 +83,6 @@ def test_card_rule_among_other_digit_groups(spark):
     """Random runs of digit groups, made up for the test, some of them card numbers."""
     import random
 
-    from postmask.functions import text as T
-
     rng = random.Random(7)
     groups = ["4111", "1111", "1111", "1111", "2026", "3782", "822463", "10005", "4111111111111111", "12", "1234567"]
     texts = ["".join(rng.choice(groups) + rng.choice([" ", "-", " ", "  ", "x", ", "]) for _ in range(12)) for _ in range(300)]
@@ -238,3 +238,19 @@ def test_file_glob_matches_bruteforce(spark, data_dir):
     ]:
         got = {r.file_path for r in select_files(lines, pattern).select("file_path").distinct().collect()}
         assert got == {p for p in paths if _glob_bruteforce(p, pattern)}, pattern
+
+
+def test_findings_in_stretches_match_separate_rules(spark, data_dir):
+    """Cutting out the stretches that can hold a match loses none and moves none."""
+    rng = random.Random(12)
+    # Made-up pieces of personal data, joined in ways that put matches next to each other.
+    pieces = ["jan", "5,", "2020", "12:30", "pm", "pmx", "mar", "6", "x-jan", "(555)", "123-4567", "+1", "555", "4111", "1111 1111 1111", "@ann",
+              "a@b.example", "(HTTP://x.example/a;b?c", "www.a.example/12:30", "xwww.b", "wwww.c", "://", "may 9", "été", "12/3/99", "word", "."]
+    texts = ["".join(rng.choice(pieces) + rng.choice([" ", " ", " ", "\n", "  ", "\t", "", " "]) for _ in range(rng.randrange(1, 14))) for _ in range(3000)]
+    texts += [" ".join(["12:30 pm"] * 20_000), "x" * 100_000, "word " * 50_000 + "5 may"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").repartition(8)
+    types = [t for t in P.POLICY_ORDER if t != "LOCATION"]
+    separate = F.concat(*[T.rule_findings(F.col("t"), t, None) for t in types])
+    both = rows.select("t", separate.alias("separate"), T.detect_pii(F.col("t"), None, types).alias("together"))
+    assert both.where("size(separate) > 0").count() > 2000
+    assert both.where("separate != together").select("t").take(3) == []

@@ -5,6 +5,9 @@ All patterns use Java regex syntax, because Spark evaluates them on the JVM
 ``\\s`` do not follow Unicode the way the policy needs, so word boundaries are
 written as explicit look-arounds over Unicode letters, decimal digits and the
 underscore, and white space as the Unicode ``White_Space`` property.
+
+Looking at the next character for one that can start a match comes first, since
+it costs much less than looking back, and most characters end there.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ WHITE = r"\p{IsWhite_Space}"
 # character that is neither a letter nor a digit.  Groups: 1 network location,
 # 2 the "www." prefix, 3 path, 4 parameters, 5 query, 6 fragment.
 URL_PATTERN = (
-    r"(?i)(?:https?://([^/?#" + WHITE + r"]*)|(?<![\p{L}\p{Nd}])(www\.))"
+    r"(?i)(?=[hw])(?:https?://([^/?#" + WHITE + r"]*)|(www\.)(?<![\p{L}\p{Nd}]www\.))"
     r"((?:[^?#" + WHITE + r"]*/)?[^/;?#" + WHITE + r"]*)"
     r"(?:;([^/?#" + WHITE + r"]*))?"
     r"(?:\?([^#" + WHITE + r"]*))?"
@@ -48,13 +51,13 @@ EMAIL_PATTERN = r"(?:\G|(?<!" + _LOCAL + "))" + _LOCAL + r"++@[A-Za-z0-9-]++(?:\
 MENTION_PATTERN = r"@[\p{L}\p{M}\p{Nd}_]+"
 
 _CARD = r"(?:[0-9]{13,16}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
-CREDIT_CARD_PATTERN = NO_WORD_BEFORE + _CARD + NO_WORD_AFTER
+CREDIT_CARD_PATTERN = "(?=[0-9])" + NO_WORD_BEFORE + _CARD + NO_WORD_AFTER
 # Where a card number may start, and what it would be.
-CREDIT_CARD_START = NO_WORD_BEFORE + "(?=(" + _CARD + ")" + NO_WORD_AFTER + ")"
+CREDIT_CARD_START = "(?=[0-9])" + NO_WORD_BEFORE + "(?=(" + _CARD + ")" + NO_WORD_AFTER + ")"
 # A run of digit groups of the lengths that card numbers have.  Card numbers
 # that overlap lie in the same run.
 _GROUP = r"(?:[0-9]{4,6}|[0-9]{13,16})" + NO_WORD_AFTER
-DIGIT_GROUPS_PATTERN = NO_WORD_BEFORE + _GROUP + "(?:[ -]" + _GROUP + ")*+"
+DIGIT_GROUPS_PATTERN = "(?=[0-9])" + NO_WORD_BEFORE + _GROUP + "(?:[ -]" + _GROUP + ")*+"
 
 # English month names and their three-letter abbreviations, longest first so
 # that the longer word wins at a position.
@@ -64,7 +67,7 @@ MONTH_WORDS = (
 )
 
 DATE_TIME_PATTERN = (
-    r"(?i)" + NO_WORD_BEFORE + r"(?:"
+    r"(?i)(?=[0-9jfmasond])" + NO_WORD_BEFORE + r"(?:"
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?"
     r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{2,4}"
     r"|[0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?(?: ?[ap]m)?"
@@ -74,9 +77,9 @@ DATE_TIME_PATTERN = (
 )
 
 PHONE_PATTERN = (
-    r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|" + NO_WORD_BEFORE + r"[0-9]{3}[ .-])"
+    r"(?=[+(0-9])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|" + NO_WORD_BEFORE + r"[0-9]{3}[ .-])"
     r"[0-9]{3}[ .-][0-9]{4}" + NO_WORD_AFTER
-    + r"|\+[0-9]{8,15}" + NO_WORD_AFTER
+    + r"|\+[0-9]{8,15}" + NO_WORD_AFTER + ")"
 )
 
 # Stretches of text that can hold a match of the rules above, place names aside:

@@ -352,7 +352,11 @@ def detect_pii(text: Column, place_pattern: str | None, types=P.POLICY_ORDER) ->
 
     parts = []
     if inside:
-        ranked = F.array_sort(F.flatten(F.transform(find_spans(text, P.CANDIDATE_PATTERN), of_area)))
+        # A quick look spares most texts the scan.
+        signs = [F.contains(text, F.lit("@")), F.contains(text, F.lit("://")), F.contains(F.lower(text), F.lit("www."))]
+        telling = text.rlike("[0-9]") | signs[0] | signs[1] | signs[2]
+        areas = F.when(telling, find_spans(text, P.CANDIDATE_PATTERN)).otherwise(F.array().cast(SPAN_TYPE))
+        ranked = F.array_sort(F.flatten(F.transform(areas, of_area)))
         parts.append(F.transform(ranked, lambda f: F.struct(f["entity_type"], f["start"], f["end"], f["value"])))
     if "LOCATION" in types:
         parts.append(rule_findings(text, "LOCATION", place_pattern))

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 
 from postmask.functions import patterns as P
 from postmask.functions.text import detect_pii, find_spans
-from postmask.operators.places import PlaceTable, with_place_findings
+from postmask.operators.places import with_place_findings
 
 FINDING_TYPE = "array<struct<entity_type:string,start:int,end:int,value:string>>"
 # Entity types the default policy handles; findings of other types are left
@@ -31,10 +31,9 @@ POLICY_TYPES = frozenset(P.POLICY_ORDER)
 def with_findings(df: DataFrame, places, text: str = "text", output: str = "found") -> DataFrame:
     """``df`` with ``output``: the findings of the seven rules on ``text``, in rule order.
 
-    ``places`` is a pattern, None, or a :class:`PlaceTable`, whose places come
-    from a join.
+    ``places`` is a pattern, None, or what :func:`gazetteer_places` returns.
     """
-    if not isinstance(places, PlaceTable):
+    if places is None or isinstance(places, str):
         return df.withColumn(output, detect_pii(F.col(text), places))
     others = detect_pii(F.col(text), None, [t for t in P.POLICY_ORDER if t != "LOCATION"])
     located = with_place_findings(df, text, places, "__postmask_located")

@@ -1,7 +1,8 @@
 """Finding the place names of a gazetteer in texts.
 
-A gazetteer of up to ``MAX_PLACE_NAMES`` names becomes one pattern.  A larger one
-stays a table that the texts' spans are joined to.  Both find the same places.
+A gazetteer of up to ``MAX_PLACE_NAMES`` names is sent to every worker once, which
+looks for all names in one pass.  A larger one stays a table that the texts'
+spans are joined to.  Both find the same places.
 """
 
 from __future__ import annotations
@@ -9,17 +10,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmask.functions.patterns import WHITE
-from postmask.functions.places import fold_name, place_pattern
+from postmask.functions.places import PlaceNames
 from postmask.functions.text import find_spans
 
-# Upper bound on distinct place names compiled into one pattern.  The
-# pattern is part of the query plan and is compiled once per task, so its
-# size must stay bounded; a prefix tree keeps matching cost per position at
-# the length of the longest name, not the number of names.
+# Most distinct place names that workers hold in memory.
 MAX_PLACE_NAMES = 200_000
 
 
@@ -40,6 +40,40 @@ _TOKEN = r"[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_" + WHITE + "]"
 _KEY, _TOKENS, _HITS = "__postmask_text_key", "__postmask_tokens", "__postmask_places"
 
 
+@dataclass
+class SharedPlaces:
+    """A gazetteer that every worker holds.
+
+    Texts come as arrays, one for each row, so that all texts of a row travel together.
+    """
+
+    names: Broadcast[PlaceNames]
+
+    def spans(self, texts: Column) -> Column:
+        """The places in each text, as ``array<array<struct<start int, end int>>>``."""
+        names, returned = self.names, "array<array<struct<start:int,end:int>>>"
+
+        @F.arrow_udf(returned)
+        def find(rows: pa.Array) -> pa.Array:
+            find, none = names.value.find, []
+            span = lambda s: {"start": s[0], "end": s[1]}
+            found = [[none if t is None else list(map(span, find(t))) for t in row] for row in rows.to_pylist()]
+            return pa.array(found, pa.list_(pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))))
+
+        return find(texts)
+
+    def replaced(self, texts: Column, placeholder: str) -> Column:
+        """The texts with every place replaced."""
+        names = self.names
+
+        @F.arrow_udf("array<string>")
+        def replace(rows: pa.Array) -> pa.Array:
+            replace = names.value.replace
+            return pa.array([[None if t is None else replace(t, placeholder) for t in row] for row in rows.to_pylist()], pa.list_(pa.string()))
+
+        return replace(texts)
+
+
 @dataclass
 class PlaceTable:
     """A gazetteer kept as a table: lower-cased names and their longest token count."""
@@ -55,16 +89,13 @@ def place_table(names: DataFrame) -> PlaceTable:
 
 
 def gazetteer_places(gazetteer: DataFrame | None, column: str = "name", max_names: int = MAX_PLACE_NAMES):
-    """A pattern for a gazetteer within ``max_names``, else a :class:`PlaceTable`."""
+    """:class:`SharedPlaces` for a gazetteer within ``max_names``, else a :class:`PlaceTable`."""
     if gazetteer is None:
         return None
     names = clean_place_names(gazetteer, column)
     rows = names.limit(max_names + 1).collect()
     if len(rows) <= max_names:
-        keys = {}
-        for r in rows:
-            keys.setdefault(fold_name(r["name"]), r["name"])
-        return place_pattern(keys.values())
+        return SharedPlaces(gazetteer.sparkSession.sparkContext.broadcast(PlaceNames(r["name"] for r in rows)))
     return place_table(names)
 
 
@@ -120,20 +151,22 @@ def _choose(spans: Column) -> Column:
     return F.aggregate(ordered, init, step)["kept"]
 
 
-def with_place_spans(df: DataFrame, columns: list[str], table: PlaceTable, output: str) -> DataFrame:
-    """Add ``output``: for each of ``columns`` by its position, the places in its text.
+def with_place_spans(df: DataFrame, columns: list[str], table: SharedPlaces | PlaceTable, output: str) -> DataFrame:
+    """Add ``output``: for each of ``columns`` by its position from 1, the places in its text.
 
-    The value is a map to arrays of ``(start, end)``, null for a row without places.
-    A digest of the row's texts stands for them in every shuffle, and equal texts
-    are joined to the names once.
+    The value is an array of, or a map to, arrays of ``(start, end)``.  In a join, it is null for a
+    row without places.  There a digest of the row's texts stands for them in every shuffle, and
+    equal texts are joined to the names once.
     """
+    if isinstance(table, SharedPlaces):
+        return df.withColumn(output, table.spans(F.array(*[F.col(c) for c in columns])))
     keyed = df.withColumn(_KEY, F.md5(F.to_json(F.array(*[F.col(c) for c in columns]))))
     texts = keyed.select(_KEY, F.posexplode(F.array(*[F.col(c) for c in columns])).alias("slot", "t"))
     tokens = texts.where("t IS NOT NULL").withColumn(_TOKENS, find_spans(F.col("t"), _TOKEN))
     tokens = tokens.withColumn(_TOKENS, _bounded(F.col(_TOKENS)))
     spans = tokens.select(_KEY, "slot", F.inline(_candidates(F.col("t"), F.col(_TOKENS), table.max_tokens))).distinct()
     found = spans.join(table.names, "name").groupBy(_KEY, "slot").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    chosen = found.select(_KEY, F.struct("slot", _choose(F.col("spans")).alias("spans")).alias("entry"))
+    chosen = found.select(_KEY, F.struct(F.col("slot") + 1, _choose(F.col("spans")).alias("spans")).alias("entry"))
     maps = chosen.groupBy(_KEY).agg(F.map_from_entries(F.collect_list("entry")).alias(output))
     return keyed.join(maps, _KEY, "left").drop(_KEY)
 
@@ -152,20 +185,23 @@ def _replaced(text: Column, spans: Column, action: "str | Callable[[Column], Col
     return F.concat(done["out"], F.substring(text, done["pos"] + 1, F.length(text)))
 
 
-def redact_places_by_join(df: DataFrame, columns: list[str], table: PlaceTable, action) -> DataFrame:
+def redact_places(df: DataFrame, columns: list[str], table: SharedPlaces | PlaceTable, action) -> DataFrame:
     """Replace place names in ``columns`` by ``action``: a text, or a function of the name."""
+    if isinstance(table, SharedPlaces) and isinstance(action, str):
+        out = df.withColumn(_HITS, table.replaced(F.array(*[F.col(c) for c in columns]), action))
+        return out.withColumns({c: F.get(F.col(_HITS), i) for i, c in enumerate(columns)}).drop(_HITS)
     out = with_place_spans(df, columns, table, _HITS)
-    spans = {c: F.try_element_at(F.col(_HITS), F.lit(i)) for i, c in enumerate(columns)}
+    spans = {c: F.try_element_at(F.col(_HITS), F.lit(i)) for i, c in enumerate(columns, 1)}
     changed = {c: F.when(s.isNull(), F.col(c)).otherwise(_replaced(F.col(c), s, action)) for c, s in spans.items()}
     return out.withColumns(changed).drop(_HITS)
 
 
-def with_place_findings(df: DataFrame, text: str, table: PlaceTable, output: str) -> DataFrame:
+def with_place_findings(df: DataFrame, text: str, table: SharedPlaces | PlaceTable, output: str) -> DataFrame:
     """``df`` with ``output``: the LOCATION findings of ``text`` as an array of
     ``(entity_type, start, end, value)``, empty when there are none."""
     out = with_place_spans(df, [text], table, _HITS)
     found = F.transform(
-        F.try_element_at(F.col(_HITS), F.lit(0)),
+        F.try_element_at(F.col(_HITS), F.lit(1)),
         lambda s: F.struct(
             F.lit("LOCATION").alias("entity_type"), s["start"].alias("start"), s["end"].alias("end"),
             F.substring(F.col(text), s["start"] + 1, s["end"] - s["start"]).alias("value")))

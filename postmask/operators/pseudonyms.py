@@ -104,7 +104,7 @@ def names_array(schema) -> Column:
             parts.append(F.array(lv.col("user", "name").cast("string")))
         for bag in BAGS:
             if lv.has(bag, "user_mentions", "name"):
-                parts.append(F.transform(lv.col(bag, "user_mentions"), lambda m: m["name"].cast("string")))
+                parts.append(lv.col(bag, "user_mentions", "name").cast("array<string>"))
         if not parts:
             return F.array().cast("array<string>")
         parts = [F.coalesce(p, F.array().cast("array<string>")) for p in parts]

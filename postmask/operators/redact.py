@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from postmask.functions.text import ColumnFn, Policy, compose_policy, default_policy
 from postmask.functions.urls import expand_links
 from postmask.operators.nesting import BAGS, Level, levels, rewrite_levels
-from postmask.operators.places import PlaceTable, redact_places_by_join
+from postmask.operators.places import redact_places
 
 _TMP = "__postmask_text_"
 _ARR = "__postmask_texts"
@@ -22,20 +22,20 @@ def apply_policy_bound(
     sources: dict[str, Column],
     place_pattern,
     policy: Policy | None = None,
-    first: ColumnFn | None = None,
+    first: Sequence[ColumnFn] = (),
 ) -> DataFrame:
     """Add columns ``sources`` and run the policy over each, one projection
-    per rule stage.  ``first`` rewrites the texts before all rules.
+    per rule stage.  The steps in ``first`` make the texts that the rules get.
 
     Binding each stage's output to a column keeps the plan linear: a rule that
     reads its input several times (the card rule splits and re-joins the text)
     refers to a column, not to a copy of every earlier rule.  ``place_pattern``
-    is a pattern string, None, or a :class:`PlaceTable` for gazetteers too
-    large for one pattern; the place rule, which runs last, is then a join.
+    is a pattern string, None, or what :func:`gazetteer_places` returns; the
+    place rule, which runs last, is then a step of its own.
     """
-    table = place_pattern if isinstance(place_pattern, PlaceTable) else None
-    pattern = None if table is not None else place_pattern
-    steps = ([first] if first else []) + compose_policy(None, pattern, policy)
+    pattern = place_pattern if isinstance(place_pattern, str) else None
+    table = place_pattern if pattern is None else None
+    steps = [*first, *compose_policy(None, pattern, policy)]
     if len(sources) == 1:
         out = df.withColumns(sources)
         for step in steps:
@@ -51,10 +51,25 @@ def apply_policy_bound(
         out = out.withColumns({n: F.get(F.col(_ARR), i) for i, n in enumerate(names)}).drop(_ARR)
     action = (default_policy() if policy is None else policy).get("LOCATION")
     if table is not None and action is not None:
-        out = redact_places_by_join(out, list(sources), table, action)
+        out = redact_places(out, list(sources), table, action)
     return out
 
 
+def _linked_text(level: Level, text: Column) -> Column:
+    """A text with the links of its level's bags, in one form for all levels."""
+
+    def listed(field: str) -> Column:
+        lists = [level.col(b, "urls", field) for b in BAGS if level.has(b, "urls", field)]
+        return F.concat(*[F.coalesce(x.cast("array<string>"), F.array().cast("array<string>")) for x in lists or [F.array()]])
+
+    return F.struct(text.alias("text"), listed("url").alias("url"), listed("expanded_url").alias("expanded_url"))
+
+
+def _expanded(linked: Column) -> Column:
+    pair = lambda a, b: F.struct(a.alias("url"), b.alias("expanded_url"))
+    return expand_links(linked["text"], F.zip_with(linked["url"], linked["expanded_url"], pair))
+
+
 def level_links(level: Level) -> list[Column]:
     """The link lists of a level, entities first, then extended_entities."""
     return [level.col(b, "urls") for b in BAGS if level.has(b, "urls")]
@@ -80,15 +95,15 @@ def bind_texts(
             parts = tuple(f.split("."))
             if not isinstance(lv.type_of(*parts), StringType):
                 continue
-            src = lv.col(*parts)
-            if expand_first:
-                src = expand_links(src, *level_links(lv))
+            src = _linked_text(lv, lv.col(*parts)) if expand_first else lv.col(*parts)
             name = f"{_TMP}{len(temps)}"
             temps[(lv.path, f)] = name
             sources[name] = src
     if not temps:
         return df, temps
-    return apply_policy_bound(df, sources, place_pattern, policy, first), temps
+    # Links are expanded by one expression for the texts of all levels.
+    steps = ([_expanded] if expand_first else []) + ([first] if first else [])
+    return apply_policy_bound(df, sources, place_pattern, policy, steps), temps
 
 
 def text_edit(temps: dict[tuple[str, str], str], fields: Sequence[str]):

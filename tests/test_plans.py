@@ -1,5 +1,5 @@
-"""Physical plan checks: shuffles only where needed, no Python in the post
-path, and column pruning down to the Parquet scan."""
+"""Physical plan checks: shuffles only where needed, Python in the post path
+only for places, and column pruning down to the Parquet scan."""
 
 import os
 
@@ -16,14 +16,17 @@ def test_flagship_without_dictionary_is_a_narrow_projection(spark, data_dir):
     tweets = jobs.table(spark, tables, "tweets")
     plan = _plan(anonymize_posts(tweets, "k", jobs.places(spark, tables)))
     assert "Exchange" not in plan
-    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    # Python looks for places, of which the plan spells out none, and does nothing else.
+    assert plan.count("EvalPython") == 1 and "EvalPython [replace(" in plan
+    name = jobs.table(spark, tables, "gazetteer").where("length(name) > 6").first()["name"]
+    assert name.strip().lower() not in plan.lower()
 
 
 def test_flagship_with_dictionary_shuffles_only_for_the_lookup(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     tweets, stored = (jobs.table(spark, tables, name) for name in ("tweets", "pseudonym_dict"))
     plan = _plan(anonymize_posts(tweets, "k", jobs.places(spark, tables), stored))
-    assert "EvalPython" not in plan
+    assert plan.count("EvalPython") == 1
     assert "Exchange" in plan
 
 

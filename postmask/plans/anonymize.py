@@ -122,12 +122,20 @@ def update_dictionary(
     return merge_pseudonym_map(stored, new)
 
 
+def add_to_store(
+    posts: DataFrame, secret: str, stored: DataFrame | None, dictionary_store: str,
+    order_key: str = "id", order_cols: tuple[str, ...] | None = None,
+) -> int:
+    """Write this run's new entries as the next version of the store; ``stored`` is its latest."""
+    merged = update_dictionary(posts, secret, stored, order_key, order_cols)
+    return store.add_entries(posts.sparkSession, merged.where("source = 'new'"), dictionary_store)
+
+
 @dataclass
 class RunResult:
     posts_path: str
     posts_schema: StructType
     dictionary_version: int
-    dictionary_path: str
 
 
 def run_anonymization(
@@ -141,14 +149,12 @@ def run_anonymization(
     text_fields=("text",),
     finish: Callable[[DataFrame], DataFrame] = lambda posts: posts,
 ) -> RunResult:
-    """One batch run: write anonymized posts as JSON lines and the merged
-    dictionary as a new version of ``dictionary_store``.
+    """One batch run: write anonymized posts as JSON lines and add the new names
+    to ``dictionary_store`` as its next version.
 
     ``finish`` changes the anonymized posts before they are written.  The dictionary version that is read is never written to.
     """
     stored = store.read_version(spark, dictionary_store)
     anonymized = finish(anonymize_posts(posts, secret, place_pattern, stored, text_fields))
     write_jsonl(anonymized, output)
-    merged = update_dictionary(posts, secret, stored, order_key)
-    version, path = store.write_next_version(spark, merged, dictionary_store)
-    return RunResult(output, anonymized.schema, version, path)
+    return RunResult(output, anonymized.schema, add_to_store(posts, secret, stored, dictionary_store, order_key))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postmask.operators.nesting import EMBEDDED, levels
-from postmask.plans.anonymize import anonymize_posts, resolve_secret, summary_columns, update_dictionary
+from postmask.plans.anonymize import add_to_store, anonymize_posts, resolve_secret, summary_columns
 from postmask.plans.jobs import places, table
 from postmask.session import work_dir
 from postmask.sources import dictionary as store
@@ -184,8 +184,8 @@ def anonymize_lines(
     """The whole file run: classify, quarantine, anonymize, write, count.
 
     Writes ``output/posts`` (JSON lines, nulls kept), ``output/rejects`` and
-    ``output/counts`` (Parquet), and the merged dictionary as the next
-    version of ``dictionary_store``.  With ``latest_only`` each post is written
+    ``output/counts`` (Parquet), and adds the new names to ``dictionary_store``
+    as its next version.  With ``latest_only`` each post is written
     once, as :func:`latest_deliveries` says.  Returns the paths and the version.
     """
     classified = classify_to_table(spark, lines, f"{output}/classified", schema)
@@ -197,10 +197,9 @@ def anonymize_lines(
     stored = store.read_version(spark, dictionary_store)
     anonymized = anonymize_posts(posts.drop("kind"), secret, place_pattern, stored)
     write_jsonl(anonymized, f"{output}/posts")
-    merged = update_dictionary(posts, secret, stored, order_cols=("received_at", "file_path", "line_no"))
-    version, path = store.write_next_version(spark, merged, dictionary_store)
+    version = add_to_store(posts, secret, stored, dictionary_store, order_cols=("received_at", *LINE_KEY))
     return {"posts": f"{output}/posts", "rejects": f"{output}/rejects", "counts": f"{output}/counts",
-            "dictionary_version": version, "dictionary": path, "schema": anonymized.schema}
+            "dictionary_version": version, "schema": anonymized.schema}
 
 
 def seed_store(spark: SparkSession, stored: DataFrame, dictionary_store: str) -> None:
@@ -280,9 +279,8 @@ def replay_runs_dictionary_job(spark: SparkSession, tables_dir: str, secret: str
     for day in per_day:
         posts = posts_of(classified.filter(F.col("run_day") == F.lit(day["run_day"])), schema)
         stored = store.read_version(spark, dict_store)
-        merged = update_dictionary(posts, secret, stored, order_cols=("received_at", "file_path", "line_no"))
-        _, path = store.write_next_version(spark, merged, dict_store)
-        written = spark.read.parquet(path).count()
+        add_to_store(posts, secret, stored, dict_store, order_cols=("received_at", *LINE_KEY))
+        written = store.read_version(spark, dict_store).count()
         report.append((day["run_day"], day["posts"], written - rows, written))
         rows = written
     return spark.createDataFrame(report, "run_day date, posts bigint, new_entries bigint, dictionary_rows bigint")

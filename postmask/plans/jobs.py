@@ -484,8 +484,8 @@ def update_pseudonym_dictionary_job(spark: SparkSession, tables_dir: str, secret
     merged_dictionary(spark, tables_dir, secret).write.parquet(f"{folder}/merged")
     merged = spark.read.parquet(f"{folder}/merged")
     versions = f"{folder}/versions"
-    store.write_version(table(spark, tables_dir, "pseudonym_dict"), versions, 1)
-    store.write_next_version(spark, merged, versions)
+    store.write_version(merged.where("source = 'stored'"), versions, 1)
+    store.add_entries(spark, merged.where("source = 'new'"), versions)
     pseudonyms.pseudonym_collisions(merged).write.parquet(f"{folder}/ambiguous")
     return merged
 
@@ -563,10 +563,10 @@ def release_tweets(spark: SparkSession, tables_dir: str, secret: str | None, **o
     folder = work_dir(spark, "anonymized")
     versions = f"{folder}/dictionary"
     tweets, pattern = table(spark, tables_dir, "tweets"), places(spark, tables_dir)
-    store.write_version(table(spark, tables_dir, "pseudonym_dict"), versions, 1)
+    store.write_version(table(spark, tables_dir, "pseudonym_dict").distinct(), versions, 1)
     run = run_anonymization(spark, tweets, f"{folder}/posts", versions, secret, pattern, **options)
     posts = spark.read.schema(run.posts_schema).json(run.posts_path)
-    return Release(folder, posts, spark.read.parquet(run.dictionary_path))
+    return Release(folder, posts, store.read_version(spark, versions))
 
 
 def anonymize_tweets_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:

@@ -3,8 +3,10 @@
 A store is a folder of versions, ``<store>/v=000001``, ``v=000002``, ...,
 each a Parquet table ``(pseudonym bigint, name string, screen_name string)``.
 A run reads the latest version and writes the next one; no version is ever
-overwritten, so every earlier state of the dictionary stays readable.  Keep
-the store apart from released posts: it reverses the pseudonyms.
+overwritten, so every earlier state of the dictionary stays readable.  A folder
+``v=000003-added`` holds only the entries that version 3 adds to version 2, so a run
+that finds few new names writes few rows.  Now and then a version is written whole,
+which bounds what a reader opens.  Keep the store apart from released posts: it reverses the pseudonyms.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DICT_SCHEMA = "pseudonym bigint, name string, screen_name string"
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^v=(\d+)(-added)?$")
+# Versions of additions after which one is written whole.
+FULL_EVERY = 50
 
 
 def _fs(spark: SparkSession, path: str):
@@ -24,19 +28,24 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def list_versions(spark: SparkSession, store: str) -> list[int]:
-    """Version numbers present in ``store``, ascending."""
+def _version_folders(spark: SparkSession, store: str) -> dict[int, str]:
+    """The folder name of each version that was written to its end, ascending."""
     fs, root = _fs(spark, store)
     if not fs.exists(root):
-        return []
-    out = []
+        return {}
+    out = {}
     for st in fs.listStatus(root):
         m = _VERSION.match(st.getPath().getName())
         if m and st.isDirectory():
             done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
             if fs.exists(done):
-                out.append(int(m.group(1)))
-    return sorted(out)
+                out[int(m.group(1))] = m.group()
+    return dict(sorted(out.items()))
+
+
+def list_versions(spark: SparkSession, store: str) -> list[int]:
+    """Version numbers present in ``store``, ascending."""
+    return list(_version_folders(spark, store))
 
 
 def version_path(store: str, version: int) -> str:
@@ -45,11 +54,20 @@ def version_path(store: str, version: int) -> str:
 
 def read_version(spark: SparkSession, store: str, version: int | None = None) -> DataFrame | None:
     """One version of the dictionary (the latest by default), or None if empty."""
-    versions = list_versions(spark, store)
-    if not versions:
+    folders = _version_folders(spark, store)
+    if not folders:
         return None
-    v = versions[-1] if version is None else version
-    return spark.read.schema(DICT_SCHEMA).parquet(version_path(store, v))
+    version = max(folders) if version is None else version
+    if version not in folders:
+        raise ValueError(f"{store} has no version {version}")
+    names = _since_whole([name for v, name in folders.items() if v <= version])
+    return spark.read.schema(DICT_SCHEMA).parquet(*[f"{store.rstrip('/')}/{name}" for name in names])
+
+
+def _since_whole(names: list[str]) -> list[str]:
+    """The last folder that holds a whole version, and those after it."""
+    whole = [i for i, name in enumerate(names) if not name.endswith("-added")]
+    return names[whole[-1] :]
 
 
 def write_version(dictionary: DataFrame, store: str, version: int) -> str:
@@ -66,6 +84,21 @@ def write_next_version(spark: SparkSession, dictionary: DataFrame, store: str) -
     return nxt, write_version(dictionary, store, nxt)
 
 
+def add_entries(spark: SparkSession, entries: DataFrame, store: str, full_every: int = FULL_EVERY) -> int:
+    """Write the version that adds ``entries`` to the latest one, and return its number.
+
+    Only ``entries`` are written, but for every ``full_every``-th time in a row.
+    """
+    names = list(_version_folders(spark, store).values())
+    entries = entries.select("pseudonym", "name", "screen_name")
+    if not names or len(_since_whole(names)) >= full_every:
+        stored = read_version(spark, store)
+        return write_next_version(spark, entries if stored is None else stored.unionByName(entries), store)[0]
+    version = list_versions(spark, store)[-1] + 1
+    entries.write.mode("errorifexists").parquet(f"{version_path(store, version)}-added")
+    return version
+
+
 # ---------------------------------------------------------------------------
 # Legacy single-object files.
 

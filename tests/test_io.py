@@ -109,6 +109,19 @@ def test_dictionary_versions_and_legacy_round_trip(spark):
     assert sorted((r.pseudonym, r.name, r.screen_name) for r in back.collect()) == [(12, "Ada 😀", "ada"), (13, "Bo B", None)]
 
 
+def test_versions_of_additions_read_whole(spark, tmp_path):
+    root = f"{tmp_path}/store"
+    entry = lambda i: spark.createDataFrame([(i, f"name {i}", None)], store.DICT_SCHEMA)
+    written = [store.add_entries(spark, entry(i), root, full_every=3) for i in range(1, 8)]
+    assert written == store.list_versions(spark, root) == list(range(1, 8))
+    for version in written:
+        assert sorted(r.pseudonym for r in store.read_version(spark, root, version).collect()) == list(range(1, version + 1))
+    rows = {p.name: spark.read.parquet(str(p)).count() for p in (tmp_path / "store").iterdir()}
+    # Most versions hold one row; each third addition in a row is written whole.
+    assert rows == {"v=000001": 1, "v=000002-added": 1, "v=000003-added": 1, "v=000004": 4, "v=000005-added": 1,
+                    "v=000006-added": 1, "v=000007": 7}
+
+
 def test_file_run_writes_everything(spark):
     root = tempfile.mkdtemp(prefix="run-")
     lines = spark.createDataFrame([("f", i + 1, line, None) for i, line in enumerate(LINES)],

@@ -10,7 +10,7 @@ and lets several outputs share it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,17 +26,21 @@ LINE_KEY = ("file_path", "line_no")
 
 
 def classify_to_table(
-    spark: SparkSession, lines: DataFrame, path: str, schema: StructType | None = None, parts: tuple[str, ...] = ()
+    spark: SparkSession, lines: DataFrame, path: str, schema: StructType | None = None, parts: tuple[str, ...] = (),
+    counts: Observation | None = None,
 ) -> DataFrame:
     """Classify lines and persist them as a Parquet table at ``path``.
 
     With ``schema`` each post is also parsed once, into a ``post`` column,
-    so later steps read the struct instead of parsing the JSON again.  The
-    table is partitioned by the columns ``parts``.
+    so later steps read the struct instead of parsing the JSON again; ``counts`` then gets
+    the :func:`record_counts` of the lines as they are written.  The table is partitioned by
+    the columns ``parts``.
     """
     classified = ndjson.classify_lines(lines).drop("doc")
     if schema is not None:
         classified = classified.withColumn("post", ndjson.post_struct(schema))
+    if counts is not None:
+        classified = classified.observe(counts, *record_counts(schema))
     classified.write.mode("overwrite").partitionBy(*parts).parquet(path)
     return spark.read.parquet(path)
 
@@ -47,25 +51,20 @@ def posts_of(classified: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select(*LINE_KEY, "received_at", "kind", "post.*")
 
 
-def _classified(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    lines = table(spark, tables_dir, "tweet_lines")
-    return classify_to_table(spark, lines, work_dir(spark, name), schema)
+def _classified(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return classify_to_table(spark, table(spark, tables_dir, "tweet_lines"), work_dir(spark, name))
 
 
 def scan_ndjson_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object lines read without a declared schema."""
     objects = ndjson.strict_objects(table(spark, tables_dir, "tweet_lines"))
-    rows = ndjson.read_inferred(
-        objects,
-        {
-            "id": ("$.id", "string"),
-            "created_at": ("$.created_at", "string"),
-            "text": ("$.text", "string"),
-            "user_name": ("$.user.name", "string"),
-        },
-    )
-    # Lines may disagree on an id's type: text gives the whole number that it spells.
-    return rows.withColumn("id", F.when(F.col("id").rlike(r"^[+-]?[0-9]+$"), F.col("id").try_cast("bigint")))
+    fields = {"id": "$.id", "created_at": "$.created_at", "text": "$.text", "user_name": "$.user.name"}
+    rows = ndjson.read_inferred(objects, fields)
+    # Where lines disagree on an id's type, its text gives the whole number that it spells.
+    spelled = F.col("id").cast("string")
+    ids = F.when(spelled.rlike(r"^[+-]?[0-9]+$"), spelled.try_cast("bigint"))
+    texts = {name: F.col(name).cast("string") for name in fields if name != "id"}
+    return rows.withColumns({"id": ids, **texts})
 
 
 def scan_ndjson_lenient_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,35 +139,37 @@ def reject_unreadable_lines_job(spark: SparkSession, tables_dir: str) -> DataFra
     return ndjson.rejects(_classified(spark, tables_dir, "rejects"))
 
 
-def count_processed(classified: DataFrame, schema: StructType) -> DataFrame:
-    """Record counts of one run: lines, blank, JSON posts, literal posts,
-    rejected lines, posts and embedded posts, in one pass."""
-    parsed = classified if "post" in classified.columns else classified.withColumn("post", ndjson.post_struct(schema))
+def record_counts(schema: StructType) -> list[Column]:
+    """Record counts of classified lines with posts of this schema, as aggregates."""
     embedded = F.lit(0)
     for lv in levels(schema):
         for name in EMBEDDED:
             if lv.has(name):
                 path = ".".join(("post",) + lv.parts + (name,))
                 embedded = embedded + F.when(F.col(path).isNotNull(), 1).otherwise(0)
-    out = parsed.agg(
+    return [
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("kind") == "blank").alias("blank"),
         F.count_if(F.col("kind") == "json").alias("json_posts"),
         F.count_if(F.col("kind") == "literal").alias("literal_posts"),
         F.count_if(F.col("kind").isin(*ndjson.KIND_REJECT)).alias("rejected"),
-        F.sum(embedded).cast("bigint").alias("embedded_posts"),
-    )
-    return out.select(
-        "lines", "blank", "json_posts", "literal_posts", "rejected",
-        (F.col("json_posts") + F.col("literal_posts")).alias("posts"),
-        F.coalesce("embedded_posts", F.lit(0).cast("bigint")).alias("embedded_posts"),
-    )
+        F.count_if(F.col("kind").isin(*ndjson.KIND_POST)).alias("posts"),
+        F.coalesce(F.sum(embedded), F.lit(0)).cast("bigint").alias("embedded_posts"),
+    ]
+
+
+def counts_table(spark: SparkSession, counts: Observation) -> DataFrame:
+    """What was counted while the lines were written, as one row."""
+    names = ("lines", "blank", "json_posts", "literal_posts", "rejected", "posts", "embedded_posts")
+    found = counts.get
+    return spark.createDataFrame([tuple(found[n] for n in names)], ", ".join(f"{n} bigint" for n in names))
 
 
 def count_processed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record counts of one anonymization run over the landed lines."""
-    schema = table(spark, tables_dir, "tweets").schema
-    return count_processed(_classified(spark, tables_dir, "counts", schema), schema)
+    schema, counts = table(spark, tables_dir, "tweets").schema, Observation()
+    classify_to_table(spark, table(spark, tables_dir, "tweet_lines"), work_dir(spark, "counts"), schema, counts=counts)
+    return counts_table(spark, counts)
 
 
 def anonymize_lines(
@@ -188,9 +189,10 @@ def anonymize_lines(
     as its next version.  With ``latest_only`` each post is written
     once, as :func:`latest_deliveries` says.  Returns the paths and the version.
     """
-    classified = classify_to_table(spark, lines, f"{output}/classified", schema)
+    counts = Observation()
+    classified = classify_to_table(spark, lines, f"{output}/classified", schema, counts=counts)
     ndjson.rejects(classified).write.mode("overwrite").parquet(f"{output}/rejects")
-    count_processed(classified, schema).write.mode("overwrite").parquet(f"{output}/counts")
+    counts_table(spark, counts).write.mode("overwrite").parquet(f"{output}/counts")
     posts = posts_of(classified, schema)
     if latest_only:
         posts = latest_deliveries(posts)

@@ -193,13 +193,26 @@ def test_inferred_read_turns_disagreeing_fields_into_text(spark):
         ("f", 5, "{'id': 5}"),
     ]
     df = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
-    objects = ndjson.strict_objects(df)
-    out = ndjson.read_inferred(
-        objects, {"id": ("$.id", "bigint"), "text": ("$.text", "string"), "user_name": ("$.user.name", "string")}
-    )
+    out = ndjson.read_inferred(ndjson.strict_objects(df), {"id": "$.id", "text": "$.text", "user_name": "$.user.name"})
     got = sorted((r.line_no, r.id, r.text, r.user_name) for r in out.collect())
-    assert got == [(1, 1, "a", "Ann"), (2, 2, "42", "7"), (3, 3, '{"k":1}', None)]
-    assert "OBJECT" in ndjson.inferred_schema(objects)
+    assert got == [(1, "1", "a", "Ann"), (2, "2", "42", "7"), (3, "3", '{"k":1}', None)]
+
+
+def test_field_types_follow_all_lines(spark):
+    """A field keeps its type where all lines agree, and is text where they don't."""
+    lines = ['{"id": 12, "n": 1, "same": true, "o": {"a": 1}, "d": 1.5}', '{"id": "13", "n": null, "same": false, "o": "x", "d": 2}',
+             '{"id": {"x": 1}, "n": 9007199254740993}', "[1]", "junk", "", '{"id": [1, 2], "o": 3}', "{}"]
+    table = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_path string, line_no long, line string")
+    fields = {name: f"$.{name}" for name in ("id", "n", "same", "o", "d", "none")}
+    out = ndjson.read_inferred(ndjson.strict_objects(table), fields)
+    types = {f.name: f.dataType.simpleString() for f in out.schema}
+    assert {k: types[k] for k in ("id", "n", "same", "o", "none")} == {
+        "id": "string", "n": "bigint", "same": "boolean", "o": "string", "none": "string"}
+    assert types["d"].startswith("decimal") or types["d"] == "double"
+    rows = {r.line_no: r for r in out.collect()}
+    assert sorted(rows) == [0, 1, 2, 6, 7]
+    assert [rows[i].id for i in (0, 1, 2, 6, 7)] == ["12", "13", '{"x":1}', "[1,2]", None]
+    assert rows[2].n == 9007199254740993 and rows[0].o == '{"a":1}' and float(rows[1].d) == 2.0
 
 
 def test_large_files_are_read_in_parts(spark, tmp_path):

@@ -2,8 +2,9 @@
 
 A turn is written as ``<|im_start|>role``, a new line, its text, ``<|im_end|>``
 and a new line.  Each rendered turn is read again by the same deterministic
-parser that users of the text have.  Where that does not give back the source,
-because the text itself holds control strings, the text is escaped until it does.
+parser that users of the text have, which refuses control strings inside a turn,
+since a model would take them for the end of it.  Where the source doesn't come back,
+because it holds such strings itself, it is escaped until it does.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     turns, at = [], 0
     while at < len(formatted):
         turn = _TURN.match(formatted, at)
-        if not turn:
+        if not turn or any(mark in part for mark in (START, END) for part in turn.groups()):
             raise ValueError(f"no turn at character {at}")
         turns.append((unescape(turn[1].replace("<n", "\n")), unescape(turn[2])))
         at = turn.end()

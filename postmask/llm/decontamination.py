@@ -9,6 +9,7 @@ overlapping bands of diagonals; only bands that reach the bound are aligned.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,17 @@ PART = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# Bytes of words: digits, letters and anything beyond ASCII.
+_IN_WORD = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
+
+
+class Passage(NamedTuple):
+    """What is looked for: lower-cased bytes, how many edits they may have, and whether
+    they must stand between word boundaries."""
+
+    data: bytes
+    edits: int
+    bounded: bool
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -66,10 +78,11 @@ def banded_distance(passage: np.ndarray, text: np.ndarray, most: int) -> tuple[i
 class PassageFinder:
     """Looks for passages in texts."""
 
-    def __init__(self, passages: list[bytes], edits: float):
-        self.passages = [np.frombuffer(p, np.uint8) for p in passages]
-        self.lengths = np.array([len(p) for p in passages])
-        self.most = (self.lengths * edits).astype(np.int64)
+    def __init__(self, passages: list[Passage]):
+        self.passages = [np.frombuffer(p.data, np.uint8) for p in passages]
+        self.bounded = [p.bounded for p in passages]
+        self.lengths = np.array([len(p) for p in self.passages])
+        self.most = np.array([p.edits for p in passages], np.int64)
         self.needed = np.maximum(self.lengths - Q + 1 - self.most * Q, 1)
         codes = [grams(p) for p in self.passages]
         code = np.concatenate(codes)
@@ -122,6 +135,8 @@ class PassageFinder:
                 edits, end = banded_distance(self.passages[passage], stretch, reach)
                 if edits <= self.most[passage]:
                     end += start + begin
+                    if self.bounded[passage] and _cuts_word(data, end - int(self.lengths[passage]), end):
+                        continue
                     hit = (passage, max(end - int(self.lengths[passage]), 0), end, edits)
                     key = (passage, end)
                     hits[key] = min(hits.get(key, hit), hit, key=lambda x: x[3])
@@ -129,20 +144,33 @@ class PassageFinder:
         return sorted(set(out))
 
 
-def passages_of(text: str, length: int, shortest: int) -> list[bytes]:
-    """The overlapping passages that an item is searched by; one if it is short."""
+def _cuts_word(data: np.ndarray, start: int, end: int) -> bool:
+    """Whether a stretch begins or ends inside a word."""
+    edges = [(i - 1, i) for i in (start, end) if 0 < i < len(data)]
+    return any(_IN_WORD[data[a]] and _IN_WORD[data[b]] for a, b in edges)
+
+
+def passages_of(text: str, length: int, shortest: int, edits: float, quote: int) -> list[Passage]:
+    """The overlapping passages that an item is searched by; see :func:`benchmark_passages`."""
     data = _LOWER[np.frombuffer(text.encode(), np.uint8)].tobytes()
-    if len(data) < shortest:
+    if len(data) < Q:
         return []
-    starts = sorted({*range(0, max(len(data) - length, 0) + 1, length // 2), max(len(data) - length, 0)})
-    return [data[a : a + length] for a in starts]
+    if len(data) < shortest:
+        return [Passage(data, 0, True)]
+
+    def windows(size: int, most: int) -> list[Passage]:
+        last = max(len(data) - size, 0)
+        return [Passage(data[a : a + size], most, False) for a in sorted({*range(0, last + 1, size // 2), last})]
+
+    quotes = windows(quote, 0) if len(data) > length else []
+    return windows(length, int(min(length, len(data)) * edits)) + quotes
 
 
-def _search(items: list[tuple[int, str]], length: int, shortest: int, edits: float):
-    pairs = [(item, p) for item, text in items for p in dict.fromkeys(passages_of(text, length, shortest))]
+def _search(items: list[tuple[int, str]], *how):
+    pairs = [(item, p) for item, text in items for p in dict.fromkeys(passages_of(text, *how))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = PassageFinder([p for _, p in pairs], edits)
+        finder = PassageFinder([p for _, p in pairs])
         for batch in batches:
             rows = []
             for doc, data in zip(batch.column(0).to_pylist(), byte_arrays(batch.column(1)), strict=True):
@@ -155,17 +183,20 @@ def _search(items: list[tuple[int, str]], length: int, shortest: int, edits: flo
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, length: int = 240, shortest: int = 40,
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                       quote: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every place where a document holds a passage of a benchmark item.
 
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (bytes in the UTF-8 text;
     the start is exact to within the edits) and ``edits``.  An item is searched
     whole if it has up to ``length`` bytes, else by overlapping passages of that
     length, so that part of a long item is found too.  Up to ``edits`` of a passage's
-    bytes may be changed, added or missing; the case of A-Z doesn't matter.
+    bytes may be changed, added or missing; the case of A-Z doesn't matter.  Unchanged
+    quotes from such an item are found from one and a half times ``quote`` bytes on.
 
-    Items under ``shortest`` bytes would match by chance and aren't searched, nor
-    are null ones; null and empty documents hold nothing.  Repeated items give
+    Items under ``shortest`` bytes would match by chance if edits were allowed; they
+    are found where they stand unchanged between word boundaries.  Items under eight
+    bytes, a word or so, say nothing about where a text is from and aren't
+    searched, nor are null ones; null and empty documents hold nothing.  Repeated items give
     repeated rows of one id only once.  The benchmark is searched in blocks of a
     fixed size, each in its own pass over the documents, so it may be of any size.
     Other columns are ignored.
@@ -178,7 +209,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1
     found = docs.sparkSession.createDataFrame([], schema)
     for i in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).orderBy("item_id", "text").collect()
-        search = _search([tuple(r) for r in rows], length, shortest, edits)
+        search = _search([tuple(r) for r in rows], length, shortest, edits, quote)
         if search:
             found = found.unionByName(docs.mapInArrow(search, schema))
     return found if blocks == 1 else found.distinct()

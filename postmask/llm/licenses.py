@@ -3,7 +3,8 @@
 Every pair of neighbouring words is joined to the places where license templates
 have it.  The difference of the two places, the diagonal, is the same for all
 pairs of one occurrence, so counting by diagonal gathers its votes.  Words left
-out or added move the rest to a neighbouring diagonal; those are merged.
+out or added move the rest to a neighbouring diagonal; those are merged.  A merged
+stretch counts only what it has of the notice's own order.
 """
 
 from __future__ import annotations
@@ -83,16 +84,22 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
 
     # The words themselves are compared too, since two pairs may share a hash.
     hits = word_pairs(docs, "doc_id", "words").join(F.broadcast(pairs), "pair").where("first = t1 and second = t2")
-    votes = hits.groupBy("id", "template", "label", "exact", "length", (F.col("place") - F.col("offset")).alias("diagonal")).agg(
-        F.count("*").alias("votes"))
-    # Votes of a notice whose diagonals lie close together belong to one occurrence.
+    hits = hits.withColumn("diagonal", F.col("place") - F.col("offset"))
+    key = ["id", "template", "label", "exact", "length"]
+    phrases_found = hits.where("exact").groupBy(*key, "diagonal").agg(F.count("*").alias("votes"))
+    phrases_found = phrases_found.where("votes = length - 1").select(*key, F.col("diagonal").alias("start"), F.lit(1.0).alias("share"))
+
+    # Pairs of a notice whose diagonals lie close together belong to one occurrence.
     order = Window.partitionBy("id", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > SHIFT, F.lit(True)) | F.col("exact")
-    votes = votes.withColumn("span", F.sum(apart.cast("int")).over(order))
-    spans = votes.groupBy("id", "template", "label", "exact", "length", "span").agg(
-        F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-    share = F.least(F.col("votes") / (F.col("length") - 1), F.lit(1.0))
-    spans = spans.withColumn("share", share).where(F.when(F.col("exact"), F.col("share") == 1).otherwise(F.col("share") >= ENOUGH))
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > SHIFT, F.lit(True))
+    near = hits.where("not exact").withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
+    # Each of the notice's pairs counts once, and only where it follows the one before it.
+    near = near.groupBy(*key, "span", "offset").agg(F.min("place").alias("place"))
+    before = F.lag("place").over(Window.partitionBy("id", "template", "span").orderBy("offset"))
+    near = near.withColumn("follows", F.coalesce(F.col("place") > before, F.lit(True)).cast("int"))
+    notices_found = near.groupBy(*key, "span").agg(F.sum("follows").alias("votes"), F.min(F.col("place") - F.col("offset")).alias("start"))
+    notices_found = notices_found.withColumn("share", F.col("votes") / (F.col("length") - 1)).where(F.col("share") >= ENOUGH)
+    spans = phrases_found.unionByName(notices_found.select(*key, "start", "share"))
 
     base = lambda c: F.when(F.col("exact"), c)
     joined = lambda c: F.array_join(F.sort_array(F.collect_set(c)), ",")

@@ -44,6 +44,26 @@ def test_matches_brute_force(spark):
         assert fewest_edits(items[r.item_id], stretch) == r.edits
 
 
+def test_items_and_quotes_of_any_length(spark):
+    rng = random.Random(21)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(2, 9)))
+    prose = lambda n: " ".join(word() for _ in range(n // 5))[:n]
+    items = {i: prose(n) for i, n in enumerate([10, 15, 27, 39, 40, 75, 150, 240, 241, 300, 700, 2000])}
+    texts = {}
+    for i, item in items.items():
+        texts[100 + i] = f"{prose(200)} ({item.upper()}). {prose(100)}"
+        if len(item) < 40:
+            texts[200 + i] = f"{prose(200)} {item}x {prose(100)}"  # not between word boundaries
+        if len(item) > 240:
+            for k in range(8):
+                a = rng.randrange(len(item) - 120)
+                texts[1000 + 100 * k + i] = f"{prose(90)} {item[a : a + 120]} {prose(90)}"
+        texts[300 + i] = prose(900)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_passages(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()}
+    assert found == {(d, d % 100) for d in texts if d < 200 or d >= 1000}
+
+
 @pytest.mark.parametrize("empty", ["docs", "benchmark"])
 def test_empty_tables(spark, empty):
     docs = spark.createDataFrame([] if empty == "docs" else [(1, "a" * 99)], "doc_id long, text string")

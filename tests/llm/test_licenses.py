@@ -41,3 +41,14 @@ def test_notices_with_small_changes(spark):
         assert label in found[3 * i].labels.split(",") and found[3 * i].score == 1
         assert label in found[3 * i + 1].labels.split(",")
         assert found[3 * i + 2].labels == found[3 * i + 2].base_labels
+
+
+def test_repeated_and_shuffled_words_are_no_notice(spark):
+    rng = random.Random(6)
+    rows = [(0, "free software " * 16), (1, "this is free software. " * 40), (2, "terms of the " * 30)]
+    for i, notice in enumerate(NOTICES):
+        words = notice.split()
+        pairs = [" ".join(words[j : j + 2]) for j in range(len(words) - 1)]
+        rows += [(10 + i, " ".join(reversed(pairs))), (30 + i, " ".join(rng.choices(pairs[: len(pairs) // 2], k=60)))]
+    found = license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r for r in found if r.labels != r.base_labels] == []

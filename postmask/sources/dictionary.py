@@ -16,6 +16,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postmask.sources.single_object import read_members
+
 DICT_SCHEMA = "pseudonym bigint, name string, screen_name string"
 _VERSION = re.compile(r"^v=(\d+)(-added)?$")
 # Versions of additions after which one is written whole.
@@ -125,11 +127,11 @@ def legacy_lookup_entries(dictionary: DataFrame) -> DataFrame:
     return best.select(F.col("name").alias("key"), F.col("pseudonym").cast("string").alias("value"))
 
 
-def write_single_object(entries: DataFrame, path: str) -> str:
+def write_single_object(entries: DataFrame, path: str, between: str = "\n") -> str:
     """Write ``(key, value-json)`` entries as exactly one file holding one JSON object.
 
     Members are sorted by key on the executors and streamed by one writer
-    task, one member per line, between an opening and a closing brace; no
+    task, one member per line (or with other white space ``between``), between an opening and a closing brace; no
     task holds the whole dictionary in memory.  Every member but the first
     starts with a comma, so the file is one valid JSON object.  This is the
     legacy shape that older tools read; large dictionaries belong in the
@@ -147,33 +149,33 @@ def write_single_object(entries: DataFrame, path: str) -> str:
     spark = entries.sparkSession
     braces = spark.createDataFrame([(0, "", "{"), (2, "", "}")], "part int, key string, value string")
     out = braces.unionByName(lines).orderBy("part", "key").select("value")
-    out.coalesce(1).write.mode("errorifexists").text(path)
+    out.coalesce(1).write.mode("errorifexists").text(path, lineSep=between)
     return path
 
 
 def read_single_object(spark: SparkSession, path: str, shape: str) -> DataFrame:
     """Rows of a legacy file; ``shape`` is 'written' or 'lookup'.
 
-    The file is one JSON object, so each file is parsed whole by one task
-    before its entries are exploded into rows; import large dictionaries once
-    into the versioned store and read that afterwards.
+    A file is one JSON object, on one line or many; many tasks read it (see
+    :func:`postmask.sources.single_object.read_members`).
     """
-    text = spark.read.text(path, wholetext=True)
+    members = read_members(spark, path)
+    # The parser stops at the end of the first object, before what may follow it.
+    one = F.concat(F.lit("{"), F.col("member"), F.lit("}"))
     if shape == "written":
-        m = F.from_json(F.col("value"), "map<string,array<string>>")
-        return text.select(F.explode(m).alias("k", "v")).select(
+        m = F.from_json(one, "map<string,array<string>>")
+        return members.select(F.explode(m).alias("k", "v")).select(
             F.lit("written").alias("shape"),
             F.col("k").alias("key"),
             F.col("k").cast("bigint").alias("pseudonym"),
             F.get(F.col("v"), 0).alias("name"),
             F.get(F.col("v"), 1).alias("screen_name"),
         )
-    m = F.from_json(F.col("value"), "map<string,bigint>")
-    return text.select(F.explode(m).alias("k", "v")).select(
+    m = F.from_json(one, "map<string,bigint>")
+    return members.select(F.explode(m).alias("k", "v")).select(
         F.lit("lookup").alias("shape"),
         F.col("k").alias("key"),
         F.col("v").alias("pseudonym"),
         F.col("k").alias("name"),
         F.lit(None).cast("string").alias("screen_name"),
     )
-

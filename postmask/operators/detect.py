@@ -198,18 +198,19 @@ def detect_with_model(
 
     ``model_factory`` is shipped to the executors and called once per task
     (not per row); the detector it returns maps a text to
-    ``(entity_type, start, end, score)`` spans in code points.  Rows travel in
+    ``(entity_type, start, end, score)`` spans in code points.  One with a method
+    ``many`` gets the texts of a whole batch at once and gives a list for each.  Rows travel in
     Arrow batches through ``mapInPandas``.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
+        many = getattr(model, "many", lambda texts: [model(t) for t in texts])
         for batch in batches:
             out = []
-            for k, t in zip(batch[key], batch[text]):
-                if t is None or not isinstance(t, str) or t == "":
-                    continue
-                for entity_type, start, end, score in model(t):
+            batch = batch[batch[text].notna() & (batch[text] != "")]
+            for k, t, spans in zip(batch[key], batch[text], many(batch[text].tolist())):
+                for entity_type, start, end, score in spans:
                     out.append((k, entity_type, int(start), int(end), t[start:end], float(score)))
             yield pd.DataFrame(out, columns=[f.name for f in MODEL_OUTPUT.fields])
 

@@ -17,7 +17,8 @@ from postmask.functions.hashing import pseudonym_hash
 from postmask.functions.urls import clean_url
 from postmask.operators import detect, pseudonyms, redact, shaping
 from postmask.operators.nesting import Level, level_array
-from postmask.operators.places import PlaceTable, gazetteer_places
+from postmask.operators.places import gazetteer_places
+from postmask.operators.tagger import tagger_factory, train_tagger
 from postmask.plans.anonymize import (
     anonymize_posts,
     resolve_secret,
@@ -642,16 +643,6 @@ def residual_name_audit_job(spark: SparkSession, tables_dir: str, secret: str |
 
 
 def detect_with_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Places and worded dates found by a Python lexicon model built once per task."""
-    from postmask.operators.models import lexicon_model_factory
-    from postmask.operators.places import clean_place_names
-
+    """Places and dates found by a tagger trained on these posts, unlisted names included."""
     tweets = table(spark, tables_dir, "tweets").select("id", "text")
-    found_places = places(spark, tables_dir)
-    if not isinstance(found_places, PlaceTable):
-        names = [r["name"] for r in clean_place_names(table(spark, tables_dir, "gazetteer")).collect()]
-        return detect.detect_with_model(tweets, lexicon_model_factory(names))
-    # A lexicon too large for every task's memory: its places come from a join.
-    located = detect.with_place_findings(tweets, "text", found_places, "found").select("id", F.inline("found"))
-    dates = detect.detect_with_model(tweets, lexicon_model_factory([]))
-    return dates.unionByName(located.withColumn("score", F.lit(0.85)))
+    return detect.detect_with_model(tweets, tagger_factory(train_tagger(tweets, places(spark, tables_dir))))

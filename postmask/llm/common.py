@@ -7,7 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postmask.session import work_dir
 
@@ -16,6 +17,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def document_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """The id of a document; one without id is known by its text, above all usual ids."""
+    by_text = F.xxhash64(text_col).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return F.coalesce(F.col(id_col).cast("long"), by_text)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 

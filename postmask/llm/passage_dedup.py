@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmask.llm.common import byte_arrays, mixed, stored
+from postmask.llm.common import byte_arrays, document_key, mixed, stored
 from postmask.llm.components import component_ids
 from postmask.llm.suffix_dedup import RollingHash, smallest_in_window
 
@@ -139,11 +139,15 @@ def repeated_passages(docs: DataFrame, passage: int = 50, shingle: int = 5, simi
     repeats are always found.  A passage with changes is missed where the first
     document with the same words beside an anchor holds only a part of it, at each of
     the passage's anchors.  Null, empty and shorter texts have no
-    passages.  ``id_col`` must be a unique integer.  Other columns are ignored; an
-    empty table gives an empty result.
+    passages.  Other columns are ignored; an empty table gives an empty result.
+
+    Rows with the same id count as one document and each get its class.  A document
+    without id takes part too; where a class holds only such ones, ``class_id`` is a number above 2**62.
     """
     length = passage - shingle + 1
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    ids = docs.select("id", document_key("id").alias("doc_id"))
+    docs = docs.select(document_key("id").alias("doc_id"), "text")
 
     run, common = least_run(length, shingle, similarity), least_common(length, similarity)
 
@@ -215,5 +219,5 @@ def repeated_passages(docs: DataFrame, passage: int = 50, shingle: int = 5, simi
     ends = links.select(F.explode(F.array("a", "b")).alias("doc_id"))
     counts = ends.groupBy("doc_id").agg(F.count("*").alias("n_links"))
     classes = component_ids(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
-    return docs.select("doc_id").join(counts, "doc_id", "left").join(classes, "doc_id", "left").select(
-        "doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("class_id", "doc_id").alias("class_id"))
+    return ids.join(counts, "doc_id", "left").join(classes, "doc_id", "left").select(
+        F.col("id").alias("doc_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("class_id", "doc_id").alias("class_id"))

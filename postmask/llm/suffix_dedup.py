@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmask.llm.common import byte_arrays, mixed, stored
+from postmask.llm.common import byte_arrays, document_key, mixed, stored
 
 PIECE = 32
 BLOCK = 64
@@ -186,12 +186,14 @@ def repeated_spans(docs: DataFrame, threshold: int = 400, id_col: str = "doc_id"
     ``kept_sha256`` (of the bytes left) and ``spans`` (half-open byte ranges).
 
     A null text counts as empty and gives a row without spans, as do texts
-    shorter than the threshold.  ``id_col`` must be a unique integer.  An empty
-    table gives an empty result.  Other columns are ignored.
+    shorter than the threshold.  Every row is a document of its own, so a repeated row
+    repeats the other; rows with the same id must have the same text.  Rows without
+    id are known by their text.  An empty table gives an empty result.  Other columns are ignored.
     """
     if threshold < 100:
         raise ValueError("threshold must be 100 bytes or more")
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    docs = docs.select(document_key(id_col, text_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"),
+                       F.col(id_col).cast("long").alias("id"))
     keys = docs.mapInArrow(_scan(threshold, True), "key long, spanned long")
     repeated = (
         keys.groupBy("key").agg(F.count("*").alias("rows"), F.min("spanned").alias("low"), F.max("spanned").alias("high"))
@@ -222,4 +224,4 @@ def repeated_spans(docs: DataFrame, threshold: int = 400, id_col: str = "doc_id"
         whole.unionByName(equal).unionByName(single)
         .groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("ranges"))
     )
-    return docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(_cut(threshold), _CUT_SCHEMA)
+    return docs.join(ranges, "doc_id", "left").select(F.col("id").alias("doc_id"), "text", "ranges").mapInArrow(_cut(threshold), _CUT_SCHEMA)

@@ -68,3 +68,14 @@ def test_one_changed_word(spark):
 
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_rows_without_id_and_repeated_rows(spark):
+    rng = random.Random(13)
+    shared = prose(rng, 60)
+    text = lambda *inner: " ".join([*prose(rng, 40), *inner, *prose(rng, 40)])
+    rows = [(5, text(*shared)), (None, text(*shared)), (7, text()), (7, text()), (None, text()), (None, None), (9, text(*shared))]
+    rows[3] = rows[2]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter((r.doc_id, r.class_id if r.class_id < 2**62 else None, r.n_links > 0) for r in found) == Counter(
+        [(5, 5, True), (None, 5, True), (9, 5, True), (7, 7, False), (7, 7, False), (None, None, False), (None, None, False)])

@@ -43,3 +43,16 @@ def test_matches_brute_force(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_spans(docs).collect() == []
+
+
+def test_rows_without_id_and_repeated_rows(spark):
+    rng = random.Random(3)
+    prose = lambda: " ".join(str(rng.random()) for _ in range(30))
+    shared = prose()
+    texts = [(1, prose() + shared), (None, shared + prose()), (2, prose()), (3, prose()), (3, None), (None, prose()), (None, None)]
+    texts[4] = texts[3]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    found = sorted((r.doc_id or 0, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_spans(docs, threshold=200).collect())
+    expected = brute_force(dict(enumerate(t for _, t in texts)), 200)
+    assert found == sorted((key or 0, *expected[i]) for i, (key, _) in enumerate(texts))
+    assert {r[2] for r in found if r[0] == 3} == {len(texts[3][1])}

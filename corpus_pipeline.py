@@ -9,21 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postmask.llm import decontamination, mixing, simhash, token_files, toxicity
-from postmask.llm.common import read_table, stored, tokenizer_folder
+from postmask.llm.common import document_key, read_table, stored, tokenizer_folder
 from postmask.llm.queries import SOURCE_WEIGHTS, TOKENIZER, TOXICITY_CHAIN
 from postmask.session import work_dir
 
 
-def document_key() -> Column:
-    """The id of a document; one without id is known by its text, above all usual ids."""
-    by_text = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
-    return F.coalesce(F.col("doc_id").cast("long"), by_text)
-
-
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifiers don't find toxic."""
     chain = toxicity.train(docs, read_table(spark, tables_dir, "labels"), TOXICITY_CHAIN)

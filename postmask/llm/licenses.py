@@ -3,8 +3,9 @@
 Every pair of neighbouring words is joined to the places where license templates
 have it.  The difference of the two places, the diagonal, is the same for all
 pairs of one occurrence, so counting by diagonal gathers its votes.  Words left
-out or added move the rest to a neighbouring diagonal; those are merged.  A merged
-stretch counts only what it has of the notice's own order.
+out or added move the rest to a neighbouring diagonal; those are merged.  Merged
+diagonals count each pair of the template once, and lie so close together that the
+pairs stand in the template's order but for a few words.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ NOTICES = {
     "this work is licensed under a creative commons attribution": "cc-by",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
 }
-# Places by which parts of one notice may be shifted against each other, and the
-# share of its words that must stand there.
-SHIFT = 3
+# Words by which parts of one notice may be shifted against each other, and the
+# share of its word pairs that must stand there.
+SHIFT = 6
 ENOUGH = 0.75
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -55,6 +56,8 @@ def word_pairs(texts: DataFrame, id_col: str, word_col: str) -> DataFrame:
 def templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     rows = [(i, label, exact, text.split()) for i, (text, label, exact) in enumerate(
         [(t, x, True) for t, x in phrases.items()] + [(t, x, False) for t, x in notices.items()])]
+    if not all(2 <= len(r[3]) <= 64 for r in rows):
+        raise ValueError("phrases and notices have from 2 to 64 words")
     table = spark.createDataFrame(rows, "template int, label string, exact boolean, words array<string>")
     return table.withColumn("length", F.size("words"))
 
@@ -68,8 +71,8 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
     largest of those places, words counted from 0; else null), ``base_labels``
     (of the phrases) and ``labels`` (of notices too), each distinct, sorted and
     joined by commas; and ``score``: 1 where a phrase stands, else the largest
-    share of a notice that was found, 0 without any.  Phrases and notices need two
-    words at least.
+    share of a notice that was found, 0 without any.  Phrases and notices have
+    from 2 to 64 words.
 
     A null or empty text has no words and no labels.  ``id_col`` must be unique.
     The number of templates is fixed, so they are sent to every executor.  An empty
@@ -84,22 +87,13 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
 
     # The words themselves are compared too, since two pairs may share a hash.
     hits = word_pairs(docs, "doc_id", "words").join(F.broadcast(pairs), "pair").where("first = t1 and second = t2")
-    hits = hits.withColumn("diagonal", F.col("place") - F.col("offset"))
-    key = ["id", "template", "label", "exact", "length"]
-    phrases_found = hits.where("exact").groupBy(*key, "diagonal").agg(F.count("*").alias("votes"))
-    phrases_found = phrases_found.where("votes = length - 1").select(*key, F.col("diagonal").alias("start"), F.lit(1.0).alias("share"))
-
-    # Pairs of a notice whose diagonals lie close together belong to one occurrence.
-    order = Window.partitionBy("id", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > SHIFT, F.lit(True))
-    near = hits.where("not exact").withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
-    # Each of the notice's pairs counts once, and only where it follows the one before it.
-    near = near.groupBy(*key, "span", "offset").agg(F.min("place").alias("place"))
-    before = F.lag("place").over(Window.partitionBy("id", "template", "span").orderBy("offset"))
-    near = near.withColumn("follows", F.coalesce(F.col("place") > before, F.lit(True)).cast("int"))
-    notices_found = near.groupBy(*key, "span").agg(F.sum("follows").alias("votes"), F.min(F.col("place") - F.col("offset")).alias("start"))
-    notices_found = notices_found.withColumn("share", F.col("votes") / (F.col("length") - 1)).where(F.col("share") >= ENOUGH)
-    spans = phrases_found.unionByName(notices_found.select(*key, "start", "share"))
+    votes = hits.groupBy("id", "template", "label", "exact", "length", (F.col("place") - F.col("offset")).alias("diagonal")).agg(
+        F.count("*").alias("votes"), F.bit_or(F.expr("shiftleft(1L, offset)")).alias("seen"))
+    # The pairs seen on this diagonal or the next few, each counted once however often it stands there.
+    near = Window.partitionBy("id", "template").orderBy("diagonal").rangeBetween(0, SHIFT)
+    found = F.when(F.col("exact"), F.col("votes")).otherwise(F.bit_count(F.bit_or("seen").over(near)))
+    spans = votes.withColumn("share", found / (F.col("length") - 1)).withColumnRenamed("diagonal", "start")
+    spans = spans.where(F.when(F.col("exact"), F.col("share") == 1).otherwise(F.col("share") >= ENOUGH))
 
     base = lambda c: F.when(F.col("exact"), c)
     joined = lambda c: F.array_join(F.sort_array(F.collect_set(c)), ",")

@@ -58,6 +58,12 @@ def test_runs_stay_inside_their_text():
     assert n_words.tolist() == [2, 0, 1, 2]
 
 
+def test_rows_after_the_first_few_hundred(spark):
+    rows = [(i, " ".join(f"Word{(i * k) % 97}" for k in range(25))) for i in range(700)]
+    docs, target = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([("Word1 word5",)], "text string")
+    assert set(map(tuple, resample(docs.coalesce(1), target).collect())) == resampled(rows, ["Word1 word5"], 10, 1, 10_000, 20)
+
+
 def test_odd_rows(spark):
     text = " ".join(f"word{i}" for i in range(25))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, None)], "doc_id long, text string")

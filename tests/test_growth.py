@@ -1,6 +1,6 @@
 """What must not grow faster than the data: texts moved, rows sent to the driver, memory of a task."""
 
-from postmask.operators.pseudonyms import attach_name_map
+from postmask.operators.pseudonyms import attach_name_map, name_pseudonyms
 
 
 def plan(df) -> str:
@@ -15,3 +15,10 @@ def test_names_are_collected_without_the_texts(spark, tmp_path):
     scans = [line for line in plan(named).splitlines() if "ReadSchema" in line]
     assert sorted("text:" in line for line in scans) == [False, True]
     assert named.first()["__postmask_names"] == {"Ann": 7}
+
+
+def test_looking_names_up_sends_no_dictionary_to_the_driver(spark):
+    stored = spark.createDataFrame([(1, "Ann")], "pseudonym long, name string")
+    found = name_pseudonyms(spark.createDataFrame([("Ann",), ("Bob",)], "name string"), "k", stored)
+    assert "Broadcast" not in plan(found)
+    assert {r.name: r.stored for r in found.collect()} == {"Ann": True, "Bob": False}

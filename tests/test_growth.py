@@ -1,6 +1,11 @@
 """What must not grow faster than the data: texts moved, rows sent to the driver, memory of a task."""
 
+import json
+from datetime import datetime
+
+
 from postmask.operators.pseudonyms import attach_name_map, name_pseudonyms
+from postmask.sources.ndjson import field_profile
 
 
 def plan(df) -> str:
@@ -22,3 +27,14 @@ def test_looking_names_up_sends_no_dictionary_to_the_driver(spark):
     found = name_pseudonyms(spark.createDataFrame([("Ann",), ("Bob",)], "name string"), "k", stored)
     assert "Broadcast" not in plan(found)
     assert {r.name: r.stored for r in found.collect()} == {"Ann": True, "Bob": False}
+
+
+def test_fields_are_counted_where_they_are_read(spark):
+    early, late = datetime(2026, 1, 1), datetime(2026, 1, 3)
+    rows = [(json.dumps({"a": [{"b": 1}, {"b": 2.5}]}), at) for at in (late, early, None)] * 50 + [('{"a": null}', None)]
+    objects = spark.createDataFrame(rows, "json_text string, received_at timestamp").coalesce(1)
+    profile = field_profile(objects)
+    assert "Generate" not in plan(profile)
+    assert {(r.path, r.kind): tuple(r[2:]) for r in profile.collect()} == {
+        ("a", "array"): (150, early, late), ("a[]", "object"): (150, early, late), ("a[].b", "integer"): (150, early, late),
+        ("a[].b", "number"): (150, early, late), ("a", "null"): (1, None, None)}

@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 
 
-from postmask.operators.pseudonyms import attach_name_map, name_pseudonyms
+from postmask.operators.pseudonyms import attach_name_map, merge_pseudonym_map, name_pseudonyms
 from postmask.sources.ndjson import field_profile
 
 
@@ -29,6 +29,13 @@ def test_looking_names_up_sends_no_dictionary_to_the_driver(spark):
     assert {r.name: r.stored for r in found.collect()} == {"Ann": True, "Bob": False}
 
 
+def test_merging_sends_no_dictionary_to_the_driver(spark):
+    stored = spark.createDataFrame([(1, "Ann", "a")], "pseudonym long, name string, screen_name string")
+    merged = merge_pseudonym_map(stored, spark.createDataFrame([(2, "Bob", "b"), (1, "Eve", "e")], stored.schema))
+    assert "Broadcast" not in plan(merged)
+    assert sorted((r.pseudonym, r.source) for r in merged.collect()) == [(1, "stored"), (2, "new")]
+
+
 def test_fields_are_counted_where_they_are_read(spark):
     early, late = datetime(2026, 1, 1), datetime(2026, 1, 3)
     rows = [(json.dumps({"a": [{"b": 1}, {"b": 2.5}]}), at) for at in (late, early, None)] * 50 + [('{"a": null}', None)]

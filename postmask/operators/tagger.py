@@ -66,7 +66,8 @@ class Tagger:
         kinds, scores, at, out = p.argmax(1).tolist(), p.max(1).tolist(), 0, []
         for found in tokens:
             spans, before = [], 0
-            for m, kind, score in zip(found, kinds[at:], scores[at:], strict=False):
+            own = slice(at, at + len(found))
+            for m, kind, score in zip(found, kinds[own], scores[own], strict=True):
                 if kind and kind == before:
                     name, start, _, least = spans.pop()
                     spans.append((name, start, m.end(), min(least, score)))

@@ -1,10 +1,12 @@
 """What must not grow faster than the data: texts moved, rows sent to the driver, memory of a task."""
 
 import json
+import time
 from datetime import datetime
 
 
 from postmask.operators.pseudonyms import attach_name_map, merge_pseudonym_map, name_pseudonyms
+from postmask.operators.tagger import FEATURES, TYPES, Tagger
 from postmask.sources.ndjson import field_profile
 
 
@@ -45,3 +47,17 @@ def test_fields_are_counted_where_they_are_read(spark):
     assert {(r.path, r.kind): tuple(r[2:]) for r in profile.collect()} == {
         ("a", "array"): (150, early, late), ("a[]", "object"): (150, early, late), ("a[].b", "integer"): (150, early, late),
         ("a[].b", "number"): (150, early, late), ("a", "null"): (1, None, None)}
+
+
+def test_tagging_takes_time_in_proportion_to_the_texts():
+    import numpy as np
+
+    tagger = Tagger(np.zeros((FEATURES, len(TYPES) + 1)))
+
+    def seconds(n: int) -> float:
+        began = time.process_time()
+        assert tagger.many(["word"] * n) == [[]] * n
+        return time.process_time() - began
+
+    seconds(1000)
+    assert seconds(80_000) < 20 * seconds(8_000)

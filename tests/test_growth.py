@@ -4,7 +4,9 @@ import json
 import time
 from datetime import datetime
 
+import pyarrow as pa
 
+from postmask.operators import places
 from postmask.operators.pseudonyms import attach_name_map, merge_pseudonym_map, name_pseudonyms
 from postmask.operators.tagger import FEATURES, TYPES, Tagger
 from postmask.sources.ndjson import field_profile
@@ -61,3 +63,16 @@ def test_tagging_takes_time_in_proportion_to_the_texts():
 
     seconds(1000)
     assert seconds(80_000) < 20 * seconds(8_000)
+
+
+def test_places_are_looked_up_in_a_few_texts_at_a_time():
+    sizes = []
+
+    def change(part: list) -> list:
+        sizes.append(len(part))
+        return part
+
+    rows = pa.array([[str(i), None] for i in range(1000)], pa.list_(pa.string()))
+    assert places._by_parts(rows.slice(100), change, rows.type).to_pylist() == rows.slice(100).to_pylist()
+    assert max(sizes) <= places.ROWS
+    assert places._by_parts(rows.slice(0, 0), change, rows.type).to_pylist() == []

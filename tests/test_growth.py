@@ -26,6 +26,12 @@ def test_names_are_collected_without_the_texts(spark, tmp_path):
     assert named.first()["__postmask_names"] == {"Ann": 7}
 
 
+def test_posts_are_not_sorted_for_their_names(spark):
+    posts = spark.createDataFrame([(1, "a text", ("Ann",))], "id long, text string, user struct<name:string>")
+    lookup = spark.createDataFrame([("Ann", 7)], "name string, pseudonym long")
+    assert "ShuffledHashJoin" in plan(attach_name_map(posts, lookup))
+
+
 def test_looking_names_up_sends_no_dictionary_to_the_driver(spark):
     stored = spark.createDataFrame([(1, "Ann")], "pseudonym long, name string")
     found = name_pseudonyms(spark.createDataFrame([("Ann",), ("Bob",)], "name string"), "k", stored)

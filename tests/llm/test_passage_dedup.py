@@ -56,6 +56,17 @@ def test_first_document_with_part_of_a_passage(spark):
     assert linked(spark, texts) == {i: (i, 0) if i % 3 == 0 else (i - i % 3 + 1, 1) for i in texts}
 
 
+def test_changed_passage_of_which_the_first_document_has_a_part(spark):
+    rng, texts = random.Random(4), {}
+    for i in range(0, 900, 3):
+        inner, at = prose(rng, 50), rng.randrange(5, 45)
+        instead = [["changed"], ["added", inner[at]], []][i // 3 % 3]
+        texts[i] = prose(rng, 30) + (inner[:at] if at > 25 else inner[at + 1 :]) + prose(rng, 30)
+        texts[i + 1] = prose(rng, 20) + inner + prose(rng, 20)
+        texts[i + 2] = prose(rng, 20) + inner[:at] + instead + inner[at + 1 :] + prose(rng, 20)
+    assert linked(spark, texts) == {i: (i, 0) if i % 3 == 0 else (i - i % 3 + 1, 1) for i in texts}
+
+
 def test_one_changed_word(spark):
     rng, texts = random.Random(3), {}
     for i in range(0, 800, 2):

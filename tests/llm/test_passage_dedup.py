@@ -1,7 +1,9 @@
 import random
 from collections import Counter
 
-from postmask.llm.passage_dedup import repeated_passages
+import numpy as np
+
+from postmask.llm.passage_dedup import Gaps, repeated_passages
 
 
 def test_planted_passages(spark):
@@ -90,3 +92,24 @@ def test_rows_without_id_and_repeated_rows(spark):
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
     assert Counter((r.doc_id, r.class_id if r.class_id < 2**62 else None, r.n_links > 0) for r in found) == Counter(
         [(5, 5, True), (None, 5, True), (9, 5, True), (7, 7, False), (7, 7, False), (None, None, False), (None, None, False)])
+
+
+def test_changed_words_are_sought_only_inside_common_passages():
+    rng = np.random.default_rng(5)
+    plain = np.r_[rng.integers(1, 2**63, 680, dtype=np.uint64), np.uint64(0)]
+    common = np.zeros(681, bool)
+    common[300:380] = True
+    text = np.zeros(681, int)
+    gaps = Gaps(plain, text, common, shingle=5, kept=41)
+    whole, _ = gaps.passages()
+    assert whole.tolist() == sorted([2 * s for s in range(300, 336)] + [2 * s + 1 for s in range(300, 335)])
+    # One other word at place 344 changes the five shingles that hold it, which no other text has then.
+    changed, others = plain.copy(), common.copy()
+    changed[340:345] += np.uint64(1)
+    others[340:345] = False
+    near = Gaps(changed, text, others, shingle=5, kept=41)
+    places, _ = near.passages()
+    assert places.tolist() == [2 * s + 1 for s in range(300, 335)]
+    found, sides = near.sides(places)
+    assert sorted(found.tolist()) == places.tolist()
+    assert set(sides.tolist()) <= set(gaps.sides(whole)[1].tolist())

@@ -9,7 +9,7 @@ import pyarrow as pa
 from postmask.operators import places
 from postmask.operators.pseudonyms import attach_name_map, merge_pseudonym_map, name_pseudonyms
 from postmask.operators.tagger import FEATURES, TYPES, Tagger
-from postmask.sources.ndjson import field_profile
+from postmask.sources.ndjson import field_profile, read_landed_files
 
 
 def plan(df) -> str:
@@ -57,6 +57,20 @@ def test_fields_are_counted_where_they_are_read(spark):
         ("a[].b", "number"): (150, early, late), ("a", "null"): (1, None, None)}
 
 
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    for name in ("a", "b"):
+        (tmp_path / name).write_text("one\ntwo\nthree\n")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_landed_files(spark, str(tmp_path))
+        assert "SortMergeJoin" not in plan(lines)
+        assert sorted((r.file_path, r.line_no, r.line) for r in lines.collect()) == [
+            (name, i, line) for name in ("a", "b") for i, line in enumerate(["one", "two", "three"], 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_tagging_takes_time_in_proportion_to_the_texts():
     import numpy as np
 

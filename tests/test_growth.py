@@ -1,15 +1,18 @@
 """What must not grow faster than the data: texts moved, rows sent to the driver, memory of a task."""
 
 import json
+import threading
 import time
 from datetime import datetime
 
 import pyarrow as pa
+import pytest
 
 from postmask.operators import places
 from postmask.operators.pseudonyms import attach_name_map, merge_pseudonym_map, name_pseudonyms
 from postmask.operators.tagger import FEATURES, TYPES, Tagger
 from postmask.sources.ndjson import field_profile, read_landed_files
+from postmask.streaming.landing import _together
 
 
 def plan(df) -> str:
@@ -71,6 +74,19 @@ def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_outputs_of_a_batch_are_written_at_the_same_time(spark):
+    both = threading.Barrier(2, timeout=60)
+    _together(spark, both.wait, both.wait)
+
+    def fail() -> None:
+        raise ValueError("disk full")
+
+    done = []
+    with pytest.raises(ValueError, match="disk full"):
+        _together(spark, fail, lambda: done.append(spark.range(3).count()))
+    assert done == [3]
+
+
 def test_tagging_takes_time_in_proportion_to_the_texts():
     import numpy as np
 

@@ -42,3 +42,16 @@ def test_files_read_back(spark, tmp_path):
     assert {r.doc_id: tuple(r[1:]) for r in token_index(spark, path).collect()} == expected
     write_token_files(docs.limit(0), path + "-empty", file)
     assert token_index(spark, path + "-empty").collect() == []
+
+
+def test_new_pieces_are_encoded_together():
+    file = os.path.join(tokenizer_folder(), "byte_bpe_50k.json")
+    encoder, alone, merged = Encoder(file), [], []
+    encode, merge = encoder._plain, encoder._merged
+    encoder._plain = lambda pieces: alone.extend(pieces) or encode(pieces)
+    encoder._merged = lambda words: merged.extend(words) or merge(words)
+    # Made-up words that no vocabulary holds.
+    texts = ["so zelquor, so zelquor.", "and zelquor! zelquor\nzelquor", "zelquor?! zelquor's (zelquor) 漢字, 漢字"]
+    assert [np.frombuffer(x, np.uint32).tolist() for t in texts for x in encoder([t])] == plain(file, texts)
+    assert merged.count(" zelquor") == 1
+    assert sorted(alone) == ["!", ",", ".", "?!"]
